@@ -18,3 +18,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counting no more than ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows

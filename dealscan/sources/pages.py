@@ -131,17 +131,24 @@ def offer_script(html: Column) -> Column:
     return found
 
 
-def ad_offers(ad_pages: DataFrame) -> DataFrame:
+OFFER_FIELDS = ["seller", "price", "brand", "model_date", "mileage", "transmission", "description",
+                "body_type", "doors", "engine_name"]
+
+
+def ad_offers(ad_pages: DataFrame, extra=()) -> DataFrame:
     """Offer fields of the first JSON-LD script of each ad page.
 
     Only the first script counts, even when it holds no offer. A page with
     no script or with invalid JSON gets ``no offer`` and null fields; JSON
     literals such as ``true`` elsewhere in the script do not matter.
+    ``extra`` columns (for example the phone and posting line) are computed
+    in the same pass over the HTML.
     """
     script = offer_script(F.col("html"))
     parsed = F.from_json(script, schemas.OFFER_JSON,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    df = ad_pages.select("capture_id", "url", "captured_at", parsed.alias("o"))
+    df = ad_pages.select("capture_id", "url", "captured_at", parsed.alias("o"), *extra)
+    extra_names = [c for c in df.columns if c not in ("capture_id", "url", "captured_at", "o")]
     ok = F.col("o").isNotNull() & F.col("o._corrupt_record").isNull()
     item = "o.makesOffer.itemOffered"
     fields = {
@@ -160,6 +167,7 @@ def ad_offers(ad_pages: DataFrame) -> DataFrame:
         "capture_id", "url", "captured_at",
         *[F.when(ok, F.col(path)).alias(name) for name, path in fields.items()],
         F.when(~ok, F.lit("no offer")).alias("reject_reason"),
+        *extra_names,
     )
 
 
@@ -188,3 +196,19 @@ def ad_posted_times(fields: DataFrame) -> DataFrame:
     return fields.select(
         "capture_id", "posting_line", posted.alias("posted_at"),
     ).withColumn("posted_text", F.date_format("posted_at", "dd-MM-yyyy HH:mm:00"))
+
+
+def ad_page_details(ad_pages: DataFrame, phone_class: str = PHONE_CLASS) -> DataFrame:
+    """Offer fields, phone, posting line and posting time of each ad page, in one pass."""
+    df = ad_offers(ad_pages, extra=(
+        _first_element_text(F.col("html"), phone_class).alias("phone"),
+        posting_line(F.col("html")).alias("posting_line")))
+    return df.withColumn("posted_at", C.posted_time(F.col("posting_line"), F.col("captured_at")))
+
+
+def page_reject_reason() -> Column:
+    """The first reason an ad page cannot yield an ad: no offer, no price, no posting time."""
+    price_ok = C.digits_number(F.col("price")).isNotNull()
+    return (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
+            .when(~price_ok, F.lit("no price"))
+            .when(F.col("posted_at").isNull(), F.lit("no posting time")))
