@@ -90,8 +90,11 @@ def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEF
     """
     spark = ad_names.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    b_names = ad_names.select(F.coalesce(F.col("name"), F.lit("")).alias("s")).distinct()
-    a_names = candidates.where(F.col("name").isNotNull()).select(F.col("name").alias("s")).distinct()
+    # Both vocabularies are read several times below; checkpointing them once (to the
+    # shared checkpoint folder) keeps their upstream scans from running again each time.
+    b_names = ad_names.select(F.coalesce(F.col("name"), F.lit("")).alias("s")).distinct().checkpoint()
+    a_names = candidates.where(F.col("name").isNotNull()).select(F.col("name").alias("s")) \
+        .distinct().checkpoint()
 
     # Identical names score 1, the highest possible score.
     exact = b_names.join(a_names, "s").select(F.col("s").alias("b"), F.col("s").alias("a"),
