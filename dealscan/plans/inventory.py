@@ -74,3 +74,38 @@ def validate(stored: DataFrame, rules=None) -> DataFrame:
     for name, failed in reversed(rules or validation_rules()):
         reason = F.when(F.coalesce(failed, F.lit(False)), F.lit(name)).otherwise(reason)
     return stored.withColumn("reject_reason", reason)
+
+
+# Reference answers in plain SQL over a table ``ad_history``.
+
+AD_LATEST_SQL = """
+SELECT ad_id, run_ts, src_ord, car_price, car_model_code FROM (
+  SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY run_ts DESC, src_ord ASC) AS rn FROM ad_history
+) WHERE rn = 1
+"""
+
+DUPLICATE_GROUPS_SQL = """
+SELECT ad_id, CAST(count(*) AS BIGINT) AS n, list_sort(list_distinct(list(src_ord))) AS src_ords
+FROM ad_history GROUP BY ad_id HAVING count(*) >= 2
+"""
+
+PRICE_GAPS_SQL = """
+SELECT src_ord, ad_id,
+  CAST(CASE WHEN fipe_price_exact IS NOT NULL THEN car_price - fipe_price_exact
+            WHEN fipe_price_min IS NOT NULL THEN car_price - fipe_price_min ELSE car_price END
+       AS DECIMAL(13,2)) AS price_diff,
+  CASE WHEN fipe_price_exact IS NOT NULL THEN 'exact' WHEN fipe_price_min IS NOT NULL THEN 'band'
+       ELSE 'none' END AS priced_by
+FROM ad_history
+"""
+
+VALIDATION_SQL = """
+SELECT src_ord, ad_id,
+  CASE WHEN car_price IS NULL OR car_price <= 0 THEN 'no price'
+       WHEN car_year IS NULL THEN 'no year'
+       WHEN car_km IS NULL THEN 'no km'
+       WHEN ad_date > fetch_datetime THEN 'future date'
+       WHEN NOT coalesce(ad_link LIKE '%-' || ad_id, false) THEN 'link mismatch'
+  END AS reject_reason
+FROM ad_history
+"""

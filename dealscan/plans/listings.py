@@ -129,3 +129,16 @@ def search_run_counts(pages: DataFrame, days: int = 30) -> DataFrame:
         F.count_if(is_recent).alias("recent"),
         F.count_if(F.col("posted_at").isNull()).alias("bad_dates"),
     )
+
+
+# Reference answers in plain SQL over a table ``targets``.
+
+TARGETS_FROM_POSITION_SQL = "SELECT pos, model_code FROM targets WHERE pos >= 0"
+
+MODEL_CODE_ALIASES_SQL = """
+WITH t AS (SELECT pos, model_code, lower(trim(model_code)) AS code FROM targets), a AS (
+  SELECT *, CASE code WHEN 'ka+' THEN 'ka-mais' WHEN 'ka-mais' THEN 'ka+'
+                      WHEN 'renegade1-8' THEN 'renegade' ELSE code END AS alias FROM t
+)
+SELECT pos, model_code, alias, upper(alias) AS stored_code, upper(code) AS price_code FROM a
+"""

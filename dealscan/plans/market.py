@@ -104,3 +104,79 @@ def market_gap_summary(stored: DataFrame, min_km: int = 0, max_km: int = 40, min
         F.count_if(is_lead).alias("leads"),
         F.avg(F.when(priced, F.col("price_diff").cast("double"))).alias("avg_gap"),
     )
+
+
+# Reference answers in plain SQL over a table ``ad_history`` (default parameters).
+
+AD_AGES_SQL = """
+SELECT src_ord, ad_id, car_year, CAST(2019 - car_year AS INTEGER) AS idade FROM ad_history
+"""
+
+PRICE_HISTORY_SQL = """
+WITH once AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src_ord ORDER BY run_ts) AS k
+                 FROM ad_history WHERE car_price IS NOT NULL) WHERE k = 1
+), ordered AS (
+  SELECT *, lag(car_price) OVER (PARTITION BY ad_id ORDER BY run_ts, src_ord) AS prev,
+         row_number() OVER (PARTITION BY ad_id ORDER BY run_ts, src_ord) AS first_rank,
+         row_number() OVER (PARTITION BY ad_id ORDER BY run_ts DESC, src_ord DESC) AS last_rank
+  FROM once
+)
+SELECT ad_id,
+       CAST(count(DISTINCT run_ts) AS BIGINT) AS runs,
+       max(CASE WHEN first_rank = 1 THEN car_price END) AS first_price,
+       max(CASE WHEN last_rank = 1 THEN car_price END) AS last_price,
+       min(car_price) AS min_price,
+       CAST(count(*) FILTER (WHERE prev IS NOT NULL AND prev <> car_price) AS BIGINT) AS changes,
+       CAST(date_diff('day', min(ad_date), max(fetch_datetime)) AS INTEGER) AS days_listed
+FROM ordered GROUP BY ad_id
+"""
+
+RELISTING_BY_PHONE_SQL = """
+SELECT regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_digits,
+       CAST(count(DISTINCT ad_id) AS BIGINT) AS ads,
+       CAST(count(DISTINCT car_model_code) AS BIGINT) AS models,
+       min(fetch_datetime) AS first_seen, max(fetch_datetime) AS last_seen
+FROM ad_history WHERE phone_number IS NOT NULL GROUP BY 1
+"""
+
+DAILY_NEW_LISTINGS_SQL = """
+WITH per_ad AS (
+  SELECT ad_id, min(fetch_datetime) AS first_day, max(fetch_datetime) AS last_day,
+         arg_max(car_model_code, (run_ts, -src_ord)) AS model
+  FROM ad_history GROUP BY ad_id
+), present AS (
+  SELECT fetch_datetime, car_model_code, count(DISTINCT ad_id) AS active
+  FROM ad_history GROUP BY 1, 2
+)
+SELECT p.fetch_datetime, p.car_model_code,
+       CAST((SELECT count(*) FROM per_ad a WHERE a.first_day = p.fetch_datetime
+             AND a.model IS NOT DISTINCT FROM p.car_model_code) AS BIGINT) AS new_ads,
+       CAST((SELECT count(*) FROM per_ad a WHERE a.last_day = p.fetch_datetime
+             AND a.model IS NOT DISTINCT FROM p.car_model_code) AS BIGINT) AS last_seen,
+       CAST(p.active AS BIGINT) AS active
+FROM present p
+"""
+
+MARKET_GAP_SUMMARY_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY run_ts DESC, src_ord) AS rn
+                 FROM ad_history) WHERE rn = 1
+), g AS (
+  SELECT *,
+    CAST(CASE WHEN fipe_price_exact IS NOT NULL THEN car_price - fipe_price_exact
+              WHEN fipe_price_min IS NOT NULL THEN car_price - fipe_price_min ELSE car_price END
+         AS DECIMAL(13,2)) AS price_diff,
+    CASE WHEN fipe_price_exact IS NOT NULL THEN 'exact' WHEN fipe_price_min IS NOT NULL THEN 'band'
+         ELSE 'none' END AS priced_by
+  FROM cur
+)
+SELECT car_model_code, car_year, CAST(count(*) AS BIGINT) AS ads,
+       CAST(count(*) FILTER (WHERE priced_by = 'exact') AS BIGINT) AS exact,
+       CAST(count(*) FILTER (WHERE priced_by = 'band') AS BIGINT) AS band,
+       CAST(count(*) FILTER (WHERE priced_by = 'none') AS BIGINT) AS none,
+       CAST(count(*) FILTER (WHERE car_km > 0 AND car_km < 40 AND car_year >= 2015
+                              AND price_diff > -6000 AND price_diff < 1000) AS BIGINT) AS leads,
+       avg(CASE WHEN priced_by IN ('exact', 'band') THEN CAST(price_diff AS DOUBLE) END) AS avg_gap
+FROM g GROUP BY car_model_code, car_year
+"""
