@@ -18,6 +18,7 @@ run. One writer per table is assumed.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def publish(spark: SparkSession, df: DataFrame, base: str, label: str | None = N
     """Write ``df`` as a new version and make it the live one; returns its label."""
     state = current_pointer(spark, base) or {"seq": 0, "live": None, "kept": [], "dropped": []}
     seq = state["seq"] + 1
-    label = label or f"v{seq:06d}"
+    # A fresh suffix keeps a new attempt clear of any folder an earlier failed write left.
+    label = label or f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
     target = _version_dir(base, label)
     if files.exists(spark, target):
         if not files.is_complete(spark, target):
