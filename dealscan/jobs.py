@@ -29,8 +29,9 @@ AS_OF_YEAR = 2019
 
 
 def _catalog(t: Tables, month: str = CATALOG_MONTH) -> DataFrame:
+    """The month's catalog, checkpointed: the pricing joins read it several times."""
     catalog, _ = cat.build_catalog(t.seed, t.price_payloads, "2009", month)
-    return catalog
+    return catalog.checkpoint()
 
 
 def _stamp(day=None) -> str:

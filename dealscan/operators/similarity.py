@@ -9,13 +9,15 @@ Scoring every pair would grow with the product of the two vocabularies, so
 candidate pairs come from an exact *prefix filter* instead:
 
 * ``M`` never exceeds the size ``o`` of the multiset intersection of the two
-  names' characters, and ``M >= cutoff / 2 * (la + lb)`` together with
-  ``o <= min(la, lb)`` gives ``o >= t(l) = cutoff / (2 - cutoff) * l`` for
-  both lengths.
+  names' characters. With ``s`` the shorter and ``l`` the longer length,
+  ``M >= cutoff / 2 * (s + l)`` gives ``o >= cutoff * s`` for the shorter
+  name and, with ``o <= s``, ``o >= cutoff / (2 - cutoff) * l`` for the
+  longer one (and the length filter ``s >= cutoff / (2 - cutoff) * l``).
 * Characters become tokens ``(char, occurrence)``, so multisets become
   sets. With all tokens in one global order (rarest first), two sets that
   share at least ``t`` tokens share a token within their first
-  ``l - t + 1`` tokens.
+  ``len - t + 1`` tokens; each name therefore gets a short prefix for the
+  role of the shorter name and a longer one for the role of the longer.
 
 Joining the names' prefix tokens on equality therefore yields every pair
 that can reach the cutoff, and usually only a small fraction of all pairs.
@@ -57,16 +59,17 @@ def _score_batches(cutoff: float):
             else:
                 out.append(None)
         return pd.Series(out, dtype="float64")
-    return score
+    # Marked non-deterministic so that the optimizer never pushes the score filter below
+    # the pair dedupe, which would score every repeated pair (once per shared token).
+    return score.asNondeterministic()
 
 
 def _min_overlap_fraction(cutoff: float) -> float:
     return cutoff / (2.0 - cutoff)
 
 
-def _prefix_length(length, cutoff: float):
-    """``l - floor(t(l)) + 1`` tokens, capped at ``l``; a lower ``t`` only widens the prefix."""
-    frac = _min_overlap_fraction(cutoff)
+def _prefix_length(length, frac: float):
+    """``l - floor(frac * l) + 1`` tokens, capped at ``l``; a lower bound only widens the prefix."""
     t = F.floor(length * F.lit(frac) - F.lit(1e-9))
     return F.least(length, length - t + 1).cast("int")
 
@@ -104,15 +107,22 @@ def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEF
     freq = broadcast_if_small(toks.groupBy("tok").agg(F.count(F.lit(1)).alias("f")))
     ordered = toks.join(freq, "tok").groupBy("side", "s", "len").agg(
         F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("ts"))
-    prefix = ordered.select("side", "s", "len", F.explode(
-        F.slice(F.col("ts"), 1, _prefix_length(F.col("len"), cutoff))).alias("t")) \
-        .select("side", "s", "len", F.col("t.tok").alias("tok"))
-    pb = prefix.where(F.col("side") == "b").select(F.col("s").alias("b"), F.col("len").alias("lb"), "tok")
-    pa = prefix.where(F.col("side") == "a").select(F.col("s").alias("a"), F.col("len").alias("la"), "tok")
     frac = _min_overlap_fraction(cutoff)
+
+    def prefix(side: str, role_frac: float, name: str, length: str):
+        return ordered.where(F.col("side") == side).select(
+            F.col("s").alias(name), F.col("len").alias(length),
+            F.explode(F.slice(F.col("ts"), 1, _prefix_length(F.col("len"), role_frac))).alias("t")) \
+            .select(name, length, F.col("t.tok").alias("tok"))
+
     # The shared-token count can never exceed the shorter name: the length filter.
     length_ok = (F.least("la", "lb") >= F.lit(frac) * F.greatest("la", "lb") - F.lit(1e-9))
-    pairs = (pb.join(pa, "tok").where(length_ok & (F.col("a") != F.col("b")))
+    # Ad name as the shorter one (short prefix) against candidates as the longer, and the reverse.
+    b_short = prefix("b", cutoff, "b", "lb").join(prefix("a", frac, "a", "la"), "tok") \
+        .where(F.col("lb") <= F.col("la"))
+    a_short = prefix("b", frac, "b", "lb").join(prefix("a", cutoff, "a", "la"), "tok") \
+        .where(F.col("la") < F.col("lb"))
+    pairs = (b_short.unionByName(a_short).where(length_ok & (F.col("a") != F.col("b")))
              .select("a", "b").distinct())
     scored = (pairs.repartition(n, "b").sortWithinPartitions("b")
               .withColumn("score", _score_batches(cutoff)(F.col("a"), F.col("b")))

@@ -83,7 +83,8 @@ def ads_from_pages(search_pages: DataFrame, ad_pages: DataFrame, catalog: DataFr
     the search page's capture day. Returns the ads and the rejected cards
     with their reason.
     """
-    cards = listings.card_captures(recent_scan_cards(search_pages, days), ad_pages)
+    # The cards feed the page filter, the join and the rejects: compute them once.
+    cards = listings.card_captures(recent_scan_cards(search_pages, days), ad_pages).checkpoint()
     details = pages_for_captures(ad_pages, cards.where(F.col("capture_id").isNotNull()))
     d = details.select("capture_id", *[c for c in P.OFFER_FIELDS if c != "brand"],
                        F.col("brand").alias("offer_brand"), F.col("reject_reason").alias("page_reject"),
@@ -111,7 +112,7 @@ def ads_from_pages(search_pages: DataFrame, ad_pages: DataFrame, catalog: DataFr
         F.to_date("captured_at").alias("fetch_datetime"),
         F.col("captured_at").alias("run_ts"),
     )
-    priced = pricing.exact_prices(ads, catalog)
+    priced = pricing.exact_prices(ads.checkpoint(), catalog)
     priced = pricing.band_prices(priced, catalog)
     out = priced.select(
         *[F.col(c) for c in schemas.AD_COLUMNS[:8]],
