@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from dealscan import schemas
 from dealscan.functions import columns as C
-from dealscan.operators.rank import latest_rows
 from dealscan.plans import catalog as cat
-from dealscan.plans import inventory, leads as lead_plans, listings, market, pricing, scan
+from dealscan.plans import inventory, leads as lead_plans, listings, market, pricing, scan, valuation
 from dealscan.session import work_path
 from dealscan.sources import guide
 from dealscan.sources import pages as P
@@ -418,5 +417,11 @@ def profile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{_stamp()}")
 
 
-def latest_stored(stored: DataFrame) -> DataFrame:
-    return latest_rows(stored)
+def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ads ranked by how far their asking price sits below a learned fair price."""
+    return valuation.fair_prices(Tables(spark, data_dir).ad_history)
+
+
+def near_duplicate_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad pages grouped as reposts of one car under different ad ids."""
+    return valuation.reposts(P.ad_offers(Tables(spark, data_dir).ad_pages))

@@ -76,12 +76,13 @@ def _prefix_length(length, frac: float):
 
 def _tokens(names: DataFrame, side: str) -> DataFrame:
     """Each name with its ``(char, occurrence)`` tokens."""
-    chars = F.regexp_extract_all(F.col("s"), F.lit("(?s)."), 0)
+    with_chars = names.select("s", F.regexp_extract_all(F.col("s"), F.lit("(?s)."), 0).alias("chars"))
+    chars = F.col("chars")
     toks = F.transform(chars, lambda c, i: F.concat(
         c, F.lit("\u0001"),
         F.size(F.filter(F.slice(chars, 1, i + 1), lambda y: y == c)).cast("string")))
-    return names.select(F.lit(side).alias("side"), "s", F.size(chars).alias("len"),
-                        F.explode(toks).alias("tok"))
+    return with_chars.select(F.lit(side).alias("side"), "s", F.size(chars).alias("len"),
+                             F.explode(toks).alias("tok"))
 
 
 def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEFAULT_CUTOFF,
