@@ -417,6 +417,20 @@ def profile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{_stamp()}")
 
 
+def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price requests the month's catalog could not fill, with the reason."""
+    t = Tables(spark, data_dir)
+    _, rejects = cat.build_catalog(t.seed, t.price_payloads, "2009", CATALOG_MONTH)
+    return rejects
+
+
+def card_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent cards of the latest scan that could not become a stored ad, with the reason."""
+    t = Tables(spark, data_dir)
+    _, rejects = scan.ads_from_pages(t.search_pages, t.ad_pages, _catalog(t))
+    return rejects
+
+
 def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current ads ranked by how far their asking price sits below a learned fair price."""
     return valuation.fair_prices(Tables(spark, data_dir).ad_history)
