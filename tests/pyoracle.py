@@ -20,7 +20,7 @@ def price_records(d):
     for r in rows(d, "price_payloads"):
         parts = r["url"].split("/")
         rec = dict(url=r["url"], captured_at=r["captured_at"], brand_id=parts[-3], model_id=parts[-2],
-                   year_code=re.sub(r"\.json$", "", parts[-1]))
+                   year_code=re.sub(r"\.json$", "", parts[-1]), body=r["body"])
         try:
             obj = json.loads(r["body"])
         except Exception:
@@ -195,3 +195,100 @@ def best_names(ad_names, candidates, cutoff=0.6):
                 best = (s, a)
         out[b] = (best[1], best[0]) if best else (None, None)
     return out
+
+
+BRANDS = {"21": "FIAT", "22": "FORD", "23": "GM-CHEVROLET", "25": "HONDA", "26": "HYUNDAI", "29": "JEEP",
+          "43": "NISSAN", "48": "RENAULT", "56": "TOYOTA", "59": "VW-VOLKSWAGEN"}
+SIZES = ["1.0", "1.3", "1.4", "1.5", "1.6", "1.7", "1.8", "2.0", "2.2", "2.3", "2.4", "2.5", "2.7", "2.8",
+         "3.0", "3.2", "3.4", "4.0"]
+ALIAS = {"ka+": "ka-mais", "ka-mais": "ka+", "renegade1-8": "renegade"}
+
+
+def money(text):
+    from decimal import Decimal, InvalidOperation
+    if text is None:
+        return None
+    t = re.sub(r"R\$|[\s\u00a0.]", "", text).replace(",", ".")
+    if t == "":
+        return None
+    try:
+        v = Decimal(t).quantize(Decimal("0.01"))
+    except InvalidOperation:
+        return None
+    return v if abs(v) < Decimal("1e10") else None
+
+
+def engine(name):
+    found = [s for s in SIZES if s in name]
+    return found[-1] if found else "1.0"
+
+
+def gearbox(name):
+    if "Mec" in name or "MEC" in name:
+        return "MEC"
+    if "Aut" in name or "AUT" in name:
+        return "AUT"
+    return "MEC"
+
+
+def latest_usable(d):
+    best = {}
+    for r in price_records(d):
+        if r["reject_reason"] is not None:
+            continue
+        k = (r["captured_at"], r["body"])
+        if r["url"] not in best or k > best[r["url"]][0]:
+            best[r["url"]] = (k, r)
+    return {u: v[1] for u, v in best.items()}
+
+
+def catalog(d, year_min="2009"):
+    latest = latest_usable(d)
+    seen = {}
+    for r in seed_rows(d):
+        seen.setdefault(r["model_id"], r)
+    out = []
+    for s in seen.values():
+        marca = BRANDS.get(s["brand_id"])
+        if marca is None:
+            continue
+        for pos, yc in enumerate(s["year_codes"] or []):
+            if yc is None or yc < year_min:
+                continue
+            url = f"https://prices.example.com/api/v1/carros/veiculo/{s['brand_id']}/{s['model_id']}/{yc}.json"
+            p = latest.get(url)
+            if p is None or p["name"] is None or p["preco"] is None:
+                continue
+            ano = "ZERO KM" if p["ano_modelo"] == "32000" else p["ano_modelo"]
+            out.append(dict(marca=marca, modelo_code=s["model_code"].upper(), modelo_nome=p["name"].upper(),
+                            ano=ano, potencia=engine(p["name"]), transm=gearbox(p["name"]),
+                            preco=money(p["preco"]), model_id=s["model_id"], year_code=yc, pos=pos))
+    return out
+
+
+def first_prices(cat):
+    best = {}
+    for r in cat:
+        key = tuple(r[c] for c in ["marca", "modelo_code", "modelo_nome", "ano", "potencia", "transm"])
+        order = (int(r["model_id"]), r["model_id"], r["pos"])
+        if key not in best or order < best[key][0]:
+            best[key] = (order, r)
+    return {k: v[1] for k, v in best.items()}
+
+
+def bands(cat):
+    out = {}
+    for r in cat:
+        key = tuple(r[c] for c in ["marca", "modelo_code", "ano", "potencia", "transm"])
+        lo, hi, n = out.get(key, (None, None, 0))
+        p = r["preco"]
+        if p is not None:
+            lo = p if lo is None else min(lo, p)
+            hi = p if hi is None else max(hi, p)
+        out[key] = (lo, hi, n + 1)
+    return out
+
+
+def price_code(code):
+    c = code.lower()
+    return ALIAS.get(c, c).upper()
