@@ -370,9 +370,9 @@ def leads(spark: SparkSession, data_dir: str) -> DataFrame:
 # Pricing against the catalog -------------------------------------------------------------------
 
 def ad_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best catalog trim name for every distinct stored trim name."""
+    """Best catalog trim name and its score for every distinct stored trim name."""
     t = Tables(spark, data_dir)
-    return pricing.name_matches(t.ad_history, _catalog(t))
+    return pricing.name_matches(t.ad_history, _catalog(t), full_scores=True)
 
 
 def ad_exact_prices(spark: SparkSession, data_dir: str) -> DataFrame:

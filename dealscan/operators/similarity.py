@@ -22,6 +22,10 @@ candidate pairs come from an exact *prefix filter* instead:
 Joining the names' prefix tokens on equality therefore yields every pair
 that can reach the cutoff, and usually only a small fraction of all pairs.
 Those pairs are scored by ``difflib`` inside one Arrow-batched pandas UDF.
+
+When the score of names below the cutoff is wanted too, the names left
+unmatched are searched again with lower thresholds, down to 0; each pass
+only handles the names still open, and each is exact for its threshold.
 """
 
 from __future__ import annotations
@@ -85,12 +89,57 @@ def _tokens(names: DataFrame, side: str) -> DataFrame:
                              F.explode(toks).alias("tok"))
 
 
+def _ordered_tokens(names: DataFrame, side: str, freq: DataFrame) -> DataFrame:
+    """Each name with its tokens as one array in the global order (rarest first)."""
+    toks = _tokens(names, side)
+    return toks.join(freq, "tok").groupBy("side", "s", "len").agg(
+        F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("ts"))
+
+
+def _prefixed(ordered: DataFrame, role_frac: float, name: str, length: str, pref: str) -> DataFrame:
+    """One row per prefix token of each name, carrying the whole prefix for one-time emission."""
+    p = F.transform(F.slice(F.col("ts"), 1, _prefix_length(F.col("len"), role_frac)), lambda x: x["tok"])
+    return ordered.select(F.col("s").alias(name), F.col("len").alias(length), p.alias(pref)) \
+        .select(name, length, pref, F.explode(pref).alias("tok"))
+
+
+def _candidate_pairs(b_ord: DataFrame, a_ord: DataFrame, threshold: float) -> DataFrame:
+    """Every (candidate, ad name) pair that can score at least ``threshold``, each exactly once.
+
+    A pair sharing several prefix tokens meets once per shared token in the
+    token join; it is kept only at the first token its two prefixes share
+    (both prefixes follow the same global order), so no dedupe shuffle is
+    needed.
+    """
+    frac = _min_overlap_fraction(threshold)
+    length_ok = F.least("la", "lb") >= F.lit(frac) * F.greatest("la", "lb") - F.lit(1e-9)
+    first_shared = F.element_at(F.array_intersect(F.col("pb"), F.col("pa")), 1) == F.col("tok")
+    # Ad name as the shorter one (short prefix) against candidates as the longer, and the reverse.
+    b_short = _prefixed(b_ord, threshold, "b", "lb", "pb").join(_prefixed(a_ord, frac, "a", "la", "pa"), "tok") \
+        .where(F.col("lb") <= F.col("la"))
+    a_short = _prefixed(b_ord, frac, "b", "lb", "pb").join(_prefixed(a_ord, threshold, "a", "la", "pa"), "tok") \
+        .where(F.col("la") < F.col("lb"))
+    return b_short.unionByName(a_short).where(length_ok & first_shared & (F.col("a") != F.col("b"))) \
+        .select("a", "b")
+
+
 def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEFAULT_CUTOFF,
-                 partitions: int | None = None) -> DataFrame:
-    """For each distinct ad name, the best candidate name and its score (null below ``cutoff``).
+                 partitions: int | None = None, full_scores: bool = False,
+                 floors: tuple = (0.4, 0.2, 0.0)) -> DataFrame:
+    """For each distinct ad name, the best candidate name and its score.
 
     ``ad_names`` has a column ``name`` (null is treated as the empty name);
-    ``candidates`` has a column ``name``. Returns ``name, best_name, score``.
+    ``candidates`` has a column ``name``. Returns ``name, best_name, score``;
+    ``best_name`` is null when the best score is below ``cutoff``.
+
+    Without ``full_scores`` only pairs that can reach ``cutoff`` are scored,
+    and the score of a name with no such pair is null. With it, names left
+    without a match are searched again at each lower threshold of
+    ``floors`` (ending at 0, where every pair sharing a character is a
+    candidate), so every name gets its exact best score: at threshold ``t``
+    all pairs scoring ``t`` or more are found, hence a best found score of
+    at least ``t`` is the best overall. A name sharing no character with any
+    candidate scores 0.
     """
     spark = ad_names.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -101,34 +150,31 @@ def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEF
         .distinct().checkpoint()
 
     # Identical names score 1, the highest possible score.
-    exact = b_names.join(a_names, "s").select(F.col("s").alias("b"), F.col("s").alias("a"),
-                                               F.lit(1.0).alias("score"))
+    exact = b_names.join(a_names, "s").select(F.col("s").alias("b"), F.struct(
+        F.lit(1.0).alias("score"), F.col("s").alias("a")).alias("m"))
 
     toks = _tokens(b_names, "b").unionByName(_tokens(a_names, "a"))
     freq = broadcast_if_small(toks.groupBy("tok").agg(F.count(F.lit(1)).alias("f")))
-    ordered = toks.join(freq, "tok").groupBy("side", "s", "len").agg(
-        F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("ts"))
-    frac = _min_overlap_fraction(cutoff)
-
-    def prefix(side: str, role_frac: float, name: str, length: str):
-        return ordered.where(F.col("side") == side).select(
-            F.col("s").alias(name), F.col("len").alias(length),
-            F.explode(F.slice(F.col("ts"), 1, _prefix_length(F.col("len"), role_frac))).alias("t")) \
-            .select(name, length, F.col("t.tok").alias("tok"))
-
-    # The shared-token count can never exceed the shorter name: the length filter.
-    length_ok = (F.least("la", "lb") >= F.lit(frac) * F.greatest("la", "lb") - F.lit(1e-9))
-    # Ad name as the shorter one (short prefix) against candidates as the longer, and the reverse.
-    b_short = prefix("b", cutoff, "b", "lb").join(prefix("a", frac, "a", "la"), "tok") \
-        .where(F.col("lb") <= F.col("la"))
-    a_short = prefix("b", frac, "b", "lb").join(prefix("a", cutoff, "a", "la"), "tok") \
-        .where(F.col("la") < F.col("lb"))
-    pairs = (b_short.unionByName(a_short).where(length_ok & (F.col("a") != F.col("b")))
-             .select("a", "b").distinct())
-    scored = (pairs.repartition(n, "b").sortWithinPartitions("b")
-              .withColumn("score", _score_batches(cutoff)(F.col("a"), F.col("b")))
-              .where(F.col("score").isNotNull()))
-    best = scored.unionByName(exact).groupBy("b").agg(F.max(F.struct("score", "a")).alias("m"))
-    return (b_names.join(best, b_names.s == best.b, "left")
-            .select(F.col("s").alias("name"), F.col("m.a").alias("best_name"),
-                    F.col("m.score").alias("score")))
+    a_ord = _ordered_tokens(a_names, "a", freq).checkpoint()
+    pending = b_names.join(exact.select(F.col("b").alias("s")), "s", "left_anti").checkpoint()
+
+    found = [exact]
+    for threshold in [cutoff] + ([t for t in floors if t < cutoff] if full_scores else []):
+        b_ord = _ordered_tokens(pending, "b", freq)
+        pairs = _candidate_pairs(b_ord, a_ord, threshold)
+        scored = (pairs.repartition(n, "b").sortWithinPartitions("b")
+                  .withColumn("score", _score_batches(threshold)(F.col("a"), F.col("b")))
+                  .where(F.col("score").isNotNull()))
+        best = scored.groupBy("b").agg(F.max(F.struct("score", "a")).alias("m")).checkpoint()
+        found.append(best)
+        pending = pending.join(best.select(F.col("b").alias("s")), "s", "left_anti").checkpoint()
+
+    best = found[0]
+    for f in found[1:]:
+        best = best.unionByName(f)
+    out = b_names.join(best, b_names.s == best.b, "left")
+    score = F.col("m.score")
+    if full_scores and a_names.limit(1).count() > 0:
+        score = F.coalesce(score, F.lit(0.0))
+    best_name = F.when(F.col("m.score") >= F.lit(cutoff), F.col("m.a"))
+    return out.select(F.col("s").alias("name"), best_name.alias("best_name"), score.alias("score"))

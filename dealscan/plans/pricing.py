@@ -12,10 +12,17 @@ from dealscan.operators.sizing import broadcast_if_small
 from dealscan.plans import catalog as cat
 
 
-def name_matches(ads: DataFrame, catalog: DataFrame, cutoff: float = similarity.DEFAULT_CUTOFF) -> DataFrame:
-    """Best catalog trim name for every distinct ad trim name (null counts as empty)."""
+def name_matches(ads: DataFrame, catalog: DataFrame, cutoff: float = similarity.DEFAULT_CUTOFF,
+                 full_scores: bool = False) -> DataFrame:
+    """Best catalog trim name for every distinct ad trim name (null counts as empty).
+
+    ``best_name`` is null below ``cutoff``; with ``full_scores`` the score of
+    such names is still the best one found over the whole catalog, otherwise
+    it is null (pricing needs only the names that match).
+    """
     m = similarity.best_matches(ads.select(F.col("car_model_name").alias("name")),
-                                catalog.select(F.col("modelo_nome").alias("name")), cutoff)
+                                catalog.select(F.col("modelo_nome").alias("name")), cutoff,
+                                full_scores=full_scores)
     return m.select(F.col("name").alias("car_model_name"), "best_name", "score")
 
 

@@ -183,17 +183,23 @@ def ad_details(d):
     return out
 
 
-def best_names(ad_names, candidates, cutoff=0.6):
-    """Best candidate per ad name by scoring every pair."""
+def best_names(ad_names, candidates, cutoff=0.6, full_scores=False):
+    """Best candidate per ad name by scoring every pair.
+
+    With ``full_scores`` the best score is kept below the cutoff too (the name is then null).
+    """
     cands = sorted({c for c in candidates if c is not None})
     out = {}
     for b in {"" if x is None else x for x in ad_names}:
         best = None
         for a in cands:
             s = SequenceMatcher(None, a, b, autojunk=False).ratio()
-            if s >= cutoff and (best is None or (s, a) > best):
+            if (full_scores or s >= cutoff) and (best is None or (s, a) > best):
                 best = (s, a)
-        out[b] = (best[1], best[0]) if best else (None, None)
+        if best is None:
+            out[b] = (None, None)
+        else:
+            out[b] = (best[1] if best[0] >= cutoff else None, best[0])
     return out
 
 

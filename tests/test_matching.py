@@ -11,10 +11,11 @@ from dealscan.operators import similarity
 from dealscan.sources.tables import Tables
 
 
-def run(spark, ads, cands):
+def run(spark, ads, cands, full_scores=False):
     a = spark.createDataFrame([(x,) for x in ads], "name string")
     c = spark.createDataFrame([(x,) for x in cands], "name string")
-    return {r.name: (r.best_name, r.score) for r in similarity.best_matches(a, c).collect()}
+    out = similarity.best_matches(a, c, full_scores=full_scores).collect()
+    return {r.name: (r.best_name, r.score) for r in out}
 
 
 def test_hand_cases(spark):
@@ -26,14 +27,32 @@ def test_hand_cases(spark):
     assert got[""] == (None, None)
 
 
-def agree(spark, ads, cands):
-    got = run(spark, ads, cands)
-    exp = pyoracle.best_names(ads, cands)
+def agree(spark, ads, cands, full_scores=False):
+    got = run(spark, ads, cands, full_scores)
+    exp = pyoracle.best_names(ads, cands, full_scores=full_scores)
     assert set(got) == set(exp)
     for k, (name, score) in exp.items():
         assert got[k][0] == name, k
-        if score is not None:
-            assert abs(got[k][1] - score) < 1e-12
+        if score is None:
+            assert got[k][1] is None, k
+        else:
+            assert abs(got[k][1] - score) < 1e-12, k
+
+
+def test_full_scores_hand_cases(spark):
+    got = run(spark, ["onix hatch lt 1.0", None, "zzz", "GOL 1.0 A"],
+              ["GOL 1.0 A", "ONIX HATCH LT 1.0"], full_scores=True)
+    assert got["onix hatch lt 1.0"][0] is None and 0 < got["onix hatch lt 1.0"][1] < 0.6
+    assert got[""] == (None, 0.0)
+    assert got["zzz"] == (None, 0.0)
+    assert got["GOL 1.0 A"] == ("GOL 1.0 A", 1.0)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text(alphabet="ABC 1.0xy", min_size=0, max_size=12), min_size=1, max_size=25),
+       st.lists(st.text(alphabet="ABC 1.0X", min_size=1, max_size=12), min_size=1, max_size=25))
+def test_random_names_full_scores_agree_with_difflib(spark, ads, cands):
+    agree(spark, ads, cands, full_scores=True)
 
 
 @settings(max_examples=8, deadline=None)
@@ -50,6 +69,7 @@ def test_trim_like_names_agree_with_difflib(spark):
     ads = [c.lower() if i % 5 == 0 else c + " 4P" if i % 3 == 0 else " ".join(rng.sample(words, 3))
            for i, c in enumerate(cands)]
     agree(spark, ads, cands)
+    agree(spark, ads, cands, full_scores=True)
 
 
 def test_stored_names_agree_with_difflib(spark, odd):
@@ -57,5 +77,6 @@ def test_stored_names_agree_with_difflib(spark, odd):
     got = {r.car_model_name: (r.best_name, r.score) for r in jobs.ad_name_matches(spark, odd).collect()}
     cands = [r.modelo_nome for r in jobs._catalog(t).select("modelo_nome").collect()]
     ads = [r.car_model_name for r in t.ad_history.select("car_model_name").distinct().collect()]
-    exp = pyoracle.best_names(ads, cands)
+    exp = pyoracle.best_names(ads, cands, full_scores=True)
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in exp.items()}
+    assert all(abs(got[k][1] - v[1]) < 1e-12 for k, v in exp.items())
