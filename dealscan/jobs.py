@@ -360,6 +360,20 @@ def ads_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.groupBy("car_brand", "car_model_code", "fetch_datetime").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads that are new, gone or cheaper on the last run day compared with the run day before it."""
+    stored = Tables(spark, data_dir).ad_history
+    days = stored.select("fetch_datetime").distinct().orderBy(F.col("fetch_datetime").desc()).limit(2).collect()
+    day = days[0][0]
+    previous = days[-1][0] if len(days) > 1 else day - _dt.timedelta(days=1)
+    return lead_plans.lead_changes(stored, previous, day)
+
+
+def dealer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller phone: current ads, leads and gaps, dealers told apart from private sellers."""
+    return lead_plans.dealer_inventory(Tables(spark, data_dir).ad_history)
+
+
 def leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked bargains, also written as a dated snapshot."""
     result = lead_plans.leads(Tables(spark, data_dir).ad_history)
@@ -417,6 +431,12 @@ def profile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{_stamp()}")
 
 
+def catalog_month_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guide price change per trim and year between the May and June catalogs."""
+    t = Tables(spark, data_dir)
+    return cat.month_drift(t.seed, t.price_payloads, CATALOG_MONTH, "2009")
+
+
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price requests the month's catalog could not fill, with the reason."""
     t = Tables(spark, data_dir)

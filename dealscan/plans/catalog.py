@@ -119,3 +119,39 @@ def directory_trims(lines: DataFrame, payloads: DataFrame, code: str = "hb20") -
     joined = trims.join(years, "id", "left")
     return joined.groupBy("id", "key", "name").agg(
         F.reverse(F.array_sort(F.collect_set("year_code"))).alias("years"))
+
+
+def month_drift(seed: DataFrame, payloads: DataFrame, month: str = "2019-06",
+                year_min: str = "2009") -> DataFrame:
+    """Per trim and year code: guide price in the catalog of the previous month and of ``month``.
+
+    Each month's catalog is the one :func:`build_catalog` gives from the
+    payloads captured before the month ended, so a price request recaptured
+    during ``month`` shows its change. ``status`` is ``new`` for a request
+    first answered during ``month``, ``changed`` or ``unchanged`` otherwise.
+    The capture-time filters reach the Parquet scan; both catalogs are keyed
+    by request and joined once.
+    """
+    start = month_start(month)
+    end = (start.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
+    captured = F.col("captured_at")
+    keys = ["model_id", "year_code"]
+
+    def at(before: _dt.date, tag: str) -> DataFrame:
+        cat, _ = build_catalog(seed, payloads.where(captured < F.lit(before.isoformat()).cast("timestamp_ntz")),
+                               year_min, month)
+        return cat.select(*keys, "year_pos", "marca", "modelo_code", "modelo_nome", "ano",
+                          F.col("preco").alias(f"preco_{tag}"))
+
+    # The position in the seed list keeps a year code listed twice from pairing with itself twice.
+    prev, cur = at(start, "before"), at(end, "after")
+    both = cur.join(prev.select(*keys, "year_pos", "preco_before"), [*keys, "year_pos"], "left")
+    change = (F.col("preco_after") - F.col("preco_before")).cast("decimal(13,2)")
+    status = (F.when(F.col("preco_before").isNull(), F.lit("new"))
+              .when(F.col("preco_after") != F.col("preco_before"), F.lit("changed"))
+              .otherwise(F.lit("unchanged")))
+    pct = F.when(F.col("preco_before") > 0,
+                 F.round((F.col("preco_after") - F.col("preco_before")).cast("double")
+                         / F.col("preco_before").cast("double") * 100, 2))
+    return both.select("marca", "modelo_code", "modelo_nome", "ano", *keys, "preco_before", "preco_after",
+                       change.alias("change"), pct.alias("change_pct"), status.alias("status"))

@@ -237,19 +237,21 @@ def gearbox(name):
     return "MEC"
 
 
-def latest_usable(d):
+def latest_usable(d, captured_before=None):
     best = {}
     for r in price_records(d):
         if r["reject_reason"] is not None:
             continue
+        if captured_before is not None and r["captured_at"] >= captured_before:
+            continue
         k = (r["captured_at"], r["body"])
         if r["url"] not in best or k > best[r["url"]][0]:
             best[r["url"]] = (k, r)
     return {u: v[1] for u, v in best.items()}
 
 
-def catalog(d, year_min="2009"):
-    latest = latest_usable(d)
+def catalog(d, year_min="2009", captured_before=None):
+    latest = latest_usable(d, captured_before)
     seen = {}
     for r in seed_rows(d):
         seen.setdefault(r["model_id"], r)

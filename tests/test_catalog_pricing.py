@@ -82,3 +82,17 @@ def test_payload_prices(spark, folder):
            for r in pyoracle.price_records(folder) if r["reject_reason"] is None]
     cols = ["url", "captured_at", "preco_text", "preco"]
     assert as_bag(jobs.payload_prices(spark, folder).collect(), cols) == as_bag(exp, cols)
+
+
+def test_month_drift_against_catalogs_by_capture_time(spark, folder):
+    import datetime as dt
+    keys = ("model_id", "year_code")
+    before = {(r["model_id"], r["year_code"]): r["preco"]
+              for r in pyoracle.catalog(folder, captured_before=dt.datetime(2019, 6, 1))}
+    after = {(r["model_id"], r["year_code"]): r["preco"]
+             for r in pyoracle.catalog(folder, captured_before=dt.datetime(2019, 7, 1))}
+    got = {tuple(r[k] for k in keys): (r.preco_before, r.preco_after, r.status)
+           for r in jobs.catalog_month_drift(spark, folder).collect()}
+    exp = {k: (before.get(k), p, "new" if k not in before else "changed" if before[k] != p else "unchanged")
+           for k, p in after.items()}
+    assert got == exp

@@ -22,6 +22,8 @@ CASES = {
     "ad_history_validation": (jobs.ad_history_validation, inventory.VALIDATION_SQL),
     "targets_from_position": (jobs.targets_from_position, listings.TARGETS_FROM_POSITION_SQL),
     "model_code_aliases": (jobs.model_code_aliases, listings.MODEL_CODE_ALIASES_SQL),
+    "lead_changes": (jobs.lead_changes, leads.LEAD_CHANGES_SQL),
+    "dealer_inventory": (jobs.dealer_inventory, leads.DEALER_INVENTORY_SQL),
 }
 
 TABLES = ["ad_history", "targets", "seed", "price_payloads", "search_pages", "ad_pages", "directory_lines"]
