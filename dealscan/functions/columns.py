@@ -26,6 +26,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluated_once(*cols: Column) -> Column:
+    """A generator yielding ``cols`` (each aliased) as columns, computed exactly once per row.
+
+    A filter on a computed column is pushed below the projection that
+    computes it, with the column's expression copied into the filter, so a
+    filter on a parsed field would parse every page twice (or more, once per
+    filter and per use in a ``CASE``). Generator output cannot be copied that
+    way: selecting this one-element ``inline`` keeps each parse at one
+    evaluation per row, while filters on the other columns still reach the
+    scan.
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def engine_size(name, default: str = "1.0") -> Column:
     """Largest listed engine size found as a substring of the name, else ``default``."""
     found = F.filter(F.array(*[F.lit(s) for s in ENGINE_SIZES]),

@@ -21,7 +21,9 @@ candidate pairs come from an exact *prefix filter* instead:
 
 Joining the names' prefix tokens on equality therefore yields every pair
 that can reach the cutoff, and usually only a small fraction of all pairs.
-Those pairs are scored by ``difflib`` inside one Arrow-batched pandas UDF.
+Those pairs are grouped by ad name and scored by ``difflib`` in pandas
+(``applyInPandas``), best candidates first, stopping at the first bound that
+cannot beat the best score found.
 
 When the score of names below the cutoff is wanted too, the names left
 unmatched are searched again with lower thresholds, down to 0; each pass
@@ -46,26 +48,42 @@ def ratio(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-def _score_batches(cutoff: float):
-    @F.pandas_udf("double")
-    def score(a: pd.Series, b: pd.Series) -> pd.Series:
+BEST_SCHEMA = "b string, a string, score double"
+
+
+def _best_of_group(threshold: float):
+    """Best candidate of one ad name's candidate pairs, searched best-first.
+
+    difflib's ``quick_ratio`` never undercuts ``ratio`` (same formula, more
+    matched characters), so candidates are tried in falling ``quick_ratio``
+    order and the search stops once that bound drops below the best exact
+    score found; ties in score go to the greatest candidate.
+    """
+    def best(pdf: pd.DataFrame) -> pd.DataFrame:
+        b = pdf["b"].iat[0]
         sm = SequenceMatcher(None, autojunk=False)
-        last_b = None
-        out = []
-        for x, y in zip(a, b):
-            if y != last_b:
-                sm.set_seq2(y)
-                last_b = y
-            sm.set_seq1(x)
-            if sm.real_quick_ratio() >= cutoff and sm.quick_ratio() >= cutoff:
-                r = sm.ratio()
-                out.append(r if r >= cutoff else None)
-            else:
-                out.append(None)
-        return pd.Series(out, dtype="float64")
-    # Marked non-deterministic so that the optimizer never pushes the score filter below
-    # the pair dedupe, which would score every repeated pair (once per shared token).
-    return score.asNondeterministic()
+        sm.set_seq2(b)
+        bounds = []
+        for a in pdf["a"]:
+            sm.set_seq1(a)
+            if sm.real_quick_ratio() >= threshold:
+                q = sm.quick_ratio()
+                if q >= threshold:
+                    bounds.append((q, a))
+        bounds.sort(reverse=True)
+        top = None
+        for q, a in bounds:
+            if top is not None and q < top[0]:
+                break
+            sm.set_seq1(a)
+            r = sm.ratio()
+            if r >= threshold and (top is None or (r, a) > top):
+                top = (r, a)
+        if top is None:
+            return pd.DataFrame({"b": pd.Series([], dtype=object), "a": pd.Series([], dtype=object),
+                                 "score": pd.Series([], dtype="float64")})
+        return pd.DataFrame({"b": [b], "a": [top[1]], "score": [top[0]]})
+    return best
 
 
 def _min_overlap_fraction(cutoff: float) -> float:
@@ -125,7 +143,7 @@ def _candidate_pairs(b_ord: DataFrame, a_ord: DataFrame, threshold: float) -> Da
 
 def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEFAULT_CUTOFF,
                  partitions: int | None = None, full_scores: bool = False,
-                 floors: tuple = (0.4, 0.2, 0.0)) -> DataFrame:
+                 floors: tuple = (0.0,)) -> DataFrame:
     """For each distinct ad name, the best candidate name and its score.
 
     ``ad_names`` has a column ``name`` (null is treated as the empty name);
@@ -159,13 +177,13 @@ def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEF
     pending = b_names.join(exact.select(F.col("b").alias("s")), "s", "left_anti").checkpoint()
 
     found = [exact]
-    for threshold in [cutoff] + ([t for t in floors if t < cutoff] if full_scores else []):
+    # The last threshold is always 0, so no name is left open when full scores are wanted.
+    lower = sorted({t for t in floors if 0.0 < t < cutoff} | {0.0}, reverse=True) if full_scores else []
+    for threshold in [cutoff] + lower:
         b_ord = _ordered_tokens(pending, "b", freq)
-        pairs = _candidate_pairs(b_ord, a_ord, threshold)
-        scored = (pairs.repartition(n, "b").sortWithinPartitions("b")
-                  .withColumn("score", _score_batches(threshold)(F.col("a"), F.col("b")))
-                  .where(F.col("score").isNotNull()))
-        best = scored.groupBy("b").agg(F.max(F.struct("score", "a")).alias("m")).checkpoint()
+        pairs = _candidate_pairs(b_ord, a_ord, threshold).repartition(n, "b")
+        best = pairs.groupBy("b").applyInPandas(_best_of_group(threshold), BEST_SCHEMA) \
+            .select("b", F.struct("score", "a").alias("m")).checkpoint()
         found.append(best)
         pending = pending.join(best.select(F.col("b").alias("s")), "s", "left_anti").checkpoint()
 

@@ -72,7 +72,7 @@ def price_records(payloads: DataFrame) -> DataFrame:
         F.try_element_at(parts, F.lit(-3)).alias("brand_id"),
         F.try_element_at(parts, F.lit(-2)).alias("model_id"),
         F.regexp_replace(F.try_element_at(parts, F.lit(-1)), r"\.json$", "").alias("year_code"),
-        parsed.alias("p"), keys.alias("keys"),
+        C.evaluated_once(parsed.alias("p"), keys.alias("keys")),
     )
     valid = (F.col("p").isNotNull() & F.col("p._corrupt_record").isNull() & F.col("keys").isNotNull())
     reason = (F.when(~valid, F.lit("unparsable"))

@@ -78,10 +78,11 @@ def cards(pages: DataFrame, card_class: str = CARD_CLASS, keep=("url", "captured
                      lambda p: has_classes(p, CARD_TIME_CLASS))
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),
-        attr(tag, "href").alias("ad_link"),
-        attr(tag, "id").alias("ad_id"),
-        C.strip_tags(F.try_element_at(times, F.lit(1))).alias("day_text"),
-        C.strip_tags(F.try_element_at(times, F.lit(2))).alias("time_text"),
+        C.evaluated_once(
+            attr(tag, "href").alias("ad_link"),
+            attr(tag, "id").alias("ad_id"),
+            C.strip_tags(F.try_element_at(times, F.lit(1))).alias("day_text"),
+            C.strip_tags(F.try_element_at(times, F.lit(2))).alias("time_text")),
     )
 
 
@@ -120,7 +121,7 @@ def result_counts(pages: DataFrame) -> DataFrame:
     total = result_total(F.col("html"))
     return pages.select(
         "url", "captured_at", "brand", "model_code", "page",
-        total.alias("total"),
+        C.evaluated_once(total.alias("total")),
     ).withColumn("pages", pages_for_total(F.col("total"))) \
      .withColumn("reject_reason", F.when(F.col("total").isNull(), F.lit("missing count")))
 
@@ -147,7 +148,7 @@ def ad_offers(ad_pages: DataFrame, extra=()) -> DataFrame:
     script = offer_script(F.col("html"))
     parsed = F.from_json(script, schemas.OFFER_JSON,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    df = ad_pages.select("capture_id", "url", "captured_at", parsed.alias("o"), *extra)
+    df = ad_pages.select("capture_id", "url", "captured_at", C.evaluated_once(parsed.alias("o"), *extra))
     extra_names = [c for c in df.columns if c not in ("capture_id", "url", "captured_at", "o")]
     ok = F.col("o").isNotNull() & F.col("o._corrupt_record").isNull()
     item = "o.makesOffer.itemOffered"
@@ -185,8 +186,8 @@ def ad_page_fields(ad_pages: DataFrame, phone_class: str = PHONE_CLASS) -> DataF
     """Phone number and posting line shown on each ad page."""
     return ad_pages.select(
         "capture_id", "url", "captured_at",
-        _first_element_text(F.col("html"), phone_class).alias("phone"),
-        posting_line(F.col("html")).alias("posting_line"),
+        C.evaluated_once(_first_element_text(F.col("html"), phone_class).alias("phone"),
+                         posting_line(F.col("html")).alias("posting_line")),
     )
 
 
