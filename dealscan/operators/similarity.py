@@ -21,9 +21,10 @@ candidate pairs come from an exact *prefix filter* instead:
 
 Joining the names' prefix tokens on equality therefore yields every pair
 that can reach the cutoff, and usually only a small fraction of all pairs.
-Those pairs are grouped by ad name and scored by ``difflib`` in pandas
-(``applyInPandas``), best candidates first, stopping at the first bound that
-cannot beat the best score found.
+Those pairs are hash-partitioned and sorted by ad name and scored by
+``difflib`` over Arrow batches (``mapInPandas``), one ad name at a time,
+best candidates first, stopping at the first bound that cannot beat the
+best score found.
 
 When the score of names below the cutoff is wanted too, the names left
 unmatched are searched again with lower thresholds, down to 0; each pass
@@ -38,6 +39,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealscan.operators.rank import global_rank
 from dealscan.operators.sizing import broadcast_if_small
 
 DEFAULT_CUTOFF = 0.6
@@ -51,20 +53,21 @@ def ratio(a: str, b: str) -> float:
 BEST_SCHEMA = "b string, a string, score double"
 
 
-def _best_of_group(threshold: float):
-    """Best candidate of one ad name's candidate pairs, searched best-first.
+def _best_per_name(threshold: float):
+    """Scores partitions of candidate pairs sorted by ad name: one output row per ad name.
 
-    difflib's ``quick_ratio`` never undercuts ``ratio`` (same formula, more
-    matched characters), so candidates are tried in falling ``quick_ratio``
-    order and the search stops once that bound drops below the best exact
-    score found; ties in score go to the greatest candidate.
+    An ad name's pairs are contiguous in the sorted partition but may span
+    Arrow batches, so the open name and its candidates carry over from one
+    batch to the next. Everything the tasks run is defined inside this
+    closure, so it ships to the Python workers by value.
     """
-    def best(pdf: pd.DataFrame) -> pd.DataFrame:
-        b = pdf["b"].iat[0]
-        sm = SequenceMatcher(None, autojunk=False)
+    def best_candidate(sm, b, candidates):
+        # difflib's quick_ratio never undercuts ratio (same formula, more matched characters):
+        # try candidates in falling quick_ratio order and stop once that bound drops below the
+        # best exact score found. Ties in score go to the greatest candidate.
         sm.set_seq2(b)
         bounds = []
-        for a in pdf["a"]:
+        for a in candidates:
             sm.set_seq1(a)
             if sm.real_quick_ratio() >= threshold:
                 q = sm.quick_ratio()
@@ -79,11 +82,35 @@ def _best_of_group(threshold: float):
             r = sm.ratio()
             if r >= threshold and (top is None or (r, a) > top):
                 top = (r, a)
-        if top is None:
-            return pd.DataFrame({"b": pd.Series([], dtype=object), "a": pd.Series([], dtype=object),
-                                 "score": pd.Series([], dtype="float64")})
-        return pd.DataFrame({"b": [b], "a": [top[1]], "score": [top[0]]})
-    return best
+        return top
+
+    def run(batches):
+        sm = SequenceMatcher(None, autojunk=False)
+        out_b, out_a, out_s = [], [], []
+        current, cands = None, []
+
+        def close():
+            top = best_candidate(sm, current, cands)
+            if top is not None:
+                out_b.append(current)
+                out_a.append(top[1])
+                out_s.append(top[0])
+
+        for pdf in batches:
+            for a, b in zip(pdf["a"], pdf["b"]):
+                if b != current:
+                    if current is not None:
+                        close()
+                    current, cands = b, []
+                cands.append(a)
+            if out_b:
+                yield pd.DataFrame({"b": out_b, "a": out_a, "score": pd.Series(out_s, dtype="float64")})
+                out_b, out_a, out_s = [], [], []
+        if current is not None:
+            close()
+        if out_b:
+            yield pd.DataFrame({"b": out_b, "a": out_a, "score": pd.Series(out_s, dtype="float64")})
+    return run
 
 
 def _min_overlap_fraction(cutoff: float) -> float:
@@ -107,16 +134,16 @@ def _tokens(names: DataFrame, side: str) -> DataFrame:
                              F.explode(toks).alias("tok"))
 
 
-def _ordered_tokens(names: DataFrame, side: str, freq: DataFrame) -> DataFrame:
-    """Each name with its tokens as one array in the global order (rarest first)."""
+def _ordered_tokens(names: DataFrame, side: str, ranks: DataFrame) -> DataFrame:
+    """Each name with its tokens as one ascending array of global ranks (rarest first)."""
     toks = _tokens(names, side)
-    return toks.join(freq, "tok").groupBy("side", "s", "len").agg(
-        F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("ts"))
+    return toks.join(ranks, "tok").groupBy("side", "s", "len").agg(
+        F.array_sort(F.collect_list("r")).alias("ts"))
 
 
 def _prefixed(ordered: DataFrame, role_frac: float, name: str, length: str, pref: str) -> DataFrame:
     """One row per prefix token of each name, carrying the whole prefix for one-time emission."""
-    p = F.transform(F.slice(F.col("ts"), 1, _prefix_length(F.col("len"), role_frac)), lambda x: x["tok"])
+    p = F.slice(F.col("ts"), 1, _prefix_length(F.col("len"), role_frac))
     return ordered.select(F.col("s").alias(name), F.col("len").alias(length), p.alias(pref)) \
         .select(name, length, pref, F.explode(pref).alias("tok"))
 
@@ -131,7 +158,7 @@ def _candidate_pairs(b_ord: DataFrame, a_ord: DataFrame, threshold: float) -> Da
     """
     frac = _min_overlap_fraction(threshold)
     length_ok = F.least("la", "lb") >= F.lit(frac) * F.greatest("la", "lb") - F.lit(1e-9)
-    first_shared = F.element_at(F.array_intersect(F.col("pb"), F.col("pa")), 1) == F.col("tok")
+    first_shared = F.array_min(F.array_intersect(F.col("pb"), F.col("pa"))) == F.col("tok")
     # Ad name as the shorter one (short prefix) against candidates as the longer, and the reverse.
     b_short = _prefixed(b_ord, threshold, "b", "lb", "pb").join(_prefixed(a_ord, frac, "a", "la", "pa"), "tok") \
         .where(F.col("lb") <= F.col("la"))
@@ -172,17 +199,23 @@ def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEF
         F.lit(1.0).alias("score"), F.col("s").alias("a")).alias("m"))
 
     toks = _tokens(b_names, "b").unionByName(_tokens(a_names, "a"))
-    freq = broadcast_if_small(toks.groupBy("tok").agg(F.count(F.lit(1)).alias("f")))
-    a_ord = _ordered_tokens(a_names, "a", freq).checkpoint()
+    # Tokens ranked once in the global order (rarest first, ties by text): prefixes become
+    # sorted integer arrays and the token join an integer equi-join.
+    freq = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
+    ranks = broadcast_if_small(global_rank(freq, ["f", "tok"], "r").select("tok", "r").checkpoint())
+    a_ord = _ordered_tokens(a_names, "a", ranks).checkpoint()
     pending = b_names.join(exact.select(F.col("b").alias("s")), "s", "left_anti").checkpoint()
 
     found = [exact]
     # The last threshold is always 0, so no name is left open when full scores are wanted.
     lower = sorted({t for t in floors if 0.0 < t < cutoff} | {0.0}, reverse=True) if full_scores else []
     for threshold in [cutoff] + lower:
-        b_ord = _ordered_tokens(pending, "b", freq)
-        pairs = _candidate_pairs(b_ord, a_ord, threshold).repartition(n, "b")
-        best = pairs.groupBy("b").applyInPandas(_best_of_group(threshold), BEST_SCHEMA) \
+        # The token join multiplies rows (every pair once per shared prefix token), so the ad
+        # names are spread over all partitions first; AQE would otherwise coalesce this small
+        # input into one or two tasks.
+        b_ord = _ordered_tokens(pending, "b", ranks).repartition(n, "s")
+        pairs = _candidate_pairs(b_ord, a_ord, threshold).repartition(n, "b").sortWithinPartitions("b")
+        best = pairs.mapInPandas(_best_per_name(threshold), BEST_SCHEMA) \
             .select("b", F.struct("score", "a").alias("m")).checkpoint()
         found.append(best)
         pending = pending.join(best.select(F.col("b").alias("s")), "s", "left_anti").checkpoint()
