@@ -326,6 +326,16 @@ def distinct_sellers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.distinct_sellers(Tables(spark, data_dir).ad_history)
 
 
+def seller_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking-price cuts per seller phone."""
+    return market.seller_price_cuts(Tables(spark, data_dir).ad_history)
+
+
+def model_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median asking price of current ads by model and car age in 2019, and the share of value kept."""
+    return market.model_depreciation(Tables(spark, data_dir).ad_history, AS_OF_YEAR)
+
+
 def market_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pricing branches, leads and mean gap per model and year."""
     return market.market_gap_summary(Tables(spark, data_dir).ad_history)

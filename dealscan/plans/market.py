@@ -106,6 +106,56 @@ def market_gap_summary(stored: DataFrame, min_km: int = 0, max_km: int = 40, min
     )
 
 
+
+def seller_price_cuts(stored: DataFrame) -> DataFrame:
+    """Per seller phone (digits only): how often and by how much its ads' asking prices drop.
+
+    A cut is a run whose price is below the same ad's previous priced run
+    (by run time, then load order); exact copies of a row never count, as
+    their price equals the one before. Cuts belong to the phone shown on
+    the row with the lower price. The per-phone counts are combined
+    partially in every task, so a dealer holding a large share of the rows
+    never reaches one task as raw rows.
+    """
+    rows = stored.where(F.col("car_price").isNotNull())
+    w = Window.partitionBy("ad_id").orderBy("run_ts", "src_ord")
+    rows = rows.withColumn("_prev", F.lag("car_price").over(w)) \
+        .where(F.col("phone_number").isNotNull()) \
+        .withColumn("phone_digits", F.regexp_replace("phone_number", r"\D", ""))
+    cut = F.col("_prev").isNotNull() & (F.col("car_price") < F.col("_prev"))
+    drop = F.col("_prev") - F.col("car_price")
+    return rows.groupBy("phone_digits").agg(
+        F.countDistinct("ad_id").alias("ads"),
+        F.countDistinct(F.when(cut, F.col("ad_id"))).alias("ads_cut"),
+        F.count_if(cut).alias("cuts"),
+        F.sum(F.when(cut, drop)).cast("decimal(14,2)").alias("cut_total"),
+        F.avg(F.when(cut, drop.cast("double") / F.col("_prev").cast("double"))).alias("avg_cut_ratio"),
+    )
+
+
+def model_depreciation(stored: DataFrame, as_of_year: int = 2019, accuracy: int = 10000) -> DataFrame:
+    """Per model and car age: current ads, their median asking price, and the share of value kept.
+
+    Current ads are the newest row per ad id; the age is ``as_of_year``
+    minus the model year. The median is ``percentile_approx`` (a bounded
+    sketch per group, exact for groups smaller than ``accuracy``), so a model
+    holding a large share of the ads never gathers all its prices in one
+    task. ``retained`` divides each median by the median of the model's
+    youngest age.
+    """
+    current = latest_rows(stored.select(*schemas.STORED_AD_COLUMNS))
+    rows = current.where(F.col("car_price").isNotNull() & F.col("car_year").isNotNull()) \
+        .withColumn("age", (F.lit(as_of_year) - F.col("car_year")).cast("int"))
+    agg = rows.groupBy("car_model_code", "age").agg(
+        F.count(F.lit(1)).alias("ads"),
+        F.percentile_approx("car_price", 0.5, accuracy).cast(schemas.MONEY).alias("median_price"))
+    # One row per model and age here, so the per-model window is small.
+    youngest = F.first("median_price").over(Window.partitionBy("car_model_code").orderBy("age")
+                                            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    retained = F.when(youngest > 0, F.round(F.col("median_price").cast("double") / youngest.cast("double"), 4))
+    return agg.withColumn("retained", retained)
+
+
 # Reference answers in plain SQL over a table ``ad_history`` (default parameters).
 
 AD_AGES_SQL = """
@@ -180,3 +230,35 @@ SELECT car_model_code, car_year, CAST(count(*) AS BIGINT) AS ads,
        avg(CASE WHEN priced_by IN ('exact', 'band') THEN CAST(price_diff AS DOUBLE) END) AS avg_gap
 FROM g GROUP BY car_model_code, car_year
 """
+
+SELLER_PRICE_CUTS_SQL = """
+WITH priced AS (
+  SELECT *, lag(car_price) OVER (PARTITION BY ad_id ORDER BY run_ts, src_ord) AS prev
+  FROM ad_history WHERE car_price IS NOT NULL
+), cuts AS (
+  SELECT *, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_digits,
+         (prev IS NOT NULL AND car_price < prev) AS is_cut
+  FROM priced WHERE phone_number IS NOT NULL
+)
+SELECT phone_digits, CAST(count(DISTINCT ad_id) AS BIGINT) AS ads,
+       CAST(count(DISTINCT CASE WHEN is_cut THEN ad_id END) AS BIGINT) AS ads_cut,
+       CAST(count(*) FILTER (WHERE is_cut) AS BIGINT) AS cuts,
+       CAST(sum(CASE WHEN is_cut THEN prev - car_price END) AS DECIMAL(14,2)) AS cut_total,
+       avg(CASE WHEN is_cut THEN CAST(prev - car_price AS DOUBLE) / CAST(prev AS DOUBLE) END) AS avg_cut_ratio
+FROM cuts GROUP BY phone_digits
+"""
+
+MODEL_DEPRECIATION_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY run_ts DESC, src_ord) AS rn
+                 FROM ad_history) WHERE rn = 1
+), g AS (
+  SELECT car_model_code, CAST(2019 - car_year AS INTEGER) AS age, CAST(count(*) AS BIGINT) AS ads,
+         CAST(quantile_disc(car_price, 0.5) AS DECIMAL(12,2)) AS median_price
+  FROM cur WHERE car_price IS NOT NULL AND car_year IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, round(CAST(median_price AS DOUBLE)
+                / CAST(first_value(median_price) OVER (PARTITION BY car_model_code ORDER BY age) AS DOUBLE), 4)
+          AS retained
+FROM g
+"""

@@ -24,6 +24,8 @@ CASES = {
     "model_code_aliases": (jobs.model_code_aliases, listings.MODEL_CODE_ALIASES_SQL),
     "lead_changes": (jobs.lead_changes, leads.LEAD_CHANGES_SQL),
     "dealer_inventory": (jobs.dealer_inventory, leads.DEALER_INVENTORY_SQL),
+    "seller_price_cuts": (jobs.seller_price_cuts, market.SELLER_PRICE_CUTS_SQL),
+    "model_depreciation": (jobs.model_depreciation, market.MODEL_DEPRECIATION_SQL),
 }
 
 TABLES = ["ad_history", "targets", "seed", "price_payloads", "search_pages", "ad_pages", "directory_lines"]
