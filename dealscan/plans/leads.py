@@ -48,32 +48,41 @@ def lead_changes(stored_ads: DataFrame, previous_day, day, models=None, min_km:
     """Leads that are new, gone or cheaper at ``day`` compared with the lead report of ``previous_day``.
 
     Each lead report is the one :func:`leads` gives over the runs up to that
-    day. Both reports come out of one aggregation: per ad id, the newest row
-    as of each day is a ``max_by`` restricted to that day's runs, which Spark
-    combines partially before the shuffle. ``cheaper`` means a lead in both
-    reports whose gap went down; ``gone`` means a lead of ``previous_day``
-    whose newest row at ``day`` no longer passes the lead filters.
+    day. Both come out of one aggregation: per ad id, the newest row as of
+    each day is a ``max_by`` restricted to that day's runs, which Spark
+    combines partially before the single shuffle; both snapshots of an ad
+    then sit in one row, so no join is needed. ``cheaper`` means a lead in
+    both reports whose gap went down; ``gone`` means a lead of
+    ``previous_day`` whose newest row at ``day`` no longer passes the lead
+    filters.
     """
     models = list(lookups.LEAD_MODELS if models is None else models)
-    row = F.struct(*[F.col(c) for c in schemas.STORED_AD_COLUMNS])
+    # Only the fields the lead filters and the report read travel through the shuffle.
+    row = F.struct(*[F.col(c) for c in ["car_model_code", "car_year", "car_km", "car_price",
+                                        "fipe_price_exact", "fipe_price_min"]])
     per_ad = (stored_ads.where(F.col("fetch_datetime") <= F.lit(day)).groupBy("ad_id")
               .agg(F.max_by(row, _newest_as_of(previous_day)).alias("before"),
                    F.max_by(row, _newest_as_of(day)).alias("after")))
 
-    def side(name: str) -> DataFrame:
-        snap = per_ad.where(F.col(name).isNotNull()).select(f"{name}.*")
-        snap = snap.where(F.col("car_model_code").isin(models))
-        kept = price_gap(snap).where(lead_filter(min_km, max_km, min_year, min_gap, max_gap))
-        return kept.select("ad_id", F.col("car_model_code").alias(f"model_{name}"),
-                           F.col("car_price").alias(f"price_{name}"), F.col("price_diff").alias(f"gap_{name}"))
-
-    before, after = side("before"), side("after")
-    both = before.join(after, "ad_id", "full_outer")
-    status = (F.when(F.col("gap_before").isNull(), F.lit("new"))
-              .when(F.col("gap_after").isNull(), F.lit("gone"))
+    def snapshot(name: str) -> list:
+        s = F.col(name)
+        gap = (F.when(s["fipe_price_exact"].isNotNull(), s["car_price"] - s["fipe_price_exact"])
+               .when(s["fipe_price_min"].isNotNull(), s["car_price"] - s["fipe_price_min"])
+               .otherwise(s["car_price"])).cast(schemas.GAP)
+        km, year = s["car_km"], s["car_year"]
+        lead = F.coalesce(s["car_model_code"].isin(models) & (km > F.lit(min_km)) & (km < F.lit(max_km)) &
+                          (year >= F.lit(min_year)) & (gap > F.lit(min_gap)) & (gap < F.lit(max_gap)), F.lit(False))
+        return [F.when(lead, s["car_model_code"]).alias(f"model_{name}"),
+                F.when(lead, s["car_price"]).alias(f"price_{name}"),
+                F.when(lead, gap).alias(f"gap_{name}"), lead.alias(f"lead_{name}")]
+
+    both = per_ad.select("ad_id", *snapshot("before"), *snapshot("after")) \
+        .where(F.col("lead_before") | F.col("lead_after"))
+    status = (F.when(~F.col("lead_before"), F.lit("new"))
+              .when(~F.col("lead_after"), F.lit("gone"))
               .when(F.col("gap_after") < F.col("gap_before"), F.lit("cheaper")))
-    return both.select("ad_id", F.coalesce("model_after", "model_before").alias("car_model_code"), status.alias("status"),
-                       "price_before", "price_after", "gap_before", "gap_after") \
+    return both.select("ad_id", F.coalesce("model_after", "model_before").alias("car_model_code"),
+                       status.alias("status"), "price_before", "price_after", "gap_before", "gap_after") \
         .where(F.col("status").isNotNull())
 
 

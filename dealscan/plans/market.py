@@ -50,23 +50,27 @@ def relisting_by_phone(stored: DataFrame) -> DataFrame:
 
 
 def daily_new_listings(stored: DataFrame) -> DataFrame:
-    """Per run day and model: ads first seen, ads last seen, and ads active that day."""
+    """Per run day and model: ads first seen, ads last seen, and ads active that day.
+
+    Each ad's first and last run day and newest model code come from one
+    aggregation; the ad then becomes two dated events (new, last seen) that
+    one more aggregation counts, so the per-ad table is computed once.
+    """
     per_ad = stored.groupBy("ad_id").agg(
         F.min("fetch_datetime").alias("first_day"),
         F.max("fetch_datetime").alias("last_day"),
         F.max_by("car_model_code", F.struct(F.col("run_ts"), -F.col("src_ord"))).alias("model"),
     )
-    new = per_ad.groupBy(F.col("first_day").alias("fetch_datetime"), F.col("model").alias("car_model_code")) \
-        .agg(F.count(F.lit(1)).alias("new_ads"))
-    last = per_ad.groupBy(F.col("last_day").alias("fetch_datetime"), F.col("model").alias("car_model_code")) \
-        .agg(F.count(F.lit(1)).alias("last_seen"))
+    events = per_ad.select("model", F.inline(F.array(
+        F.struct(F.col("first_day").alias("day"), F.lit(1).alias("is_new"), F.lit(0).alias("is_last")),
+        F.struct(F.col("last_day").alias("day"), F.lit(0).alias("is_new"), F.lit(1).alias("is_last")))))
+    counts = events.groupBy(F.col("day").alias("_d"), F.col("model").alias("_m")).agg(
+        F.sum("is_new").alias("new_ads"), F.sum("is_last").alias("last_seen"))
     active = stored.groupBy("fetch_datetime", "car_model_code").agg(F.countDistinct("ad_id").alias("active"))
-    keys = ["fetch_datetime", "car_model_code"]
-    out = active.join(new, [active[k].eqNullSafe(new[k]) for k in keys], "left") \
-        .select(*[active[k] for k in keys], "active", "new_ads")
-    out = out.join(last, [out[k].eqNullSafe(last[k]) for k in keys], "left") \
-        .select(*[out[k] for k in keys], "new_ads", "last_seen", "active")
-    return out.select(*keys, F.coalesce("new_ads", F.lit(0)).cast("long").alias("new_ads"),
+    cond = active["fetch_datetime"].eqNullSafe(counts["_d"]) & active["car_model_code"].eqNullSafe(counts["_m"])
+    out = active.join(counts, cond, "left")
+    return out.select("fetch_datetime", "car_model_code",
+                      F.coalesce("new_ads", F.lit(0)).cast("long").alias("new_ads"),
                       F.coalesce("last_seen", F.lit(0)).cast("long").alias("last_seen"),
                       F.col("active").cast("long").alias("active"))
 
