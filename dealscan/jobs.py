@@ -336,6 +336,11 @@ def model_depreciation(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.model_depreciation(Tables(spark, data_dir).ad_history, AS_OF_YEAR)
 
 
+def time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days ads stay listed before leaving the scans, per model and starting gap band."""
+    return market.time_to_sale(Tables(spark, data_dir).ad_history)
+
+
 def market_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pricing branches, leads and mean gap per model and year."""
     return market.market_gap_summary(Tables(spark, data_dir).ad_history)

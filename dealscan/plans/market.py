@@ -160,6 +160,49 @@ def model_depreciation(stored: DataFrame, as_of_year: int = 2019, accuracy: int
     return agg.withColumn("retained", retained)
 
 
+
+def time_to_sale(stored: DataFrame, last_day=None, band_edges=(-6000, 0, 6000), accuracy: int = 10000) -> DataFrame:
+    """Per model and gap band: how long ads stay listed before they leave the scans.
+
+    Each ad's band comes from its first run (earliest run time, then lowest
+    load order): asking price minus the exact guide price, else minus the
+    band minimum, else the price itself; ``no price`` without an asking
+    price. An ad has left when its last run day is before ``last_day``
+    (default: the table's last run day); its days listed run from its
+    posting day to that last run day. Ads still listed are counted apart,
+    as their time is not known yet. Per-ad values come from one partial
+    aggregation; the median is ``percentile_approx``, a bounded sketch per
+    group.
+    """
+    if last_day is None:
+        last_day = stored.agg(F.max("fetch_datetime")).first()[0]
+    first_run = F.struct(F.col("run_ts"), F.col("src_ord"))
+    per_ad = stored.groupBy("ad_id").agg(
+        F.min_by(F.struct("car_price", "fipe_price_exact", "fipe_price_min"), first_run).alias("f"),
+        F.max_by("car_model_code", F.struct(F.col("run_ts"), -F.col("src_ord"))).alias("car_model_code"),
+        F.min("ad_date").alias("posted"),
+        F.max("fetch_datetime").alias("last_seen"),
+    )
+    f = F.col("f")
+    gap = (F.when(f["fipe_price_exact"].isNotNull(), f["car_price"] - f["fipe_price_exact"])
+           .when(f["fipe_price_min"].isNotNull(), f["car_price"] - f["fipe_price_min"])
+           .otherwise(f["car_price"]))
+    lo, mid, hi = band_edges
+    band = (F.when(gap.isNull(), F.lit("no price"))
+            .when(gap < lo, F.lit(f"below {lo}"))
+            .when(gap < mid, F.lit(f"{lo} to {mid}"))
+            .when(gap < hi, F.lit(f"{mid} to {hi}"))
+            .otherwise(F.lit(f"{hi} or more")))
+    gone = F.col("last_seen") < F.lit(last_day)
+    days = F.when(gone, F.datediff("last_seen", "posted"))
+    return per_ad.groupBy("car_model_code", band.alias("gap_band")).agg(
+        F.count_if(gone).alias("ads_gone"),
+        F.count_if(~gone).alias("still_listed"),
+        F.avg(days).alias("avg_days"),
+        F.percentile_approx(days, 0.5, accuracy).cast("int").alias("median_days"),
+    )
+
+
 # Reference answers in plain SQL over a table ``ad_history`` (default parameters).
 
 AD_AGES_SQL = """
@@ -266,3 +309,26 @@ SELECT *, round(CAST(median_price AS DOUBLE)
           AS retained
 FROM g
 """
+
+TIME_TO_SALE_SQL = """
+WITH per_ad AS (
+  SELECT ad_id,
+         arg_min({'p': car_price, 'e': fipe_price_exact, 'm': fipe_price_min}, (run_ts, src_ord)) AS f,
+         arg_max(car_model_code, (run_ts, -src_ord)) AS car_model_code,
+         min(ad_date) AS posted, max(fetch_datetime) AS last_seen
+  FROM ad_history GROUP BY ad_id
+), banded AS (
+  SELECT *,
+    CASE WHEN f.e IS NOT NULL THEN f.p - f.e WHEN f.m IS NOT NULL THEN f.p - f.m ELSE f.p END AS gap,
+    last_seen < (SELECT max(fetch_datetime) FROM ad_history) AS gone
+  FROM per_ad
+)
+SELECT car_model_code,
+       CASE WHEN gap IS NULL THEN 'no price' WHEN gap < -6000 THEN 'below -6000'
+            WHEN gap < 0 THEN '-6000 to 0' WHEN gap < 6000 THEN '0 to 6000' ELSE '6000 or more' END AS gap_band,
+       CAST(count(*) FILTER (WHERE gone) AS BIGINT) AS ads_gone,
+       CAST(count(*) FILTER (WHERE NOT gone) AS BIGINT) AS still_listed,
+       avg(CASE WHEN gone THEN date_diff('day', posted, last_seen) END) AS avg_days,
+       CAST(quantile_disc(CASE WHEN gone THEN date_diff('day', posted, last_seen) END, 0.5) AS INTEGER) AS median_days
+FROM banded GROUP BY 1, 2
+"""

@@ -26,6 +26,7 @@ CASES = {
     "dealer_inventory": (jobs.dealer_inventory, leads.DEALER_INVENTORY_SQL),
     "seller_price_cuts": (jobs.seller_price_cuts, market.SELLER_PRICE_CUTS_SQL),
     "model_depreciation": (jobs.model_depreciation, market.MODEL_DEPRECIATION_SQL),
+    "time_to_sale": (jobs.time_to_sale, market.TIME_TO_SALE_SQL),
 }
 
 TABLES = ["ad_history", "targets", "seed", "price_payloads", "search_pages", "ad_pages", "directory_lines"]
