@@ -62,12 +62,15 @@ def write_partitioned_ads(stored: DataFrame, path: str) -> str:
 
     Spark drops partition columns from the files, so the folders are keyed
     on copies of the three columns. Rows are clustered by the folder keys
-    first, so each task writes few files.
+    first (a ``rebalance``), so each task writes few files; AQE splits a
+    folder holding a large share of the rows (the most listed model on a
+    busy day) over several tasks, each writing its own file in that folder,
+    and merges small ones.
     """
     df = stored.select(*schemas.AD_COLUMNS)
     for src, dst in PARTITION_COLUMNS.items():
         df = df.withColumn(dst, F.col(src).cast("string"))
-    df = df.repartition(*PARTITION_COLUMNS.values())
+    df = df.hint("rebalance", *PARTITION_COLUMNS.values())
     return write_csv(df, path, partition_by=list(PARTITION_COLUMNS.values()))
 
 
