@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscan.functions import columns as C
+from dealscan.operators.sizing import broadcast_if_small
 from dealscan.sources import pages as P
 
 SEARCH_URL_PREFIX = "https://ads.example.com/autos-e-pecas/carros/"
@@ -36,9 +37,14 @@ def target_brands(targets: DataFrame) -> DataFrame:
 
 
 def latest_captures(df: DataFrame, key: str = "url", ts: str = "captured_at") -> DataFrame:
-    """Rows of the latest capture of each ``key`` (all rows sharing that capture time)."""
-    w = Window.partitionBy(key)
-    return df.withColumn("_latest", F.max(ts).over(w)).where(F.col(ts) == F.col("_latest")).drop("_latest")
+    """Rows of the latest capture of each ``key`` (all rows sharing that capture time).
+
+    The latest time per key is a partial aggregate (one row per key and task
+    before the shuffle), then a semi-join keeps the rows of that time, so a
+    page captured very many times never gathers all its rows in one task.
+    """
+    latest = broadcast_if_small(df.groupBy(key).agg(F.max(ts).alias(ts)))
+    return df.join(latest, [key, ts], "left_semi")
 
 
 def search_cards(pages: DataFrame, card_class: str = P.CARD_CLASS) -> DataFrame:
