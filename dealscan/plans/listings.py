@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscan.functions import columns as C
-from dealscan.operators.sizing import broadcast_if_small
+from dealscan.operators.sizing import is_small
 from dealscan.sources import pages as P
 
 SEARCH_URL_PREFIX = "https://ads.example.com/autos-e-pecas/carros/"
@@ -37,14 +37,26 @@ def target_brands(targets: DataFrame) -> DataFrame:
 
 
 def latest_captures(df: DataFrame, key: str = "url", ts: str = "captured_at") -> DataFrame:
-    """Rows of the latest capture of each ``key`` (all rows sharing that capture time).
+    """Rows of the latest capture of each ``key`` (all rows sharing that capture time)."""
+    w = Window.partitionBy(key)
+    return df.withColumn("_latest", F.max(ts).over(w)).where(F.col(ts) == F.col("_latest")).drop("_latest")
 
-    The latest time per key is a partial aggregate (one row per key and task
-    before the shuffle), then a semi-join keeps the rows of that time, so a
-    page captured very many times never gathers all its rows in one task.
+
+def latest_extracted(pages: DataFrame, extract, key: str = "url", ts: str = "captured_at") -> DataFrame:
+    """``extract`` (pages to rows that keep ``key`` and ``ts``) over the latest capture of each key only.
+
+    The latest time per key is a partial aggregate over two page columns,
+    so finding it parses no HTML. When that table (one row per key) is
+    proven small it is broadcast and only the latest pages are parsed, where
+    they were read. Otherwise every page is parsed where it lies and a
+    semi-join keeps the rows of the latest captures, so only the small
+    extracted rows cross a shuffle (AQE splits a key holding many of them).
+    Either way each page is parsed once.
     """
-    latest = broadcast_if_small(df.groupBy(key).agg(F.max(ts).alias(ts)))
-    return df.join(latest, [key, ts], "left_semi")
+    latest = pages.groupBy(key).agg(F.max(ts).alias(ts))
+    if is_small(latest):
+        return extract(pages.join(F.broadcast(latest), [key, ts], "left_semi"))
+    return extract(pages).join(latest, [key, ts], "left_semi")
 
 
 def search_cards(pages: DataFrame, card_class: str = P.CARD_CLASS) -> DataFrame:
@@ -52,12 +64,12 @@ def search_cards(pages: DataFrame, card_class: str = P.CARD_CLASS) -> DataFrame:
 
 
 def latest_cards(pages: DataFrame, card_class: str = P.CARD_CLASS) -> DataFrame:
-    """Cards of the latest capture of each search page url.
+    """Cards of the latest capture of each search page url (see :func:`latest_extracted`).
 
-    Cards are extracted first so that only their small rows, never the page
-    HTML, reach the shuffle that picks the latest capture.
+    A latest capture without cards contributes none, even when an older
+    capture of the same url had some.
     """
-    return latest_captures(P.search_cards(pages, card_class))
+    return latest_extracted(pages, lambda p: P.search_cards(p, card_class))
 
 
 def recent(cards: DataFrame, days: int = 30, as_of=None) -> DataFrame:
@@ -78,7 +90,7 @@ def active_ad_ids(pages: DataFrame) -> DataFrame:
     Taken before any recency or date check, so a card with an unreadable
     date still keeps its ad alive.
     """
-    cards = latest_captures(P.cards(pages, keep=("url", "captured_at", "model_code")))
+    cards = latest_extracted(pages, lambda p: P.cards(p, keep=("url", "captured_at", "model_code")))
     return cards.select(F.upper("model_code").alias("model_code"), F.col("ad_id").cast("string")).distinct()
 
 
@@ -121,13 +133,13 @@ def search_page_plan(pages: DataFrame, per_page: int = 50) -> DataFrame:
 def first_page_links(pages: DataFrame, max_page: int = 4, link_class: str = P.CARD_CLASS) -> DataFrame:
     """Links on the first ``max_page`` result pages of each latest capture, duplicates kept."""
     shallow = pages.where(F.col("page") <= F.lit(max_page))
-    links = latest_captures(P.search_links(shallow, link_class))
+    links = latest_extracted(shallow, lambda p: P.search_links(p, link_class))
     return links.select("model_code", "page", "pos", "ad_link")
 
 
 def search_run_counts(pages: DataFrame, days: int = 30) -> DataFrame:
     """Per searched model: cards seen, cards recent enough to open, cards with unreadable dates."""
-    cards = latest_captures(P.search_cards(pages))
+    cards = latest_extracted(pages, P.search_cards)
     since = F.col("captured_at") - F.make_dt_interval(F.lit(days))
     is_recent = F.col("posted_at").isNotNull() & (F.col("posted_at") >= since)
     return cards.groupBy("model_code").agg(
