@@ -27,7 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the tables of one data folder."""
+    """Lazy accessors for the tables of one data folder.
+
+    Each table is read (its Parquet footers listed and checked) once per
+    instance; later accesses return the same DataFrame, so a job that reads
+    a table in several places plans identical scans.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -36,4 +41,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        setattr(self, name, df)
+        return df
