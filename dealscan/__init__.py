@@ -12,8 +12,10 @@ The library works on tables of captured pages and payloads:
 * ``streaming`` incremental ingestion with Structured Streaming.
 
 Every function takes and returns DataFrames; paths and parameters are
-arguments. Nothing reads the clock, the network or collects data to the
-driver.
+arguments. Nothing reads the clock or the network, and no table data is
+collected to the driver: a few jobs read single values there (the last run
+day, the highest load order, size checks of at most a bounded number of
+rows).
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "storage", "streaming"]

@@ -124,7 +124,7 @@ def age_years(year, as_of_year: int) -> Column:
 
 
 def _rolled_year(month: Column, ref: Column) -> Column:
-    """A month later than the reference's month belongs to the previous year."""
+    """A month later than the month of ``ref`` (the capture time) belongs to the previous year."""
     return F.when(month > F.month(ref), F.year(ref) - 1).otherwise(F.year(ref))
 
 
