@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscan.functions import columns as C
@@ -36,12 +36,6 @@ def target_brands(targets: DataFrame) -> DataFrame:
     ).withColumn("reject_reason", F.when(F.col("brand").isNull(), F.lit("unknown model")))
 
 
-def latest_captures(df: DataFrame, key: str = "url", ts: str = "captured_at") -> DataFrame:
-    """Rows of the latest capture of each ``key`` (all rows sharing that capture time)."""
-    w = Window.partitionBy(key)
-    return df.withColumn("_latest", F.max(ts).over(w)).where(F.col(ts) == F.col("_latest")).drop("_latest")
-
-
 def latest_extracted(pages: DataFrame, extract, key: str = "url", ts: str = "captured_at") -> DataFrame:
     """``extract`` (pages to rows that keep ``key`` and ``ts``) over the latest capture of each key only.
 
@@ -117,11 +111,12 @@ def card_captures(cards: DataFrame, ad_pages: DataFrame) -> DataFrame:
 
 def search_page_plan(pages: DataFrame, per_page: int = 50) -> DataFrame:
     """The result pages each search needs, from the count on its latest first page."""
-    firsts = pages.where(F.col("page") == 1).select(
-        "brand", "model_code", "captured_at", P.result_total(F.col("html")).alias("total"),
-        F.concat_ws("\u0001", "brand", "model_code").alias("_search"))
-    counts = latest_captures(firsts, key="_search").where(F.col("total").isNotNull()) \
-        .dropDuplicates(["brand", "model_code"])
+    firsts = pages.where(F.col("page") == 1).withColumn(
+        "_search", F.concat_ws("\u0001", "brand", "model_code"))
+    latest = latest_extracted(firsts, lambda p: p.select(
+        "brand", "model_code", "captured_at", "_search", P.result_total(F.col("html")).alias("total")),
+        key="_search")
+    counts = latest.where(F.col("total").isNotNull()).dropDuplicates(["brand", "model_code"])
     counts = counts.withColumn("pages", P.pages_for_total(F.col("total"), per_page))
     planned = counts.select("brand", "model_code", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page"))
     site_brand = F.lower(F.regexp_replace(F.col("brand"), r"^(GM-|VW-)", ""))

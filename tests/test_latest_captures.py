@@ -32,3 +32,23 @@ def test_latest_capture_per_url_on_both_paths(spark, monkeypatch, small):
     cards = sorted((r.url, r.pos, r.ad_id) for r in listings.latest_cards(pages(spark)).collect())
     assert cards == [("https://s.example.com/uno?o=1", 0, "3"), ("https://s.example.com/uno?o=2", 0, "4"),
                      ("https://s.example.com/uno?o=2", 1, "4")]
+
+
+def test_search_page_plan_against_a_window_over_first_pages(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from dealscan.sources import pages as P
+    from dealscan.sources.tables import Tables
+
+    pages_ = Tables(spark, sf001).search_pages
+    firsts = pages_.where(F.col("page") == 1).select(
+        "brand", "model_code", "captured_at", P.result_total(F.col("html")).alias("total"))
+    w = Window.partitionBy("brand", "model_code")
+    latest = firsts.withColumn("_m", F.max("captured_at").over(w)).where(F.col("captured_at") == F.col("_m"))
+    totals = {}
+    for r in latest.where(F.col("total").isNotNull()).collect():
+        totals.setdefault((r.brand, r.model_code), r.total)
+    expected = sorted((b, m, p) for (b, m), t in totals.items() for p in range(1, t // 50 + 2))
+    got = sorted((r.brand, r.model_code, r.page) for r in listings.search_page_plan(pages_).collect())
+    assert got == expected
