@@ -1,0 +1,43 @@
+"""Connected components of a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealscan.session import ensure_checkpoint_dir
+
+
+def _smallest(links: DataFrame) -> DataFrame:
+    """Each node with the smallest node among itself and those it is linked with."""
+    return links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+
+
+def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
+    """``node`` and ``label`` (smallest node of its component) for every node in ``links`` (a, b).
+
+    Each round hangs the larger neighbours of every node on its smallest neighbour, then the smaller
+    ones, until the links form stars. The number of links never grows, and the rounds needed grow with the
+    logarithm of the longest chain. A node with very many links is safe: minima are aggregated before the
+    shuffle, and joins on a frequent node can be split. Each round is checkpointed.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = stars.checkpoint()
+    before = None
+    for _ in range(most_rounds):
+        # The sum of hashes tells two sets of links apart; it is one row.
+        now = stars.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.where("a <> b").distinct()
+        low = _smallest(large)
+        small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        stars = small.union(low.select("a", F.col("low").alias("b"))).where("a <> b").distinct().checkpoint()
+    else:
+        raise RuntimeError(f"links are not resolved after {most_rounds} rounds")
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
+        stars.select("b", "b").distinct().toDF("node", "label"))
