@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dealscan.llm.decontamination import contamination
+from dealscan.llm.mixing import mix_sources
 from dealscan.llm.near_duplicates import near_duplicates
+from dealscan.llm.secret_scan import secrets
+from dealscan.llm.sharding import shards
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +19,37 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one of each group that is kept."""
     return near_duplicates(_table(spark, data_dir, "documents")).drop("row_key", "component")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items."""
+    found = contamination(_table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "benchmark"))
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
+                        F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of each document: numbers by kind, a digest of the pattern matches, and all spans."""
+    found = secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def spans(kinds: str) -> Column:
+        return F.concat_ws(",", F.expr(f"transform(filter(secrets, s -> {kinds}), s -> concat_ws(':', s.kind, s.start, s.end))"))
+
+    def number(kind: str) -> Column:
+        return F.expr(f"cast(size(filter(secrets, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+
+    return found.select("row.doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(spans("s.kind <> 'entropy'"), 256).alias("base_sha256"), spans("true").alias("spans"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, equal texts together."""
+    return shards(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 1, 2, 3, 1, 2, 3, ..."""
+    return mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -7,12 +7,15 @@ their cost does not depend on how long the words are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
 
@@ -156,3 +159,21 @@ def per_document(operation: np.ufunc, values: np.ndarray, begins: np.ndarray, em
     if filled.any():
         out[filled] = operation.reduceat(values, begins[:-1][filled])
     return out
+
+
+def annotated(frame: DataFrame, column: str, compute: Callable[[pa.Array], list[pa.Array]], fields: str) -> DataFrame:
+    """``frame`` with what ``compute`` makes of each text in ``column``, without a shuffle.
+
+    The result has the column ``row``, a struct of all columns of ``frame`` (so names cannot clash), and
+    the columns of ``fields``.
+    """
+    packed = frame.select(F.struct("*").alias("row"), F.col(column).cast("string").alias("text"))
+    schema = T.StructType([packed.schema["row"], *T._parse_datatype_string(fields).fields])
+    names = schema.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays([part["row"], *compute(part["text"])], names)
+
+    return packed.mapInArrow(run, schema)
