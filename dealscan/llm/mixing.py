@@ -88,8 +88,9 @@ def _draw(rows: DataFrame) -> DataFrame:
 
 
 def _close_gap(rows: DataFrame) -> DataFrame:
-    """Adds to each source the one document that fits best into what it lacks after the draw."""
+    """Adds to each source the one document that brings it closest to its target after the draw."""
     rows = _with_gap(rows)
-    best = rows.where("open and size > 0").groupBy("source").agg(F.max_by("position", F.struct("size", "row_key", "position")).alias("best"))
+    closer = rows.where("not drawn and rank is not null and size > 0 and size < 2 * gap")
+    best = closer.groupBy("source").agg(F.min_by("position", F.struct(F.abs(F.col("gap") - F.col("size")), "row_key", "position")).alias("best"))
     return rows.join(best.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")), "left") \
         .withColumn("drawn", F.col("drawn") | F.coalesce(F.col("position") == F.col("best"), F.lit(False)))

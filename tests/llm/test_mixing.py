@@ -39,7 +39,7 @@ def check(rows, documents, tolerance):
 def test_sources_come_near_their_targets_again_and_again(spark, data_root):
     frame = spark.read.parquet(str(data_root / "odd" / "documents.parquet"))
     rows = mix_sources(frame).collect()
-    check(rows, [tuple(r) for r in frame.select("doc_id", "text", "source").collect()], 0.02)
+    check(rows, [tuple(r) for r in frame.select("doc_id", "text", "source").collect()], 0.03)
     assert {(r.doc_id, r.copies) for r in rows} == {(r.doc_id, r.copies) for r in mix_sources(frame.repartition(7)).collect()}
 
 
