@@ -10,9 +10,10 @@ Groups of copies are never expanded into all pairs:
 
 1. equal sets become one class, so any number of exact copies costs one signature;
 2. in every band bucket each class is compared with two hubs only, which joins most of a group;
-3. where classes of one bucket are then still in different components, those outside the bucket's
-   largest component are compared with all classes of the other components. So every similar pair
-   that shares a band is either compared or already joined by other links.
+3. where classes of one bucket are then still in different components, their shingles decide who meets.
+   Sets that are similar enough share one of the rarest shingles of each, near enough to the front that
+   the rest can still overlap as needed. Classes that merely quote one frequent passage therefore do not
+   meet. So every similar pair that shares a band is compared, or already joined by other links.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ MANTISSA_BITS = 10
 #: Pairs whose estimated similarity is lower are not compared; four standard errors below the limit.
 LEAST_ESTIMATE = 0.6
 
+#: Counters of shingle frequency. They only set the order in which shingles are looked at, so several
+#: shingles may share one.
+COUNTERS = 1 << 16
+
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SKETCH = pa.schema([("row_key", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int64()),
                      ("node", pa.int64()), ("registers", pa.binary())])
@@ -99,6 +104,32 @@ def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(value)], ["a", "b", "estimate"])
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        for part in text.slices(batch):
+            shingles, _ = _shingles(part["text"])
+            counts += np.bincount((shingles % COUNTERS).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _front_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set that a similar set can share first, rarest first, with their places."""
+    for batch in batches:
+        for part in text.slices(batch):
+            shingles, begins = _shingles(part["text"])
+            sizes = np.diff(begins)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((shingles, counts[(shingles % COUNTERS).astype(np.int64)], owner))
+            place = np.arange(len(order)) - begins[:-1][owner]
+            front = place <= sizes[owner] - -(-sizes[owner] * SIMILARITY_PERCENT // 100)
+            yield pa.RecordBatch.from_arrays([
+                part["node"].take(pa.array(owner[front])), part["label"].take(pa.array(owner[front])),
+                pa.array(shingles[order][front].view(np.int64)), pa.array(place[front]), pa.array(sizes[owner[front]])],
+                ["node", "label", "shingle", "place", "n"])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text.slices(batch, "text_a"):
@@ -124,6 +155,25 @@ def _with_row_key(documents: DataFrame) -> DataFrame:
     return documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
 
 
+def _unsettled_pairs(members: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of different components that can be similar, among the classes of buckets with several components."""
+    labelled = members.select("bucket", "node").join(labels, "node", "left") \
+        .select("bucket", "node", F.coalesce("label", "node").alias("label"))
+    several = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    unsettled = labelled.join(several, "bucket").select("node", "label").distinct().join(texts, "node").checkpoint()
+    # One row per counter, whatever the number of documents.
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for counter, n in unsettled.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").sum("n").collect():
+        counts[counter] = n
+    fronts = unsettled.mapInArrow(lambda batches: _front_shingles(batches, counts),
+                                  "node long, label long, shingle long, place long, n long").checkpoint()
+    left, right = (fronts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "place", "n"))) for side in "ab")
+    # Both sets are sorted alike, so what follows the shared shingle bounds what they have in common.
+    can_overlap = f"{100 + SIMILARITY_PERCENT} * least(n_a - place_a, n_b - place_b) >= {SIMILARITY_PERCENT} * (n_a + n_b)"
+    return left.join(right, "shingle").where(f"node_a < node_b and label_a <> label_b and {can_overlap}") \
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``row_key``, ``component``.
 
@@ -157,27 +207,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .where(f"100 * least(n_a, n_b) >= {SIMILARITY_PERCENT} * greatest(n_a, n_b)") \
             .mapInArrow(_estimate, "a long, b long, estimate double").where(F.col("estimate") >= LEAST_ESTIMATE)
 
+    partners = members.select("node").distinct()
+    rows.join(classes.join(partners, "node").select("node", "row_key"), "row_key") \
+        .dropDuplicates(["node"]).select("node", "text").write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select("a", "b").checkpoint()
-        used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        texts = rows.join(classes.join(used, "node").select("node", "row_key"), "row_key") \
-            .dropDuplicates(["node"]).select("node", "text")
-        return _sides(pairs, texts, "text").mapInArrow(_confirm, "a long, b long").checkpoint()
+        return _sides(pairs.select("a", "b"), texts, "text").mapInArrow(_confirm, "a long, b long").checkpoint()
 
     hubs = members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
-    best = estimated(hubs).groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-    links = confirmed(best)
-
-    labels = components(links)
-    labelled = members.select("bucket", "node").join(labels, "node", "left") \
-        .select("bucket", "node", F.coalesce("label", "node").alias("label"))
-    cores = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
-        F.max_by("label", F.struct("count", "label")).alias("core"), F.count("label").alias("labels")).where("labels > 1")
-    mixed = labelled.join(cores, "bucket").select("bucket", "node", "label", "core").checkpoint()
-    strays = mixed.where("label <> core").select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-    across = strays.join(mixed.withColumnRenamed("node", "b"), "bucket") \
-        .where("label_a <> label and (label = core or a < b)").select("a", "b")
-    links = links.union(confirmed(estimated(across)))
+    links = confirmed(estimated(hubs))
+    links = links.union(confirmed(estimated(_unsettled_pairs(members, texts, components(links)))))
 
     labels = components(links)
     known = classes.select("node", "low").join(labels, "node", "left") \
