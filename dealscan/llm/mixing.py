@@ -94,3 +94,14 @@ def _close_gap(rows: DataFrame) -> DataFrame:
     best = closer.groupBy("source").agg(F.min_by("position", F.struct(F.abs(F.col("gap") - F.col("size")), "row_key", "position")).alias("best"))
     return rows.join(best.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")), "left") \
         .withColumn("drawn", F.col("drawn") | F.coalesce(F.col("position") == F.col("best"), F.lit(False)))
+
+
+def mixed(documents: DataFrame) -> DataFrame:
+    """``documents`` as :func:`mix_sources` takes them: each row as often as it has copies.
+
+    Rows that share both id and text are interchangeable; together they appear as often as the mix takes them.
+    """
+    copies = mix_sources(documents).where("copies > 0").groupBy("row_key").agg(F.sum("copies").cast("int").alias("_copies")) \
+        .withColumnRenamed("row_key", "_row_key")
+    return documents.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(copies, "_row_key").dropDuplicates(["_row_key"]) \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)

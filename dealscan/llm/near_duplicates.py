@@ -228,3 +228,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce(F.col("node").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id")), F.lit(False)).alias("kept"),
         "row_key", F.coalesce("component", "row_key").alias("component"))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each group of near duplicates, the one with the smallest id, null last.
+
+    Of rows that share both id and text one stays.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = near_duplicates(documents).groupBy("component").agg(F.min_by("row_key", order).alias("_row_key")).select("_row_key")
+    return documents.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(kept, "_row_key") \
+        .dropDuplicates(["_row_key"]).select(*documents.columns)

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscan.llm.decontamination import contamination
+from dealscan.llm.language_model import score_texts
+from dealscan.llm.licenses import licenses
+from dealscan.llm.main_text import main_texts
 from dealscan.llm.mixing import mix_sources
 from dealscan.llm.near_duplicates import near_duplicates
+from dealscan.llm.quality import learn_quality, quality_scores
 from dealscan.llm.secret_scan import secrets
 from dealscan.llm.sharding import shards
 
@@ -53,3 +57,35 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 1, 2, 3, 1, 2, 3, ..."""
     return mix_sources(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def held_out(column: str, parts: int, part: int) -> Column:
+    """Whether a row is kept from training: one of ``parts`` parts by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(F.encode(F.col(column).cast("string"), "UTF-8")) % parts == part, F.lit(False))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, from a network that never saw the labels of a fifth of them."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    network = learn_quality(documents, _table(spark, data_dir, "labels").where(~held_out("doc_id", 5, 0)))
+    return quality_scores(documents, network).select(
+        "row.doc_id", held_out("row.doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names, with the exact wording differences of each notice."""
+    found = licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", F.array_sort(F.array_distinct("licenses.license")).alias("names"), "licenses")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_texts(_table(spark, data_dir, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a language model that learns from six sevenths of them."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = score_texts(documents, ~held_out("doc_id", 7, 2))
+    return scores.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -167,13 +167,13 @@ def annotated(frame: DataFrame, column: str, compute: Callable[[pa.Array], list[
     The result has the column ``row``, a struct of all columns of ``frame`` (so names cannot clash), and
     the columns of ``fields``.
     """
-    packed = frame.select(F.struct("*").alias("row"), F.col(column).cast("string").alias("text"))
+    packed = frame.select(F.struct("*").alias("row"), F.col(column).cast("string").alias("_text"))
     schema = T.StructType([packed.schema["row"], *T._parse_datatype_string(fields).fields])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                yield pa.RecordBatch.from_arrays([part["row"], *compute(part["text"])], names)
+            for part in slices(batch, "_text"):
+                yield pa.RecordBatch.from_arrays([part["row"], *compute(part["_text"])], names)
 
     return packed.mapInArrow(run, schema)
