@@ -124,10 +124,11 @@ def _front_shingles(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> It
             order = np.lexsort((shingles, counts[(shingles % COUNTERS).astype(np.int64)], owner))
             place = np.arange(len(order)) - begins[:-1][owner]
             front = place <= sizes[owner] - -(-sizes[owner] * SIMILARITY_PERCENT // 100)
+            ordered = shingles[order].view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                part["node"].take(pa.array(owner[front])), part["label"].take(pa.array(owner[front])),
-                pa.array(shingles[order][front].view(np.int64)), pa.array(place[front]), pa.array(sizes[owner[front]])],
-                ["node", "label", "shingle", "place", "n"])
+                part["node"].take(pa.array(owner[front])), pa.array(ordered[front]),
+                pa.array(np.roll(ordered, 1)[front], mask=place[front] == 0), pa.array(place[front]), pa.array(sizes[owner[front]])],
+                ["node", "shingle", "previous", "place", "n"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,22 +156,42 @@ def _with_row_key(documents: DataFrame) -> DataFrame:
     return documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
 
 
-def _unsettled_pairs(members: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of different components that can be similar, among the classes of buckets with several components."""
+def _unsettled_fronts(members: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The front shingles of all classes that share a bucket with a class of another component."""
     labelled = members.select("bucket", "node").join(labels, "node", "left") \
         .select("bucket", "node", F.coalesce("label", "node").alias("label"))
     several = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    unsettled = labelled.join(several, "bucket").select("node", "label").distinct().join(texts, "node").checkpoint()
+    unsettled = labelled.join(several, "bucket").select("node").distinct().join(texts, "node").checkpoint()
     # One row per counter, whatever the number of documents.
     counts = np.zeros(COUNTERS, dtype=np.int64)
     for counter, n in unsettled.mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").sum("n").collect():
         counts[counter] = n
-    fronts = unsettled.mapInArrow(lambda batches: _front_shingles(batches, counts),
-                                  "node long, label long, shingle long, place long, n long").checkpoint()
-    left, right = (fronts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "place", "n"))) for side in "ab")
-    # Both sets are sorted alike, so what follows the shared shingle bounds what they have in common.
+    return unsettled.mapInArrow(lambda batches: _front_shingles(batches, counts),
+                                "node long, shingle long, previous long, place long, n long").checkpoint()
+
+
+def _labelled(fronts: DataFrame, labels: DataFrame) -> DataFrame:
+    return fronts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _pairs_with_hubs(fronts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each class with one class of another component per front shingle, another one for each shingle."""
+    fronts = _labelled(fronts, labels)
+    chance = F.xxhash64("node", "shingle")
+    hubs = fronts.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                         F.min_by(F.struct("node", "label"), chance).alias("hub")).where("low <> high")
+    return fronts.join(hubs, "shingle").where("label <> hub.label").select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+
+
+def _pairs_across(fronts: DataFrame, labels: DataFrame) -> DataFrame:
+    """All pairs of different components that can be similar."""
+    fronts = _labelled(fronts, labels)
+    left, right = (fronts.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "label", "previous", "place", "n"))) for side in "ab")
+    # Both sets are sorted alike, so what follows the shared shingle bounds what they have in common, and
+    # a pair that shares the previous shingle too has met there already.
     can_overlap = f"{100 + SIMILARITY_PERCENT} * least(n_a - place_a, n_b - place_b) >= {SIMILARITY_PERCENT} * (n_a + n_b)"
-    return left.join(right, "shingle").where(f"node_a < node_b and label_a <> label_b and {can_overlap}") \
+    first = "coalesce(previous_a <> previous_b, true)"
+    return left.join(right, "shingle").where(f"node_a < node_b and label_a <> label_b and {first} and {can_overlap}") \
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
@@ -217,7 +238,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     hubs = members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
     links = confirmed(estimated(hubs))
-    links = links.union(confirmed(estimated(_unsettled_pairs(members, texts, components(links)))))
+    labels = components(links)
+    fronts = _unsettled_fronts(members, texts, labels)
+    links = links.union(confirmed(estimated(_pairs_with_hubs(fronts, labels))))
+    links = links.union(confirmed(estimated(_pairs_across(fronts, components(links)))))
 
     labels = components(links)
     known = classes.select("node", "low").join(labels, "node", "left") \
