@@ -100,7 +100,8 @@ def fit_classes(triples: DataFrame) -> np.ndarray:
     Each step sums, over the tasks, how often every feature met every class and how often the current
     weights expect it; the weights move along that difference. Tables have a fixed size.
     """
-    triples = triples.repartition(8, F.expr(f"key div {CLASSES}")).checkpoint()
+    # The table has a row per class triple at most, so a few tasks are enough; a context stays in one of them.
+    triples = triples.repartition(F.expr(f"key div {CLASSES}")).checkpoint().coalesce(8)
     shape = (2 * CLASSES + PAIRS, CLASSES)
     totals = triples.groupBy(F.expr(f"key % {CLASSES}").alias("c")).agg(F.sum("n")).collect()
     seen = np.full(CLASSES, 0.1)
@@ -127,7 +128,7 @@ def fit_classes(triples: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.float32).tobytes()]) for x in (observed, expected)], ["o", "e"])
 
         observed, expected = np.zeros(shape), np.zeros(shape)
-        for row in triples.mapInArrow(gradient, "o binary, e binary").toLocalIterator():
+        for row in triples.mapInArrow(gradient, "o binary, e binary").collect():
             observed += np.frombuffer(row.o, np.float32).reshape(shape)
             expected += np.frombuffer(row.e, np.float32).reshape(shape)
         # Scaled by how often the feature meets the class; the last term keeps rare features near zero.
