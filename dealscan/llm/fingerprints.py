@@ -8,12 +8,12 @@ texts falls with their edit distance, also when words are only moved.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dealscan.llm import text
 
@@ -60,17 +60,28 @@ def sketch(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def fingerprints(documents: DataFrame, column: str = "text") -> DataFrame:
-    """``documents`` as the struct ``row``, with ``fingerprint``: the sketches of ``column`` in hexadecimal digits.
+def fingerprints(documents: DataFrame, *columns: str) -> DataFrame:
+    """The fingerprint of each text in ``columns`` (``text`` by default), under the column's own name.
 
-    Equal texts have equal fingerprints. Texts are read whole. Null, empty and blank texts share one fingerprint.
+    The result has the struct ``row`` of all other columns of ``documents``. A fingerprint writes the sketches in
+    hexadecimal digits. Equal texts have equal fingerprints. Texts are read whole. Null, empty and blank texts
+    share one fingerprint.
     """
-    return text.annotated(documents, column, lambda texts: [pa.array([s.tobytes().hex() for s in sketch(texts)], pa.string())],
-                          "fingerprint string")
+    columns = columns or ("text",)
+    others = [c for c in documents.columns if c not in columns]
+    packed = documents.select(F.struct(*others).alias("row"), *columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text.slices(batch, columns[0]):
+                found = [pa.array([s.tobytes().hex() for s in sketch(part[c])], pa.string()) for c in columns]
+                yield pa.RecordBatch.from_arrays([part["row"], *found], ["row", *columns])
+
+    return packed.mapInArrow(run, packed.schema)
 
 
-@F.pandas_udf(T.DoubleType())
-def likeness(left: pd.Series, right: pd.Series) -> pd.Series:
+def likeness(left: str, right: str) -> Column:
     """Share of equal sketches of two fingerprints: 1 for equal texts, near 0 for unrelated ones."""
-    a, b = (np.frombuffer(bytes.fromhex("".join(s)), np.uint16).reshape(-1, SKETCHES) for s in (left, right))
-    return pd.Series((a == b).mean(axis=1))
+    equal = F.filter(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.substring(F.col(left), i * 4 + 1, F.lit(4))
+                     == F.substring(F.col(right), i * 4 + 1, F.lit(4)))
+    return F.size(equal) / SKETCHES
