@@ -33,7 +33,7 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
         before = now
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
+        large = large.where("a <> b")
         low = _smallest(large)
         small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = small.union(low.select("a", F.col("low").alias("b"))).where("a <> b").distinct().checkpoint()
