@@ -9,6 +9,7 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ def _catalog(t: Tables, month: str = CATALOG_MONTH) -> DataFrame:
     return catalog.checkpoint()
 
 
-def _stamp(day=None) -> str:
-    return (day or _dt.date(2019, 6, 30)).isoformat()
+def _last_day(frame: DataFrame, column: str) -> str:
+    """The day of the newest row, which dates a snapshot; ``empty`` where there is none."""
+    day = frame.agg(F.max(F.to_date(column))).first()[0]
+    return day.isoformat() if day else "empty"
 
 
 # Guide payloads and the trim seed --------------------------------------------------------------
@@ -97,29 +100,32 @@ def catalog_raw_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The catalog -----------------------------------------------------------------------------------
 
-def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the month's catalog, publish it as the live catalog, skip an already published month."""
+def catalog_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Build the month's catalog, publish it as the live catalog, skip an already published month.
+
+    ``store`` names the folder that holds the published catalogs; without it each call has a fresh one.
+    A build that an earlier run finished but did not publish is published now.
+    """
     t = Tables(spark, data_dir)
-    base = work_path(spark, "catalog")
+    base = store or work_path(spark, "catalog")
+    if (versioned.live_version(spark, f"{base}/live") or "").startswith(CATALOG_MONTH):
+        return versioned.read_version(spark, f"{base}/live")
     catalog, rejects = cat.build_catalog(t.seed, t.price_payloads, "2009", CATALOG_MONTH)
     months = f"{base}/months"
     built = sinks.month_once(spark, months, CATALOG_MONTH,
                              lambda: catalog.select(*cat.CATALOG_COLUMNS, "model_id", "year_code"))
     if built:
-        rejects.write.mode("errorifexists").parquet(f"{base}/rejects/month={CATALOG_MONTH}")
-        versioned.publish(spark, sinks.read_month(spark, months, CATALOG_MONTH), f"{base}/live")
+        rejects.write.parquet(f"{base}/rejects/month={CATALOG_MONTH}/attempt={uuid.uuid4().hex}")
+    versioned.publish(spark, sinks.read_month(spark, months, CATALOG_MONTH), f"{base}/live", f"{CATALOG_MONTH}-{uuid.uuid4().hex[:8]}")
     return versioned.read_version(spark, f"{base}/live")
 
 
-def catalog_month_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the month's catalog only when no complete build of it exists; report the months."""
+def catalog_month_once(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Build the month's catalog only when ``store`` has no complete build of it; report the months."""
     t = Tables(spark, data_dir)
-    base = work_path(spark, "catalog_months")
+    base = store or work_path(spark, "catalog_months")
     catalog, _ = cat.build_catalog(t.seed, t.price_payloads, "2009", CATALOG_MONTH)
-    built = {}
-    for attempt in range(2):
-        flag = sinks.month_once(spark, base, CATALOG_MONTH, lambda: catalog.select(*cat.CATALOG_COLUMNS))
-        built.setdefault(CATALOG_MONTH, flag)
+    built = {CATALOG_MONTH: sinks.month_once(spark, base, CATALOG_MONTH, lambda: catalog.select(*cat.CATALOG_COLUMNS))}
     frames = [sinks.read_month(spark, base, m).select(F.lit(m).alias("month"))
               for m in sinks.built_months(spark, base)]
     allm = frames[0]
@@ -130,11 +136,11 @@ def catalog_month_once(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("month", "rows", F.coalesce("built_now", F.lit(False)).alias("built_now"))
 
 
-def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staged catalog as the live one and report the readable versions."""
+def catalog_publish(spark: SparkSession, data_dir: str, store: str | None = None, keep_old: bool = False) -> DataFrame:
+    """Publish the staged catalog in place of the live one of ``store`` and report the readable versions."""
     t = Tables(spark, data_dir)
-    base = work_path(spark, "catalog_versions")
-    versioned.publish(spark, _catalog(t).select(*cat.CATALOG_COLUMNS), base, keep_old=False)
+    base = store or work_path(spark, "catalog_versions")
+    versioned.publish(spark, _catalog(t).select(*cat.CATALOG_COLUMNS), base, keep_old=keep_old)
     return versioned.versions(spark, base)
 
 
@@ -194,8 +200,9 @@ def recent_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_ad_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad ids of the latest scan, written as a dated snapshot."""
-    ids = listings.active_ad_ids(Tables(spark, data_dir).search_pages)
-    path = sinks.snapshot_csv(ids, work_path(spark, "active_ids"), _stamp())
+    pages = Tables(spark, data_dir).search_pages
+    ids = listings.active_ad_ids(pages)
+    path = sinks.snapshot_csv(ids, work_path(spark, "active_ids"), _last_day(pages, "captured_at"))
     return sinks.read_csv(spark, path, ids.schema)
 
 
@@ -354,10 +361,10 @@ def stale_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("src_ord", "ad_id", "car_model_code")
 
 
-def stored_ads_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest row per ad, delisted ads of scanned models dropped, published as a new version."""
+def stored_ads_compaction(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Newest row per ad, delisted ads of scanned models dropped, published in place of the live version of ``store``."""
     t = Tables(spark, data_dir)
-    base = work_path(spark, "stored_ads")
+    base = store or work_path(spark, "stored_ads")
     versioned.publish(spark, inventory.compact(t.ad_history, t.search_pages), base)
     return versioned.read_version(spark, base)
 
@@ -389,10 +396,14 @@ def dealer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_plans.dealer_inventory(Tables(spark, data_dir).ad_history)
 
 
-def leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked bargains, also written as a dated snapshot."""
-    result = lead_plans.leads(Tables(spark, data_dir).ad_history)
-    path = sinks.snapshot_csv(result, work_path(spark, "leads"), _stamp())
+def leads(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
+    """Ranked bargains, also written as a snapshot dated by the last run.
+
+    ``limits`` are those of :func:`dealscan.plans.leads.leads`: models, mileage, year and gap.
+    """
+    stored = Tables(spark, data_dir).ad_history
+    result = lead_plans.leads(stored, **limits)
+    path = sinks.snapshot_csv(result, work_path(spark, "leads"), _last_day(stored, "fetch_datetime"))
     return sinks.read_csv(spark, path, result.schema).orderBy("price_diff", "ad_id")
 
 
@@ -442,8 +453,9 @@ def profile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     report = scan.profile_scan(t.search_pages, t.ad_pages, t.price_payloads, "hb20", 4, AS_OF_YEAR)
     base = work_path(spark, "profiles")
-    report.write.mode("errorifexists").parquet(f"{base}/{_stamp()}")
-    return spark.read.parquet(f"{base}/{_stamp()}")
+    path = f"{base}/{_last_day(t.search_pages, 'captured_at')}"
+    report.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def catalog_month_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,35 +44,3 @@ def global_rank(df: DataFrame, order_cols, name: str = "rank", partitions: int |
     # One row per partition, so the offsets table is bounded by the partition count.
     ranked = ordered.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
     return ranked.withColumn(name, (F.col("_off") + local + 1).cast("long")).drop("_pid", "_mid", "_off")
-
-
-def with_previous(df: DataFrame, key: str, order_cols, value: str, name: str = "prev",
-                  partitions: int | None = None) -> DataFrame:
-    """Adds ``name``: ``value`` of the previous row of the same ``key`` in ``order_cols`` order.
-
-    A window partitioned by ``key`` would sort all rows of one key in one
-    task. Instead rows are range-partitioned on ``(key, *order_cols)``, so a
-    key holding a large share of the rows is split over several partitions;
-    each partition takes the previous value within its own slice of a key,
-    and the first row of a slice takes the last row of the previous
-    (non-empty) partition when that row has the same key. The table of last
-    rows has one row per partition, so it is broadcast. ``order_cols`` must
-    order the rows of a key totally (drop exact copies first).
-    """
-    order = _cols(order_cols)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = (df.repartitionByRange(n, F.col(key), *[F.col(c) if isinstance(c, str) else c for c in order])
-               .sortWithinPartitions(key, *order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    w = Window.partitionBy("_pid", key).orderBy("_mid")
-    inner = ordered.withColumn("_in", F.lag(value).over(w)).withColumn("_first", F.lag("_mid").over(w).isNull())
-    last = ordered.groupBy("_pid").agg(F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")),
-                                                F.col("_mid")).alias("_last"))
-    # One row per non-empty partition: the previous one's last row, for each partition.
-    carry = last.withColumn("_carry", F.lag("_last").over(Window.orderBy("_pid"))).select("_pid", "_carry")
-    joined = inner.join(F.broadcast(carry), "_pid", "left")
-    from_before = F.when(F.col("_first") & (F.col("_carry.k") == F.col(key)), F.col("_carry.v"))
-    return joined.withColumn(name, F.when(F.col("_first"), from_before).otherwise(F.col("_in"))) \
-        .drop("_pid", "_mid", "_in", "_first", "_carry")

@@ -26,15 +26,10 @@ def _value_bytes(field: T.StructField) -> Column:
     return F.coalesce(width, F.lit(0)) + F.lit(_FIXED_WIDTH)
 
 
-def measured_size(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> tuple[int, int]:
-    """Rows and data bytes of ``df``, reading no more than ``max_rows + 1`` rows.
-
-    One small job: the (usually aggregated) frame is cut at ``max_rows + 1``
-    rows and the widths of its values are summed, so a returned row count
-    of at most ``max_rows`` is exact and its byte figure a proven size.
-    """
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and data bytes of ``df``, by one aggregate that every task begins on its own rows."""
     widths = [_value_bytes(f) for f in df.schema.fields] or [F.lit(0)]
-    row = df.limit(max_rows + 1).agg(
+    row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(sum(widths[1:], widths[0])), F.lit(0)).alias("b")).first()
     return int(row["n"]), int(row["b"])
@@ -42,7 +37,7 @@ def measured_size(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> tuple[int,
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_bytes: int = DEFAULT_MAX_BYTES) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` of data."""
-    n, b = measured_size(df, max_rows)
+    n, b = measured_size(df)
     return n <= max_rows and b <= max_bytes
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscan import schemas
-from dealscan.operators.rank import latest_rows, with_previous
+from dealscan.operators.rank import latest_rows
 from dealscan.plans.leads import lead_filter
 from dealscan.plans.pricing import price_gap
 
@@ -16,14 +16,23 @@ def ad_ages(stored: DataFrame, as_of_year: int = 2019) -> DataFrame:
                          (F.lit(as_of_year) - F.col("car_year")).cast("int").alias("idade"))
 
 
+def _with_previous_price(stored: DataFrame, *columns: str) -> DataFrame:
+    """Priced rows, exact copies once, with the ad's price in the run before as ``_prev``.
+
+    An ad has one row per run, so a window per ad stays small.
+    """
+    rows = stored.where(F.col("car_price").isNotNull()) \
+        .select("ad_id", "run_ts", "src_ord", "car_price", *columns).dropDuplicates(["src_ord"])
+    return rows.withColumn("_prev", F.lag("car_price").over(Window.partitionBy("ad_id").orderBy("run_ts", "src_ord")))
+
+
 def price_history(stored: DataFrame) -> DataFrame:
     """Per ad: runs, first, last and lowest asking price, price changes and days listed.
 
     Exact copies count once. ``changes`` counts consecutive runs (by run
     time, then load order) whose prices differ.
     """
-    rows = stored.where(F.col("car_price").isNotNull()).dropDuplicates(["src_ord"])
-    rows = with_previous(rows, "ad_id", ["run_ts", "src_ord"], "car_price", "_prev")
+    rows = _with_previous_price(stored, "fetch_datetime", "ad_date")
     changed = F.col("_prev").isNotNull() & (F.col("_prev") != F.col("car_price"))
     order = F.struct("run_ts", "src_ord")
     return rows.groupBy("ad_id").agg(
@@ -114,16 +123,12 @@ def seller_price_cuts(stored: DataFrame) -> DataFrame:
     """Per seller phone (digits only): how often and by how much its ads' asking prices drop.
 
     A cut is a run whose price is below the same ad's previous priced run
-    (by run time, then load order); exact copies of a row count once. The
-    previous price comes from a range-partitioned pass, so an ad with very
-    many rows is not sorted in one task. Cuts belong to the phone shown on
+    (by run time, then load order); exact copies of a row count once. Cuts belong to the phone shown on
     the row with the lower price. The per-phone counts are combined
     partially in every task, so a dealer holding a large share of the rows
     never reaches one task as raw rows.
     """
-    # Exact copies go first (a partial aggregation, so a row imported many times is cheap).
-    rows = stored.where(F.col("car_price").isNotNull()).dropDuplicates(["src_ord"])
-    rows = with_previous(rows, "ad_id", ["run_ts", "src_ord"], "car_price", "_prev") \
+    rows = _with_previous_price(stored, "phone_number") \
         .where(F.col("phone_number").isNotNull()) \
         .withColumn("phone_digits", F.regexp_replace("phone_number", r"\D", ""))
     cut = F.col("_prev").isNotNull() & (F.col("car_price") < F.col("_prev"))

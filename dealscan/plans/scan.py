@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dealscan import schemas
 from dealscan.functions import columns as C
-from dealscan.operators.rank import latest_rows
+from dealscan.operators.rank import global_rank, latest_rows
 from dealscan.operators.sizing import broadcast_if_small, is_small
 from dealscan.plans import inventory, listings, pricing
 from dealscan.sources import guide
@@ -59,9 +59,12 @@ def pattern_candidates(payloads: DataFrame, engines=None, model_code: str | None
 
 
 def pattern_prices(offers: DataFrame, payloads: DataFrame, model_code: str | None = None,
-                   regex: bool = False) -> DataFrame:
-    """Each offer with a model year, priced by the first payload of that year holding its engine."""
-    probes = offers.where(F.col("model_date").isNotNull()).withColumn(
+                   regex: bool = False, keep_undated: bool = False) -> DataFrame:
+    """Each offer with a model year, priced by the first payload of that year holding its engine.
+
+    With ``keep_undated`` offers without a model year stay too, without a guide price.
+    """
+    probes = (offers if keep_undated else offers.where(F.col("model_date").isNotNull())).withColumn(
         "engine", C.engine_size_short(F.col("engine_name")))
     cands = broadcast_if_small(pattern_candidates(payloads, model_code=model_code, regex=regex))
     cond = (probes["model_date"] == cands["ano_modelo"]) & (probes["engine"] == cands["engine"])
@@ -90,7 +93,7 @@ def ads_from_pages(search_pages: DataFrame, ad_pages: DataFrame, catalog: DataFr
                        F.col("brand").alias("offer_brand"), F.col("reject_reason").alias("page_reject"),
                        "phone", F.col("posted_at").alias("page_posted_at"))
     joined = cards.join(d, "capture_id", "left")
-    price = C.digits_number(F.col("price")).cast(schemas.MONEY)
+    price = C.digits_number(F.col("price"), schemas.MONEY)
     reason = (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
               .when(F.col("page_reject").isNotNull(), F.col("page_reject"))
               .when(price.isNull(), F.lit("no price")))
@@ -131,48 +134,43 @@ def inventory_refresh(stored: DataFrame, search_pages: DataFrame, ad_pages: Data
                       catalog: DataFrame, days: int = 30) -> DataFrame:
     """Stored ads plus this scan's priced ads, deduplicated, with delisted ads of scanned models removed.
 
-    New rows get load orders after the stored ones, so on equal run times
-    the stored row keeps its precedence.
+    New rows get load orders after the stored ones, by run time and ad, so
+    on equal run times the stored row keeps its precedence.
     """
     new, _ = ads_from_pages(search_pages, ad_pages, catalog, days)
     top = stored.agg(F.max("src_ord").alias("m")).first()["m"] or 0
-    new = new.withColumn("src_ord", F.lit(int(top) + 1) + F.monotonically_increasing_id())
+    new = global_rank(new, ["run_ts", "ad_id", "ad_link"], "_rank") \
+        .withColumn("src_ord", F.lit(int(top)) + F.col("_rank"))
     merged = stored.select(*schemas.STORED_AD_COLUMNS).unionByName(new.select(*schemas.STORED_AD_COLUMNS))
     return inventory.compact(merged, search_pages)
 
 
-PROFILE_COLUMNS = [
-    "id_anuncio", "data_anuncio", "marca", "modelo", "motor", "ano", "idade", "preco", "fipe",
-    "km_odometro", "transmissao", "descricao", "unico_dono", "so_bsb", "garantia", "revisoes_em_dia",
-    "hatch/sedan", "portas", "link", "vendedor", "contato", "data_scan",
-]
-
-
 def profile_scan(search_pages: DataFrame, ad_pages: DataFrame, payloads: DataFrame,
                  model_code: str = "hb20", max_page: int = 4, as_of_year: int = 2019,
                  regex: bool = False) -> DataFrame:
     """The wide per-ad profile of one model's first result pages, priced by pattern.
 
-    Brand and gearbox come from the offer; five columns the older report
-    never filled stay null.
+    Brand, trim name and gearbox come from the offer; an ad without a model
+    year has no guide price. Five columns the older report never filled stay
+    null.
     """
     model_pages = search_pages.where(F.lower(F.col("model_code")) == model_code.lower())
     links = listings.first_page_links(model_pages, max_page).select("ad_link").distinct()
     latest = listings.latest_ad_pages(ad_pages)
     wanted = links.join(latest, links["ad_link"] == latest["_page_url"])
     details = pages_for_captures(ad_pages, wanted)
-    priced = pattern_prices(details.where(F.col("reject_reason").isNull()), payloads, model_code, regex)
+    priced = pattern_prices(details.where(F.col("reject_reason").isNull()), payloads, model_code, regex, keep_undated=True)
     year = F.col("model_date").try_cast("int")
     null = F.lit(None).cast("string")
     out = priced.select(
         C.ad_id_from_link(F.col("url")).alias("id_anuncio"),
         F.col("posted_at").alias("data_anuncio"),
         F.col("brand").alias("marca"),
-        F.lit(model_code).alias("modelo"),
+        F.col("engine_name").alias("modelo"),
         F.col("engine").alias("motor"),
         year.alias("ano"),
         (F.lit(as_of_year) - year).cast("int").alias("idade"),
-        C.digits_number(F.col("price")).cast(schemas.MONEY).alias("preco"),
+        C.digits_number(F.col("price"), schemas.MONEY).alias("preco"),
         F.col("fipe"),
         C.mileage_thousands(F.col("mileage")).alias("km_odometro"),
         F.col("transmission").alias("transmissao"),

@@ -14,9 +14,9 @@ def test_measured_size_counts_rows_and_value_bytes(spark):
     assert n == 4 and b == 5 + 8 * sizing._FIXED_WIDTH
 
 
-def test_row_count_stops_past_the_bound(spark):
-    n, _ = sizing.measured_size(spark.range(1000), max_rows=10)
-    assert n == 11
+def test_all_rows_are_counted_without_gathering_them(spark):
+    n, b = sizing.measured_size(spark.range(1000))
+    assert (n, b) == (1000, 1000 * sizing._FIXED_WIDTH)
 
 
 def test_broadcast_only_within_both_bounds(spark):
