@@ -28,7 +28,7 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     for _ in range(most_rounds):
         # The sum of hashes tells two sets of links apart; it is one row.
         now = stars.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if now == before or now[0] == 0:
             break
         before = now
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -41,3 +41,16 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
         raise RuntimeError(f"links are not resolved after {most_rounds} rounds")
     return stars.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
         stars.select("b", "b").distinct().toDF("node", "label"))
+
+
+def merged_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (node, label) after ``links`` (a, b) joined some of their components.
+
+    Only links between different components are followed, each component as one node, so a few late links
+    cost little however many nodes there are. Nodes that are new in ``links`` are added.
+    """
+    for end in ("a", "b"):
+        links = links.join(labels.toDF(end, "label"), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    over = components(links)
+    renamed = labels.join(over.toDF("label", "lowest"), "label", "left").select("node", F.coalesce("lowest", "label").alias("label"))
+    return renamed.union(over.join(labels, "node", "left_anti")).checkpoint()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealscan.llm import text
-from dealscan.llm.components import components
+from dealscan.llm.components import components, merged_components
 from dealscan.session import work_path
 
 WORDS = 5
@@ -237,13 +237,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         return _sides(pairs.select("a", "b"), texts, "text").mapInArrow(_confirm, "a long, b long").checkpoint()
 
     hubs = members.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
-    links = confirmed(estimated(hubs))
-    labels = components(links)
+    labels = components(confirmed(estimated(hubs)))
     fronts = _unsettled_fronts(members, texts, labels)
-    links = links.union(confirmed(estimated(_pairs_with_hubs(fronts, labels))))
-    links = links.union(confirmed(estimated(_pairs_across(fronts, components(links)))))
+    for pairs in (_pairs_with_hubs, _pairs_across):
+        labels = merged_components(labels, confirmed(estimated(pairs(fronts, labels))))
 
-    labels = components(links)
     known = classes.select("node", "low").join(labels, "node", "left") \
         .select("node", "low", F.coalesce("label", "node").alias("component"))
     lowest = known.groupBy("component").agg(F.min("low").alias("component_id"))
