@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from dealscan.session import ensure_checkpoint_dir
 
+#: Links that one task handles. The number of tasks follows the links, not the partitions of the documents.
+LINKS_PER_TASK = 250_000
+LEAST_TASKS = 8
+
+
+def _tasks(rows: int) -> int:
+    return LEAST_TASKS + rows // LINKS_PER_TASK
+
 
 def _smallest(links: DataFrame) -> DataFrame:
     """Each node with the smallest node among itself and those it is linked with."""
@@ -31,12 +39,14 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
         if now == before or now[0] == 0:
             break
         before = now
+        tasks = _tasks(now[0])
+        stars = stars.coalesce(tasks)
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b")
+        large = large.where("a <> b").coalesce(tasks)
         low = _smallest(large)
         small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = small.union(low.select("a", F.col("low").alias("b"))).where("a <> b").distinct().checkpoint()
+        stars = small.union(low.select("a", F.col("low").alias("b"))).where("a <> b").distinct().coalesce(tasks).checkpoint()
     else:
         raise RuntimeError(f"links are not resolved after {most_rounds} rounds")
     return stars.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
@@ -53,4 +63,5 @@ def merged_components(labels: DataFrame, links: DataFrame) -> DataFrame:
         links = links.join(labels.toDF(end, "label"), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
     over = components(links)
     renamed = labels.join(over.toDF("label", "lowest"), "label", "left").select("node", F.coalesce("lowest", "label").alias("label"))
-    return renamed.union(over.join(labels, "node", "left_anti")).checkpoint()
+    merged = renamed.union(over.join(labels, "node", "left_anti")).checkpoint()
+    return merged.coalesce(_tasks(merged.count()))
