@@ -21,6 +21,18 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
 
 
+def _links_and_loose_ends(stars: DataFrame) -> tuple[int, int]:
+    """How many links there are, and how many nodes keep them from being stars around smallest nodes.
+
+    ``a`` is the larger end of each link, so links are stars once every ``a`` occurs once and never as ``b``.
+    """
+    ends = stars.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("upper")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("upper")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.upper").alias("uppers"), F.min("end.upper").alias("least"))
+    links, loose = nodes.agg(F.sum("uppers"), F.count_if(F.expr("uppers > 1 or uppers = 1 and least = 0"))).first()
+    return links or 0, loose
+
+
 def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     """``node`` and ``label`` (smallest node of its component) for every node in ``links`` (a, b).
 
@@ -32,14 +44,11 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     stars = stars.checkpoint()
-    before = None
     for _ in range(most_rounds):
-        # The sum of hashes tells two sets of links apart; it is one row.
-        now = stars.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or now[0] == 0:
+        count, loose = _links_and_loose_ends(stars)
+        if not loose:
             break
-        before = now
-        tasks = _tasks(now[0])
+        tasks = _tasks(count)
         stars = stars.coalesce(tasks)
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
