@@ -484,5 +484,6 @@ def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ad pages grouped as reposts of one car under different ad ids."""
-    return valuation.reposts(P.ad_offers(Tables(spark, data_dir).ad_pages))
+    """Pairs of ads that offer one car again under a new id, among scanned pages and pages captured later."""
+    t = Tables(spark, data_dir)
+    return valuation.reposts(P.ad_offers(t.ad_pages.unionByName(t.repost_pages)))

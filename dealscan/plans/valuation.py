@@ -3,14 +3,11 @@
 ``fair_prices`` fits a gradient-boosted regression of the log asking price
 on model, year, mileage, engine and gearbox with Spark ML (training and
 scoring are distributed) and ranks current ads by how far they sit below
-their estimate.
-
-``reposts`` groups ad pages that describe one car under different ad ids:
-MinHash signatures of the description's word shingles are cut into bands,
-pages sharing a band (and the same offer attributes) are linked, and the
-linked groups are found by min-label propagation. No pair of pages is ever
-materialised, so a boilerplate text shared by thousands of pages costs one
-group, not millions of pairs.
+their estimate. No ad is priced by a model that has seen it.
+
+``reposts`` pairs ads that describe one car under different ad ids. Only ads
+that agree on the car and share one of a few words of their descriptions
+are compared, so one seller's standard text does not pair different cars.
 """
 
 from __future__ import annotations
@@ -18,11 +15,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscan import schemas
+from dealscan.functions.columns import digits_number
 from dealscan.operators.rank import global_rank, latest_rows
+from dealscan.session import ensure_checkpoint_dir
 
 FEATURES_CAT = ["car_model_code", "car_power", "car_transmission"]
 FEATURES_NUM = ["car_year", "car_km"]
@@ -36,23 +35,24 @@ def _training_rows(stored: DataFrame) -> DataFrame:
 
 
 def price_model(max_iter: int = 20, max_depth: int = 4, seed: int = 7) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in FEATURES_CAT]
+    idx = StringIndexer(inputCols=FEATURES_CAT, outputCols=[f"{c}_i" for c in FEATURES_CAT], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in FEATURES_CAT], outputCols=[f"{c}_v" for c in FEATURES_CAT],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in FEATURES_CAT] + FEATURES_NUM, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed)
-    return Pipeline(stages=idx + [enc, vec, gbt])
-
+    return Pipeline(stages=[idx, enc, vec, gbt])
 
-def fit_price_model(stored: DataFrame, **kw):
-    return price_model(**kw).fit(_training_rows(stored))
 
+def fair_prices(stored: DataFrame) -> DataFrame:
+    """Current ads with their estimated fair price, ranked by the gap below it (rank 1 = best deal).
 
-def fair_prices(stored: DataFrame, model=None) -> DataFrame:
-    """Current ads with their estimated fair price, ranked by the gap below it (rank 1 = best deal)."""
-    rows = _training_rows(stored)
-    model = model or price_model().fit(rows)
-    scored = model.transform(rows).withColumn("fair_price", F.exp("prediction").cast(schemas.MONEY))
+    Each half of the ads is priced by a model fitted on the other half.
+    """
+    ensure_checkpoint_dir(stored.sparkSession)
+    rows = _training_rows(stored).withColumn("half", F.pmod(F.xxhash64("ad_id"), F.lit(2))).checkpoint()
+    first, second = (rows.where(F.col("half") == half) for half in (0, 1))
+    scored = price_model().fit(second).transform(first).union(price_model().fit(first).transform(second)) \
+        .withColumn("fair_price", F.exp("prediction").cast(schemas.MONEY))
     out = scored.select(
         "ad_id", "car_model_code", "car_year", "car_km", "car_power", "car_transmission", "car_price",
         "fair_price",
@@ -61,48 +61,59 @@ def fair_prices(stored: DataFrame, model=None) -> DataFrame:
     return global_rank(out, ["gap_ratio", "ad_id"], "rank")
 
 
-def _words(text):
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+REPOSTS_SQL = r"""
+WITH described AS (
+  SELECT *, regexp_extract(url, '[^-]*$') AS id,
+         list_distinct(list_filter(string_split_regex(lower(description), '[ \t\r\n]+'), lambda w: w <> '')) AS words,
+         lower(brand) || chr(1) || lower(model_date) || chr(1) || lower(engine_name)
+           || chr(1) || regexp_replace(mileage, '[^0-9]', '', 'g') AS car,
+         least(length(brand), length(model_date), length(engine_name), length(regexp_replace(mileage, '[^0-9]', '', 'g'))) AS shortest,
+         TRY_CAST(replace(price, '.', '') AS DECIMAL(12,2)) AS amount
+  FROM offers
+), ads AS (
+  SELECT * FROM described WHERE len(words) > 0
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, capture_id DESC) = 1
+)
+SELECT a.id AS ad_id, b.id AS repost_id,
+       len(list_intersect(a.words, b.words)) / len(list_distinct(a.words || b.words)) AS similarity,
+       CAST(b.amount - a.amount AS DECIMAL(13,2)) AS price_change
+FROM ads a JOIN ads b ON a.car = b.car AND a.shortest > 0 AND (a.captured_at, a.id) < (b.captured_at, b.id)
+WHERE 5 * len(list_intersect(a.words, b.words)) >= 4 * len(list_distinct(a.words || b.words))
+"""
 
 
-def _shingle_hashes(words, size: int = 3):
-    """64-bit hashes of the word ``size``-grams of an array column (computed before, not per element)."""
-    n = F.greatest(F.size(words) - size + 1, F.lit(1))
-    return F.transform(F.sequence(F.lit(1), n), lambda i: F.xxhash64(F.array_join(F.slice(words, i, size), " ")))
+def _described_ads(offers: DataFrame) -> DataFrame:
+    """The latest page with a description of each ad whose car is fully known."""
+    words = F.array_distinct(F.filter(F.split(F.lower("description"), r"[ \t\r\n]+"), lambda w: w != ""))
+    car = [F.lower("brand"), F.lower("model_date"), F.lower("engine_name"), F.regexp_replace("mileage", "[^0-9]", "")]
+    pages = offers.select(
+        F.substring_index("url", "-", -1).alias("id"), "capture_id", "captured_at", F.array(*car).alias("car"),
+        digits_number("price", schemas.MONEY.simpleString()).alias("price"), words.alias("words")).where(F.size("words") > 0)
+    newest = Window.partitionBy("id").orderBy(F.desc("captured_at"), F.desc("capture_id"))
+    return pages.withColumn("n", F.row_number().over(newest)).where("n = 1 and forall(car, c -> coalesce(c, '') <> '')") \
+        .select("id", "captured_at", "car", "price", "words")
 
 
-def reposts(offers: DataFrame, bins: int = 32, bands: int = 4) -> DataFrame:
-    """Ad pages grouped as reposts of one car: rows of groups holding two or more distinct ad ids.
+def reposts(offers: DataFrame) -> DataFrame:
+    """Pairs of ads for one car: ``ad_id`` (captured first), ``repost_id``, ``similarity``, ``price_change``.
 
-    ``offers`` has ``capture_id, url, description`` and the offer fields.
-    Each description gets a one-permutation MinHash signature (its shingle
-    hashes split into ``bins`` bins by value, the minimum kept per bin).
-    Two pages are linked when they agree on all bins of one of ``bands``
-    bands (near-identical texts) and on brand, model year, engine and
-    gearbox.
+    ``offers`` holds offer fields of ad pages. Two ads are one car if brand, model year, engine and
+    mileage agree, all known, and their descriptions share at least 80% of their distinct words, whatever the
+    case and spacing. Sorted by hash, such word sets share one of their first n - 0.8 n + 1 words; only ads that do
+    are compared. Pages without a description do not count; the price change is null where a price is no number.
     """
-    per_band = bins // bands
-    pages = offers.where(F.col("reject_reason").isNull() & F.col("description").isNotNull()) \
-        .withColumn("ad_id", F.substring_index("url", "-", -1))
-    offer_key = F.concat_ws("\u0001", F.coalesce("brand", F.lit("")), F.coalesce("model_date", F.lit("")),
-                            F.coalesce("engine_name", F.lit("")), F.coalesce("transmission", F.lit("")))
-    worded = pages.select("capture_id", offer_key.alias("okey"), _words(F.col("description")).alias("words"))
-    hashed = worded.select("capture_id", "okey", F.explode(_shingle_hashes(F.col("words"))).alias("h"))
-    mins = hashed.groupBy("capture_id", "okey", F.pmod("h", F.lit(bins)).alias("bin")).agg(F.min("h").alias("m"))
-    banded = mins.groupBy("capture_id", "okey", F.floor(F.col("bin") / per_band).alias("band")).agg(
-        F.array_sort(F.collect_list(F.struct("bin", "m"))).alias("sig"))
-    links = banded.select("capture_id", F.xxhash64("okey", "band", "sig").alias("bkey")).checkpoint()
-    label = links.select("capture_id").distinct().withColumn("label", F.col("capture_id")).checkpoint()
-    # Propagate the smallest capture id through shared bands until no label changes.
-    while True:
-        band_min = links.join(label, "capture_id").groupBy("bkey").agg(F.min("label").alias("bl"))
-        new = links.join(band_min, "bkey").groupBy("capture_id").agg(F.min("bl").alias("label")).checkpoint()
-        old = label.withColumnRenamed("label", "old")
-        changed = new.join(old, "capture_id").where(F.col("label") != F.col("old")).limit(1).count()
-        label = new
-        if changed == 0:
-            break
-    grouped = pages.select("capture_id", "url", "ad_id").join(label, "capture_id") \
-        .withColumnRenamed("label", "group_id")
-    sizes = grouped.groupBy("group_id").agg(F.countDistinct("ad_id").alias("ads"), F.count(F.lit(1)).alias("pages"))
-    return grouped.join(sizes.where(F.col("ads") >= 2), "group_id")
+    ensure_checkpoint_dir(offers.sparkSession)
+    ads = _described_ads(offers).checkpoint()
+    hashes = F.array_sort(F.transform("words", lambda w: F.xxhash64(w)))
+    front = F.slice(hashes, 1, F.expr("cast(size(words) - (4 * size(words) + 4) div 5 + 1 as int)"))
+    keys = ads.select("id", "captured_at", "car", F.size("words").alias("n"), F.explode(front).alias("word"))
+    left, right = (keys.select("car", "word", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "captured_at", "n"))) for side in "ab")
+    pairs = left.join(right, ["car", "word"]) \
+        .where("struct(captured_at_a, id_a) < struct(captured_at_b, id_b) and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)") \
+        .select("id_a", "id_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(ads.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "words", "price"))), f"id_{side}")
+    return pairs.withColumn("both", F.size(F.array_intersect("words_a", "words_b"))) \
+        .withColumn("either", F.size("words_a") + F.size("words_b") - F.col("both")).where("5 * both >= 4 * either") \
+        .select(F.col("id_a").alias("ad_id"), F.col("id_b").alias("repost_id"), (F.col("both") / F.col("either")).alias("similarity"),
+                (F.col("price_b") - F.col("price_a")).cast(schemas.GAP).alias("price_change"))

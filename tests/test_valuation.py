@@ -1,8 +1,14 @@
-"""The learned fair price (held-out accuracy) and repost grouping (made-up pages)."""
+"""The learned fair price (held-out accuracy) and reposted cars (made-up pages, and all pairs in SQL)."""
 
+from decimal import Decimal
+
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from dealscan import jobs
 from dealscan.plans import valuation
+from dealscan.sources.pages import ad_offers
 from dealscan.sources.tables import Tables
 
 
@@ -24,21 +30,30 @@ def test_fair_prices_rank_every_current_ad_once(spark, sf001):
     assert ranks == list(range(1, len(ranks) + 1))
 
 
-def test_reposts_group_near_identical_offers(spark):
-    # Made-up offers: 1 and 2 are one car reposted with a small edit, 3 shares the text but
-    # not the car, 4 is another car, and 5 repeats 1's ad id (a re-capture, not a repost).
+def test_reposts_pair_one_car_and_not_one_text(spark):
+    # Made-up offers: 2 is 1 reposted with a small edit in capitals, 3 shares the text but has other mileage,
+    # 4 has another text, 5 has no mileage, 6 is a later page of ad 1 without a description.
     base = " ".join(f"palavra{i}" for i in range(200))
-    edited = base.replace("palavra150", "palavra150 revisado")
     rows = [
-        (1, "https://ads.example.com/x-600000001", base, "Ford", "2016", "KA 1.0", "Manual"),
-        (2, "https://ads.example.com/x-600000002", edited, "Ford", "2016", "KA 1.0", "Manual"),
-        (3, "https://ads.example.com/x-600000003", base, "Fiat", "2014", "UNO 1.0", "Manual"),
-        (4, "https://ads.example.com/x-600000004", "outro carro " * 50, "Ford", "2016", "KA 1.0", "Manual"),
-        (5, "https://ads.example.com/x-600000001", base, "Ford", "2016", "KA 1.0", "Manual"),
+        (1, "https://ads.example.com/x-601", base, "Ford", "2016", "KA 1.0", "35.000", "20000"),
+        (2, "https://ads.example.com/x-602", base.upper() + "  REVISADO", "Ford", "2016", "Ka 1.0", "35000", "19000"),
+        (3, "https://ads.example.com/x-603", base, "Ford", "2016", "KA 1.0", "70.000", "15000"),
+        (4, "https://ads.example.com/x-604", "outro carro", "Ford", "2016", "KA 1.0", "35.000", "20000"),
+        (5, "https://ads.example.com/x-605", base, "Ford", "2016", "KA 1.0", None, "20000"),
+        (6, "https://ads.example.com/x-601", " ", "Ford", "2016", "KA 1.0", "35.000", "1"),
     ]
-    offers = spark.createDataFrame(rows, "capture_id long, url string, description string, brand string, "
-                                         "model_date string, engine_name string, transmission string") \
-        .withColumn("reject_reason", F.lit(None).cast("string"))
-    got = {r.capture_id: r.group_id for r in valuation.reposts(offers).collect()}
-    assert set(got) == {1, 2, 5}
-    assert len({got[1], got[2], got[5]}) == 1
+    offers = spark.createDataFrame(rows, "capture_id long, url string, description string, brand string, model_date string, "
+                                         "engine_name string, mileage string, price string") \
+        .withColumn("captured_at", F.timestamp_seconds("capture_id"))
+    assert [tuple(r) for r in valuation.reposts(offers).collect()] == [("601", "602", 200 / 201, Decimal("-1000.00"))]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_reposts_equal_a_comparison_of_all_pairs(spark, data_root, folder, tmp_path):
+    t = Tables(spark, f"{data_root}/{folder}")
+    ad_offers(t.ad_pages.unionByName(t.repost_pages)).write.parquet(f"{tmp_path}/offers")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW offers AS SELECT * FROM read_parquet('{tmp_path}/offers/*.parquet')")
+    want = con.execute(valuation.REPOSTS_SQL).fetchall()
+    got = [tuple(r) for r in jobs.near_duplicate_ads(spark, f"{data_root}/{folder}").collect()]
+    assert want and sorted(got, key=str) == sorted(want, key=str)
