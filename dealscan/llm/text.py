@@ -168,7 +168,7 @@ def annotated(frame: DataFrame, column: str, compute: Callable[[pa.Array], list[
     the columns of ``fields``.
     """
     packed = frame.select(F.struct("*").alias("row"), F.col(column).cast("string").alias("_text"))
-    schema = T.StructType([packed.schema["row"], *T._parse_datatype_string(fields).fields])
+    schema = T.StructType([packed.schema["row"], *T.StructType.fromDDL(fields).fields])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
