@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dealscan.llm.fingerprints import fingerprints, likeness, sketch
 from dealscan.llm.language_model import score_texts
-from dealscan.llm.licenses import find_licenses, licenses
+from dealscan.llm.licenses import TEMPLATES, find_licenses, licenses
 from dealscan.llm.main_text import extract, main_texts, source_side
 from dealscan.llm.quality import learn_quality, quality_scores
 
@@ -43,6 +43,26 @@ def test_licences_are_told_apart_by_their_own_words(spark):
     assert licenses(spark.createDataFrame(ODD, SCHEMA)).where("size(licenses) > 0").count() == 0
 
 
+def names(string):
+    return [f["license"] for f in find_licenses(string)]
+
+
+def test_licences_in_wrapped_notices_full_texts_and_single_lines():
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    assert [(f["license"], f["missing"], f["added"]) for f in find_licenses(header)] == [("GPL-3.0", [], [])]
+    assert names(header.replace("GNU General", "GNU Lesser General")) == ["LGPL-3.0"]
+    for license in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        wrapped = "\n * ".join(TEMPLATES[license][-1].split(" "))
+        assert names(f"int x;\n/* {wrapped} */\nint y;") == [license]
+    assert names("Copyright (c) 2019-2021 Jane Doe. All rights reserved.") == ["LicenseRef-Copyright", "LicenseRef-All-Rights-Reserved"]
+    line = "word " * 300 + "Released under the MIT License. Texts are licensed under CC BY 4.0. " + "word " * 300 + "Licensed under the Apache License, Version 2.0."
+    assert names(line) == ["MIT", "CC-BY-4.0", "Apache-2.0"]
+    assert names("The licence fee rose. Copyright law is old, and the general public has rights.") == []
+
+
 def test_page_text_without_boilerplate(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header><nav><ul><li><a>Menu</a></ul></nav>
       <div class="cookie-notice">We use cookies, accept them.</div><article><h1>A &amp; B</h1><p>First   line,<br>same <b>block</b>.<p>Second paragraph: more text.
