@@ -3,14 +3,17 @@
 A source that shall give more words than it has is taken whole as often as that is certain; the
 fraction that remains is drawn. Each document gets a random number from its id and text; its odds,
 divided by the odds with which the document shall be included, rank the documents of a source. The
-first ones, up to the wanted number of words, are a sample of fixed size with these unequal probabilities;
-one more document closes the gap before a long one that did not fit.
+first ones of each size class, up to its share of the wanted words, are a sample of fixed size with these
+unequal probabilities. Long documents are drawn first, so that shorter ones can fill what they leave.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dealscan.llm.ordering import running_totals
 
@@ -60,40 +63,74 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(times + 1e-12).cast("int")) \
         .withColumn("fraction", F.greatest(times - F.col("whole"), F.lit(0.0))).withColumnRenamed("source", "name")
-    chance = (F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    odds = F.col("fraction") / (1 - F.col("fraction")) * F.col("priority")
-    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name") \
-        .withColumn("rank", F.when(F.col("fraction") > 0, chance / (1 - chance) / odds)).withColumn("drawn", F.lit(False))
-    rows = _close_gap(_draw(rows))
-    return rows.select("doc_id", "row_key", "size", "source_size", "target", (F.col("whole") + F.col("drawn").cast("int")).alias("copies"))
 
+    def chance(seed: int) -> Column:
+        return (F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
 
-def _with_gap(rows: DataFrame) -> DataFrame:
-    """Adds ``gap``: how many words the source still lacks; and ``open``: whether the document may fill it."""
-    drawn = F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))
-    held = rows.groupBy("source").agg(drawn.alias("held")).withColumnRenamed("source", "name")
-    return rows.join(held, F.col("source").eqNullSafe(F.col("name"))).drop("name") \
-        .withColumn("gap", F.col("fraction") * F.col("source_size") - F.col("held")).drop("held") \
-        .withColumn("open", ~F.col("drawn") & F.col("rank").isNotNull() & (F.col("size") <= F.col("gap")))
+    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).drop("name") \
+        .withColumn("odds", F.col("fraction") / (1 - F.col("fraction")) * F.col("priority")) \
+        .withColumn("rank", F.when(F.col("fraction") > 0, chance(seed) / (1 - chance(seed)) / F.col("odds"))).withColumn("toss", chance(~seed))
+    rows = _draw(rows)
+    return rows.select("doc_id", "row_key", "size", "source_size", "target", (F.col("whole") + F.col("drawn").cast("int")).alias("copies"))
 
 
 def _draw(rows: DataFrame) -> DataFrame:
-    """Draws documents in rank order until the next one does not fit."""
-    rows = _with_gap(rows).withColumn("counted", F.when(F.col("open"), F.col("size")).otherwise(0))
-    totals = running_totals(rows, ["source", "open", "rank", "row_key"], "counted")
-    starts = totals.groupBy("source").agg(F.min("before").alias("start")).withColumnRenamed("source", "name")
-    totals = totals.join(starts, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    taken = F.col("open") & (F.col("before") - F.col("start") + F.col("size") <= F.col("gap"))
-    return totals.withColumn("drawn", F.col("drawn") | taken).drop("gap", "open", "counted", "before", "start")
-
-
-def _close_gap(rows: DataFrame) -> DataFrame:
-    """Adds to each source the one document that brings it closest to its target after the draw."""
-    rows = _with_gap(rows)
-    closer = rows.where("not drawn and rank is not null and size > 0 and size < 2 * gap")
-    best = closer.groupBy("source").agg(F.min_by("position", F.struct(F.abs(F.col("gap") - F.col("size")), "row_key", "position")).alias("best"))
-    return rows.join(best.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")), "left") \
-        .withColumn("drawn", F.col("drawn") | F.coalesce(F.col("position") == F.col("best"), F.lit(False)))
+    """Adds ``drawn``: documents whose words fill each source's fraction, until none that remains fits.
+
+    Documents are drawn by size class, long ones first, each class in rank order up to its share of the target.
+    What a class gives too much or too little, shorter documents make up for; if they have too few words for that, the
+    class gives more. Sizes of a class differ by less than a factor of two, so behind the first document that does not fit
+    at most one other can. One row per source and size class reaches the driver, never a document list.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("level", F.when((F.col("size") > 0) & F.col("rank").isNotNull(), -F.length(F.bin("size"))).otherwise(0))
+    totals = running_totals(rows, ["source", "level", "rank", "row_key"], "size").checkpoint()
+    open_rows = totals.where("level < 0")
+    classes = open_rows.groupBy("source", "level").agg(
+        F.min("before").alias("start"), F.sum("size").alias("words"), F.sum(F.col("size") * F.col("odds") / (1 + F.col("odds"))).alias("share"),
+        F.max(F.col("fraction") * F.col("source_size")).alias("target")).collect()
+    left, words, share, passed = {}, Counter(), Counter(), Counter()
+    for c in classes:
+        left[c.source] = c.target + 1e-6
+        words[c.source] += c.words
+        share[c.source] += c.share
+    name = T.StructField("name", rows.schema["source"].dataType)
+
+    def table(values: list[tuple], fields: str) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(values, T.StructType([name, *T.StructType.fromDDL(fields).fields])))
+
+    same = F.col("source").eqNullSafe(F.col("name"))
+    cuts, more = [], []
+    for level in sorted({c.level for c in classes}):
+        bounds = {}
+        for c in (c for c in classes if c.level == level):
+            passed[c.source] += c.share
+            words[c.source] -= c.words
+            later = c.target * (1 - passed[c.source] / share[c.source])
+            bounds[c.source] = c.start, left[c.source], left[c.source] - later, left[c.source] - words[c.source]
+        here = open_rows.where(F.col("level") == level)
+        # A document that only partly belongs to the share is drawn with that part as its chance.
+        taken = dict.fromkeys(bounds, 0) | dict(here.join(table([(s, *b) for s, b in bounds.items()], "start long, most double, aim double, least double"), same)
+            .withColumn("at", F.col("before") - F.col("start"))
+            .where("at + size <= most and (at + toss * size <= aim or at < least)").groupBy("source").agg(F.sum("size")).collect())
+        short = []
+        for source, (start, most, _, least) in bounds.items():
+            cuts.append((source, level, start + taken[source]))
+            left[source] -= taken[source]
+            if taken[source] < least and left[source] >= 1:
+                short.append((source, start + taken[source], left[source]))
+        if short:
+            fits = here.join(table(short, "cut long, room double"), same).where("before >= cut and size <= room")
+            for source, position, size in fits.groupBy("source").agg(F.min("position"), F.min_by("size", "position")).collect():
+                more.append(position)
+                left[source] -= size
+    drawn = totals.join(table(cuts, "at_level int, cut long").withColumnRenamed("name", "of"), F.col("source").eqNullSafe(F.col("of"))
+                        & (F.col("level") == F.col("at_level")), "left") \
+        .withColumn("drawn", F.coalesce(F.col("before") < F.col("cut"), F.lit(False)) | F.col("position").isin(more))
+    # One document more, if that brings a source closer to its target.
+    closer = drawn.where("level < 0 and not drawn").join(table(list(left.items()), "gap double"), same).where("size < 2 * gap")
+    last = [r[1] for r in closer.groupBy("source").agg(F.min_by("position", F.struct(F.abs(F.col("gap") - F.col("size")), "position"))).collect()]
+    return drawn.withColumn("drawn", F.col("drawn") | F.col("position").isin(last))
 
 
 def mixed(documents: DataFrame) -> DataFrame:

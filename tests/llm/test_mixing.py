@@ -39,7 +39,7 @@ def check(rows, documents, tolerance):
 def test_sources_come_near_their_targets_again_and_again(spark, data_root):
     frame = spark.read.parquet(str(data_root / "odd" / "documents.parquet"))
     rows = mix_sources(frame).collect()
-    check(rows, [tuple(r) for r in frame.select("doc_id", "text", "source").collect()], 0.03)
+    check(rows, [tuple(r) for r in frame.select("doc_id", "text", "source").collect()], 0.02)
     assert {(r.doc_id, r.copies) for r in rows} == {(r.doc_id, r.copies) for r in mix_sources(frame.repartition(7)).collect()}
 
 
@@ -56,3 +56,14 @@ def test_priority_raises_the_odds_and_no_rows_give_none(spark):
     drawn = [r.doc_id % 4 < 2 for r in rows if r.doc_id % 2 == 0 and r.copies]
     assert sum(drawn) > 0.7 * len(drawn)
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_very_long_document_does_not_keep_a_source_from_its_target(spark):
+    # Source a shall give 77,000 of its 110,000 words; b takes the rest of the total.
+    documents = [(i, f"{i} " + "w " * 499, "a", "", "") for i in range(100)] + [(100, "w " * 60_000, "a", "", "")] \
+        + [(101 + i, f"{i} " + "w " * 499, "b", "", "") for i in range(242)]
+    frame = spark.createDataFrame(documents, SCHEMA)
+    for seed in range(3):
+        rows = [r for r in mix_sources(frame, weights=(1, 2), seed=seed).collect() if r.source_size == 110_000]
+        assert rows[0].target == pytest.approx(77_000)
+        assert sum(r.copies * r.size for r in rows) == 77_000
