@@ -26,6 +26,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data dfn em font i
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BOILERPLATE = frozenset("nav footer header aside form menu button dialog head figure".split())
 CONTENT = frozenset("article main".split())
+#: Elements whose articles are teasers or notes, not the page's own text.
+ASIDE = frozenset("nav footer aside menu dialog".split())
 BOILERPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*"
     r"|newsletter|notices?|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
@@ -36,7 +38,8 @@ NEXT, SIBLING = 0.4, 0.6
 @dataclass
 class Block:
     parent: int
-    bias: float
+    element: int
+    bias: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -48,25 +51,43 @@ class Block:
         return self.bias + prose - 2.5 * share - 0.3
 
 
-def _bias(name: str, attributes: str) -> float:
+def _bias(name: str, attributes: str, layout: bool) -> float:
+    """Evidence of an element itself; names on ``layout`` elements tell what the page has, not what they hold."""
     named = " ".join("".join(m) for m in ATTRIBUTE.findall(attributes))
-    if name in BOILERPLATE or BOILERPLATE_NAME.search(named):
+    if name in BOILERPLATE and not (layout and name == "form") or not layout and BOILERPLATE_NAME.search(named):
         return -8.0
     return 3.0 if name in CONTENT or CONTENT_NAME.search(named) else 0.0
 
 
+def _biases(elements: list[tuple[str, str, int]]) -> list[float]:
+    """Evidence of each element (name, attributes, number of its parent) with what it inherits."""
+    holds = [name in CONTENT for name, _, _ in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        if holds[i]:
+            holds[elements[i][2]] = True
+        # An article's own name counts, as single comments are articles too.
+        holds[i] = holds[i] and elements[i][0] != "article" or elements[i][0] in ("html", "body")
+    out, aside = [0.0], [False]
+    for (name, attributes, parent), layout in zip(elements[1:], holds[1:]):
+        own, inherited = _bias(name, attributes, layout), out[parent]
+        aside.append(name != "main" and (aside[parent] or name in ASIDE))
+        lifts = name in CONTENT and not aside[-1] or name == "body"
+        out.append(own if own < 0 or lifts or inherited >= 0 and own else inherited)
+    return out
+
+
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; markup may be unclosed or cut off."""
-    # Open block elements: name, number, bias. Boilerplate inside an article stays boilerplate.
-    stack, number, links = [("", 0, 0.0)], 0, 0
+    # Open block elements: name and number. Boilerplate inside an article stays boilerplate.
+    stack, elements, links = [("", 0)], [("", "", 0)], 0
     found, current, end = [], None, 0
 
     def add(string: str) -> None:
         nonlocal current
         if string and (current or not string.isspace()):
             if current is None:
-                _, parent, bias = stack[-2] if stack[-1][0] in ("p", "li") and len(stack) > 1 else stack[-1]
-                current = Block(parent, min(bias, stack[-1][2]) if stack[-1][2] < 0 else bias)
+                _, parent = stack[-2] if stack[-1][0] in ("p", "li") and len(stack) > 1 else stack[-1]
+                current = Block(parent, stack[-1][1])
                 found.append(current)
             string = unescape(string)
             current.parts.append(string)
@@ -91,12 +112,13 @@ def blocks(html: str) -> list[Block]:
             if depth:
                 del stack[depth:]
         elif name not in VOID:
-            number += 1
-            bias = _bias(name, m[4])
-            stack.append((name, number, bias if bias < 0 or stack[-1][2] >= 0 and bias else stack[-1][2]))
+            elements.append((name, m[4], stack[-1][1]))
+            stack.append((name, len(elements) - 1))
             links = 0
     add(html[end:])
+    biases = _biases(elements)
     for block in found:
+        block.bias = min(biases[block.parent], biases[block.element]) if biases[block.element] < 0 else biases[block.parent]
         block.text = " ".join("".join(block.parts).split())
     return [b for b in found if b.text]
 

@@ -72,6 +72,17 @@ def test_page_text_without_boilerplate(spark):
     assert [len(r.text) > 0 for r in main_texts(frame).orderBy("row.page_id").collect()] == [False, False, True]
 
 
+def test_names_on_elements_around_an_article_do_not_hide_it():
+    article = "<article><h1>Title</h1><p>A first paragraph, with some words: enough of them.</p></article>"
+    text = "Title\nA first paragraph, with some words: enough of them."
+    comments = '<div id="comments"><article class="comment"><p>Nice article, thank you very much.</p></article></div>'
+    for name in ("right-sidebar", "comments-open", "search-enabled"):
+        assert extract(f'<html class="{name}"><body class="{name}">{article}{comments}</body></html>') == text
+        assert extract(f'<body><div class="{name}"><div>{article}</div></div><aside><article><p>Other news, read them.</p></article></aside></body>') == text
+        assert extract(f'<body class="{name}"><p>A paragraph without an article element, but with enough words, commas, and more.</p>') != ""
+    assert extract(f'<body><form id="search">{article.replace("article", "main")}</form>') == text
+
+
 def test_cut_is_the_cheapest_labelling():
     random = np.random.default_rng(1)
     for _ in range(40):
