@@ -2,13 +2,15 @@
 
 The index is divided by document: every task posts the words of its own documents, so postings never
 cross the network. A test item is cut into windows of 13 words. For each window the task takes the
-postings of its word that is rarest in these documents, shifts them by the word's offset in the
-window, and keeps the places where the other words stand at their offsets too, rarest first. All words
+postings of its words that are rarest in these documents, one more than may be missing, shifts them by the
+word's offset in the window, and keeps the places where the other words stand at their offsets too. All words
 in place is an exact phrase match; most of them in place is a proximity match.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +23,8 @@ WINDOW = 13
 NEAR = 0.75
 #: Test items are searched in blocks of about this many bytes, which bounds what is sent to each task.
 BLOCK_BYTES = 8 << 20
+#: Places that are compared at a time, which bounds a task's memory.
+PLACES = 1 << 20
 
 
 class TestWindows:
@@ -40,23 +44,37 @@ class TestWindows:
         self.item_ids = np.array([i for i, _ in items], dtype=object)[item]
 
 
-def _candidates(numbers: np.ndarray, tests: TestWindows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places (window, first word) where a window's rarest word fits, with the posting that proposed each."""
+def _candidates(numbers: np.ndarray, tests: TestWindows) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places (window, first word) where one of a window's rarest words fits, with the posting that proposed each.
+
+    If a near match may lack three words, one of any four stands in place; words that are missing here are lacking already.
+    All places of a window come together, about ``PLACES`` at a time.
+    """
     posted = np.flatnonzero(numbers >= 0)
     posted = posted[np.argsort(numbers[posted], kind="stable")]
     size = np.bincount(numbers[posted], minlength=len(tests.vocabulary))
     begin = np.cumsum(size) - size
     # A word that is missing here rules out the exact phrase, but up to a quarter may be missing in a near one.
     present = (tests.words >= 0) & (size[tests.words] > 0)
-    possible = present.sum(axis=1) >= NEAR * tests.length
-    offset = np.where(present, size[tests.words], np.iinfo(np.int64).max).argmin(axis=1)
-    window = np.arange(len(offset))
-    rarest = tests.words[window, offset]
-    times = np.where(possible, size[rarest], 0)
-    window = np.repeat(window, times)
-    step = np.arange(len(window)) - np.repeat(np.cumsum(times) - times, times)
-    posting = posted[begin[rarest][window] + step]
-    return window, posting - offset[window], posting
+    anchors = present.sum(axis=1) - np.ceil(NEAR * tests.length).astype(np.int64) + 1
+    window = np.flatnonzero(anchors > 0)
+    if not len(window):
+        return
+    most = anchors.max()
+    offset = np.where(present[window], size[tests.words[window]], np.iinfo(np.int64).max).argsort(axis=1, kind="stable")[:, :most]
+    used = np.arange(most) < anchors[window][:, None]
+    window, offset = np.repeat(window, used.sum(axis=1)), offset[used]
+    word = tests.words[window, offset]
+    until = np.cumsum(size[word])
+    low = 0
+    while low < len(window):
+        high = max(int(np.searchsorted(until, (until[low - 1] if low else 0) + PLACES)), low + 1)
+        high = int(np.searchsorted(window, window[high - 1], side="right"))
+        times = size[word[low:high]]
+        anchor = np.repeat(np.arange(low, high), times)
+        posting = posted[begin[word[anchor]] + np.arange(len(anchor)) - np.repeat(np.cumsum(times) - times, times)]
+        yield window[anchor], posting - offset[anchor], posting
+        low = high
 
 
 def _search(texts: pa.Array, tests: TestWindows) -> list[pa.Array]:
@@ -67,21 +85,29 @@ def _search(texts: pa.Array, tests: TestWindows) -> list[pa.Array]:
         hashes = text.hash_words(words)
         numbers = np.minimum(np.searchsorted(tests.vocabulary, hashes), len(tests.vocabulary) - 1)
         numbers[tests.vocabulary[numbers] != hashes] = -1
-        window, begin, posting = _candidates(numbers, tests)
-        document = np.searchsorted(words.first, posting, side="right") - 1
-        end = begin + tests.length[window]
-        fits = (begin >= words.first[document]) & (end <= words.first[document + 1])
-        window, begin, end, document = window[fits], begin[fits], end[fits], document[fits]
-        matched = np.zeros(len(window), dtype=np.int64)
-        for offset in range(WINDOW):
-            wanted = tests.words[window, offset]
-            matched += (wanted >= 0) & (numbers[np.minimum(begin + offset, len(numbers) - 1)] == wanted)
-        for i in np.flatnonzero(matched >= NEAR * tests.length[window]):
-            d, item = document[i], tests.item_ids[window[i]]
-            if matched[i] == tests.length[window[i]]:
-                ranges[d].append({"begin": int(begin[i] - words.first[d]), "end": int(end[i] - words.first[d])})
-                exact_items[d].append(item)
-            near_items[d].append(item)
+        of_word = np.repeat(np.arange(len(texts)), words.count)
+        for window, begin, posting in _candidates(numbers, tests):
+            document = of_word[posting]
+            end = begin + tests.length[window]
+            fits = (begin >= words.first[document]) & (end <= words.first[document + 1])
+            window, begin, end, document = window[fits], begin[fits], end[fits], document[fits]
+            matched = np.zeros(len(window), dtype=np.int64)
+            for offset in range(WINDOW):
+                # Places that lack too many words already are left out of the rest.
+                if offset in (5, 8):
+                    hopeful = matched + WINDOW - offset >= NEAR * tests.length[window]
+                    window, begin, end, document, matched = (x[hopeful] for x in (window, begin, end, document, matched))
+                wanted = tests.words[window, offset]
+                matched += (wanted >= 0) & (numbers[np.minimum(begin + offset, len(numbers) - 1)] == wanted)
+            near = np.flatnonzero(matched >= NEAR * tests.length[window])
+            # Several words of a window may have proposed the same place.
+            near = near[np.unique(window[near] * len(numbers) + begin[near], return_index=True)[1]]
+            for i in near:
+                d, item = document[i], tests.item_ids[window[i]]
+                if matched[i] == tests.length[window[i]]:
+                    ranges[d].append({"begin": int(begin[i] - words.first[d]), "end": int(end[i] - words.first[d])})
+                    exact_items[d].append(item)
+                near_items[d].append(item)
     range_type = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
     return [pa.array(words.count), pa.array([_merged(r) for r in ranges], range_type),
             pa.array([sorted(set(i)) for i in exact_items], pa.list_(pa.string())),

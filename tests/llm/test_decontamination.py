@@ -49,6 +49,16 @@ def test_near_items_stand_mostly_in_place(spark):
     assert {r.row.doc_id: (r.n_hit, r.near_items) for r in rows} == {1: (0, ["1"]), 2: (0, [])}
 
 
+def test_near_items_do_not_depend_on_other_documents(spark):
+    item = [f"t{i}" for i in range(15)]
+    for replaced in (["t7"], ["t3", "t7", "t9"]):
+        changed = " ".join("new" if w in replaced else w for w in item)
+        # The replaced words stand elsewhere in the text, where they are rarer than all others.
+        others = " y ".join(w for w in item if w not in replaced)
+        _, rows = found(spark, [(1, " ".join([changed, "x", *replaced, others, others]))], [(1, " ".join(item))])
+        assert [(r.n_hit, r.near_items) for r in rows] == [(0, ["1"])]
+
+
 def test_tables_without_rows(spark):
     assert found(spark, [], [(1, "a b")])[0] == {}
     assert found(spark, [(1, "a b")], [])[0] == {1: (2, 0, [], False)}
