@@ -3,12 +3,14 @@
 A candidate string is a long run of the characters keys are written in. A window slides over it,
 with the counts of its characters updated as one enters and one leaves, so each step costs the same
 whatever the window's width. The Shannon entropy that random text of the string's own character class
-reaches decides; names, words and known placeholders are passed over.
+reaches decides; names, words and known placeholders are passed over. A variable name or path before
+a value is judged apart from it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log2
 
 import pyarrow as pa
@@ -30,6 +32,9 @@ ALLOWED = re.compile(
     r"(?i).*(example|placeholder|changeme|dummy|sample|abcdefgh|01234567|x{6}).*"
     r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|([a-z]+[/_=-]+)+[a-z]*[0-9]{0,4}", re.A)
 
+#: Folder and file names: words, joined by a hyphen or underscore.
+NAME = re.compile(r"(?:(?:[A-Z]?[a-z]+|[A-Z]+)(?:[_-](?:[A-Z]?[a-z]+|[A-Z]+))*)?[0-9]{0,4}")
+
 _TERMS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
@@ -56,6 +61,28 @@ def is_random(string: str) -> bool:
     return highest_entropy(string) >= limit and not ALLOWED.fullmatch(string)
 
 
+def parts(run: str) -> Iterator[tuple[int, int]]:
+    """Where the values in ``run`` begin and end: it is divided at equals signs, except padding, and at names in a path."""
+    for piece in re.finditer(r"[^=]+(?:=+\Z)?", run):
+        begin, at = None, piece.start()
+        for segment in piece[0].split("/"):
+            if len(segment) < WINDOW and NAME.fullmatch(segment):
+                if begin is not None:
+                    yield begin, at - 1
+                begin = None
+            elif begin is None:
+                begin = at
+            at += len(segment) + 1
+        if begin is not None:
+            yield begin, at - 1
+
+
+def random_parts(run: str) -> list[tuple[int, int]]:
+    """The parts of ``run`` that are random; the whole of it if only all parts together are."""
+    found = [(a, b) for a, b in parts(run) if b - a >= WINDOW and is_random(run[a:b])]
+    return found or [(0, len(run))] * is_random(run)
+
+
 def find_secrets(string: str) -> list[tuple[int, int, int]]:
     """``(start, number of the kind in KINDS, end)`` of each secret, sorted."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(string) if len(m[2]) >= 6]
@@ -63,8 +90,8 @@ def find_secrets(string: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(string)]
     known = list(found)
     for m in CANDIDATE.finditer(string):
-        if not any(start < m.end() and m.start() < end for start, _, end in known) and is_random(m[0]):
-            found.append((m.start(), 3, m.end()))
+        if not any(start < m.end() and m.start() < end for start, _, end in known):
+            found += [(m.start() + a, 3, m.start() + b) for a, b in random_parts(m[0])]
     return sorted(found)
 
 

@@ -35,6 +35,13 @@ def test_entropy_finds_keys_and_leaves_names_and_placeholders():
         assert find_secrets(harmless) == []
 
 
+def test_placeholder_words_in_a_name_or_path_do_not_hide_the_key():
+    for name in ("sample_db_key=", "/srv/example/keys/", "dummy/files/db_key="):
+        assert find_secrets(name + RANDOM_KEY) == [(len(name), 3, len(name) + len(RANDOM_KEY))]
+    assert find_secrets(f"sample_key={RANDOM_KEY}==") == [(11, 3, 13 + len(RANDOM_KEY))]
+    assert find_secrets(f"db_key=example{RANDOM_KEY}") == []
+
+
 def test_nulls_empty_and_very_long_texts(spark):
     frame = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "word " * 200_000 + "token=abcdef", 0)], "doc_id long, text string, secrets int")
     got = {r.row.doc_id: [tuple(s) for s in r.secrets] for r in secrets(frame).collect()}
