@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscan.llm.decontamination import contamination
+from dealscan.llm.infilling import infilled, restored
 from dealscan.llm.language_model import score_texts
 from dealscan.llm.licenses import licenses
 from dealscan.llm.main_text import main_texts
 from dealscan.llm.mixing import mix_sources
 from dealscan.llm.near_duplicates import near_duplicates
 from dealscan.llm.quality import learn_quality, quality_scores
+from dealscan.llm.resampling import resampling_ranks
 from dealscan.llm.secret_scan import secrets
 from dealscan.llm.sharding import shards
+from dealscan.llm.token_files import read_vocabulary, token_file_documents, write_token_files
+from dealscan.session import work_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +93,23 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     scores = score_texts(documents, ~held_out("doc_id", 7, 2))
     return scores.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the token files of all documents hold each of them, and the checksum of its ids, read from the files."""
+    manifest = write_token_files(_table(spark, data_dir, "documents"), work_path(spark, "token_files"), read_vocabulary("word_bpe_49k.json"), end_id=2)
+    return token_file_documents(manifest).withColumnRenamed("key", "doc_id")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each document for training on texts like the benchmark, and the rank of those drawn."""
+    return resampling_ranks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in a middle, with digests of the new and the restored text."""
+    found = infilled(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "row.doc_id", F.col("units").alias("n"), "form", F.char_length("prefix").cast("long").alias("prefix_chars"),
+        F.char_length("middle").cast("long").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
