@@ -1,10 +1,14 @@
 """A hashed maximum-entropy language model with class-factored softmax.
 
-The probability of a word is that of its class, given the two classes before it, times the word's share
-of its class. A word's class comes from a hash of its last two bytes. The class probabilities are a softmax
-over weights of hashed features: the class before (n-gram), the one before that (skip), and both
-together. They are fitted by gradient steps on the counts of class triples in the training texts, which Spark
-gathers from every word and divides over tasks at each step.
+The probability of a word is that of its class, times that of its group within the class, times the word's share of the
+group. Class and group each come from a softmax over features of the words before: the last word (n-gram), the one before
+it (skip), both together, and how both end. Contexts are hashed to the rows of a table. A feature's value for a class is how much more
+often the class followed the context than it does anywhere, as a logarithm; the weights say how far to trust each kind of
+feature, by how often its context was met.
+
+Spark gathers the counts from every training text. The weights are fitted by gradient steps: each goes over a part
+of the training texts, in which every word is judged by the counts without its own, so that a context met once proves
+nothing about itself. Tasks return sums of a fixed, small size.
 """
 
 from __future__ import annotations
@@ -19,23 +23,31 @@ from pyspark.sql import functions as F
 from dealscan.llm import text
 from dealscan.session import work_path
 
-CLASSES = 128
-END = CLASSES - 1
-PAIRS = 4096
-STEPS = 8
+#: Classes, and groups in a class.
+SIDE = 16
+#: Both softmaxes use the last word, the word before it, the pair, and the endings of the pair.
+SOFTMAXES, KINDS = 2, 4
+#: How often a context was met, as a power of two, has its own weight up to this one.
+LEVELS = 12
+STEPS = 4
+#: Rows of the count table for each softmax and kind: one for 512 bytes of training text, within these powers of two.
+LEAST_BITS, MOST_BITS = 10, 16
+#: Weight of the overall distribution within a context's.
+PRIOR = 2.0
 #: Words that make up at least this part of all tokens are kept in every task: so there are never more of them.
 FREQUENT = 1 << 17
 #: Word counts a task holds before it passes them on.
 HELD = 1 << 21
+#: Tokens whose probabilities are worked out together.
+TOGETHER = 1 << 14
 
-_random = np.random.default_rng(17)
-_CLASS_OF = _random.integers(0, END, 1 << 16).astype(np.int64)
-_PAIR_OF = _random.integers(0, PAIRS, CLASSES**2)
+_ENDING = np.random.default_rng(17).integers(0, 128, 1 << 16).astype(np.uint64)
 _END_HASH = np.uint64(0x5851F42D4C957F2D)
+_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
 class Tokens:
-    """Hashes and class triples of the words of several texts, each text followed by an end token."""
+    """The words of several texts, each text followed by an end token: hashes, classes, groups and contexts."""
 
     def __init__(self, texts: pa.Array):
         words = text.find_words(texts)
@@ -43,97 +55,175 @@ class Tokens:
         place = np.arange(len(words.start)) + 3 * np.repeat(rows, count) + 2
         ends = words.first[1:] + 3 * rows + 2
         before_last = np.where(words.end - words.start > 1, words.data[words.end - 2], 0).astype(np.int64)
-        classes = np.full(len(words.start) + 3 * len(texts), END)
-        classes[place] = _CLASS_OF[before_last * 256 + words.data[words.end - 1]]
-        hashes = np.full(len(classes), _END_HASH)
+        endings = np.zeros(len(words.start) + 3 * len(texts), np.uint64)
+        endings[place] = _ENDING[before_last * 256 + words.data[words.end - 1]]
+        hashes = np.full(len(endings), _END_HASH)
         hashes[place] = text.hash_words(words)
         at = np.sort(np.concatenate([place, ends]))
         self.count = count + 1
         self.row = np.repeat(rows, self.count)
-        self.hash, self.word_class = hashes[at], classes[at]
-        self.triple = (classes[at - 2] * CLASSES + classes[at - 1]) * CLASSES + classes[at]
+        self.hash = hashes[at]
+        self.chosen = np.stack([(endings[at] % np.uint64(SIDE)).astype(np.int64), (self.hash >> np.uint64(60)).astype(np.int64)])
+        last, skipped = hashes[at - 1] * _ODD[0], hashes[at - 2] * _ODD[1]
+        self.contexts = last, skipped, last ^ (skipped >> np.uint64(7)), (endings[at - 1] << np.uint64(7) | endings[at - 2]) * _ODD[2]
+
+    @property
+    def word_class(self) -> np.ndarray:
+        return self.chosen[0] * SIDE + self.chosen[1]
 
+    def table_rows(self, bits: int) -> np.ndarray:
+        """Row of the count table by softmax, kind of feature and token; each class has its own rows for its groups."""
+        out = np.empty((SOFTMAXES, KINDS, len(self.hash)), np.int64)
+        for kind, context in enumerate(self.contexts):
+            value = text.mix(context + np.uint64(kind + 1))
+            out[0, kind] = (kind << bits) + (value >> np.uint64(64 - bits)).astype(np.int64)
+            out[1, kind] = (KINDS + kind << bits) + (self.chosen[0] << bits - 4) + (value >> np.uint64(68 - bits)).astype(np.int64)
+        return out
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (word hash, class, count) and, with class -1, of (class triple, count)."""
-    triples, held, size = np.zeros(CLASSES**3, dtype=np.int64), [], 0
 
-    def rows(keys: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(classes.astype(np.int32)), pa.array(counts)], ["key", "class", "n"])
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (word hash, class, count)."""
+    held, size = [], 0
 
     def merged() -> pa.RecordBatch:
         keys, classes, counts = (np.concatenate(x) for x in zip(*held))
         keys, first, number = np.unique(keys, return_index=True, return_inverse=True)
-        return rows(keys.view(np.int64), classes[first], np.bincount(number, counts).astype(np.int64))
+        return pa.RecordBatch.from_arrays([
+            pa.array(keys.view(np.int64)), pa.array(classes[first].astype(np.int32)),
+            pa.array(np.bincount(number, counts).astype(np.int64))], ["key", "class", "n"])
 
     for batch in batches:
         for part in text.slices(batch):
             tokens = Tokens(part["text"])
             keys, first, counts = np.unique(tokens.hash, return_index=True, return_counts=True)
             held.append((keys, tokens.word_class[first], counts))
-            triples += np.bincount(tokens.triple, minlength=CLASSES**3)
             size += len(keys)
             if size > HELD:
                 yield merged()
                 held, size = [], 0
     if held:
         yield merged()
-    used = np.flatnonzero(triples)
-    yield rows(used, np.full(len(used), -1), triples[used])
 
 
-def _features(context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of the weight table for contexts: the class before, the class before that, and the pair."""
-    return context % CLASSES, CLASSES + context // CLASSES, 2 * CLASSES + _PAIR_OF[context]
+def count_contexts(texts: DataFrame, bits: int) -> np.ndarray:
+    """How often each class (or group) followed each hashed context: a table of fixed size, added up in tasks."""
+    shape, blocks = (SOFTMAXES * KINDS << bits, SIDE), 32
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(shape[0] * SIDE, np.uint32)
+        for batch in batches:
+            for part in text.slices(batch):
+                tokens = Tokens(part["text"])
+                np.add.at(table, (tokens.table_rows(bits) * SIDE + tokens.chosen[:, None]).ravel(), np.uint32(1))
+        for block, counts in enumerate(np.split(table, blocks)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([counts.tobytes()])], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+                sums.setdefault(block, np.zeros(shape[0] * SIDE // blocks, np.float32))
+                sums[block] += np.frombuffer(counts.as_buffer(), np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([b.tobytes() for b in sums.values()], pa.binary())], ["block", "counts"])
+
+    fields = "block long, counts binary"
+    table = np.zeros((blocks, shape[0] * SIDE // blocks), np.float32)
+    for block, counts in texts.mapInArrow(count, fields).repartition(blocks, "block").mapInArrow(add, fields).toLocalIterator():
+        table[block] = np.frombuffer(counts, np.float32)
+    return table.reshape(shape)
 
 
-def _log_probabilities(weights: np.ndarray, bias: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each class's probability after each context."""
-    logits = bias + sum(weights[f] for f in _features(context))
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+class Counts:
+    """What followed each hashed context, and the overall distributions of classes and of the groups in each class."""
 
+    def __init__(self, table: np.ndarray):
+        self.table = table
+        self.bits = (len(table) // (SOFTMAXES * KINDS)).bit_length() - 1
+        size = 1 << self.bits
+        classes = table[:size].sum(axis=0, dtype=np.float64)[None]
+        groups = table[KINDS * size:(KINDS + 1) * size].reshape(SIDE, -1, SIDE).sum(axis=1, dtype=np.float64)
+        self.overall = [((n + 0.5) / (n + 0.5).sum(axis=1, keepdims=True)).astype(np.float32) for n in (classes, groups)]
 
-def fit_classes(triples: DataFrame) -> np.ndarray:
-    """Logarithms (base 10) of class probabilities for every context, fitted to ``triples`` (key, n).
+    def prior(self, softmax: int, classes: np.ndarray) -> np.ndarray:
+        return self.overall[softmax][classes if softmax else np.zeros_like(classes)]
 
-    Each step sums, over the tasks, how often every feature met every class and how often the current
-    weights expect it; the weights move along that difference. Tables have a fixed size.
-    """
-    # The table has a row per class triple at most, so a few tasks are enough; a context stays in one of them.
-    triples = triples.repartition(F.expr(f"key div {CLASSES}")).checkpoint().coalesce(8)
-    shape = (2 * CLASSES + PAIRS, CLASSES)
-    totals = triples.groupBy(F.expr(f"key % {CLASSES}").alias("c")).agg(F.sum("n")).collect()
-    seen = np.full(CLASSES, 0.1)
-    for c, n in totals:
-        seen[c] += n
-    bias, weights = np.log(seen / seen.sum()), np.zeros(shape)
-
-    for _ in range(STEPS if totals else 0):
-        shared = triples.sparkSession.sparkContext.broadcast((weights, bias))
-
-        def gradient(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            observed, expected = np.zeros(shape), np.zeros(shape)
-            counts = np.zeros((CLASSES**2, CLASSES))
+
+def _values(counts: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of each context for all classes, and the level of how often the context was met."""
+    met = counts.sum(axis=-1)
+    level = np.minimum(np.log2(met + 1), LEVELS - 1).astype(np.int64)
+    return np.log((counts / prior + PRIOR) / (met + PRIOR)[..., None]), level
+
+
+def gradient(counts: Counts, weights: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Slope and curvature of the log-probability by weight, each word judged without its own counts."""
+    out = np.zeros((2, *weights.shape))
+    rows, kinds = tokens.table_rows(counts.bits), np.arange(KINDS)[:, None]
+    for low in range(0, len(tokens.hash), TOGETHER):
+        part = slice(low, low + TOGETHER)
+        for softmax in range(SOFTMAXES):
+            chosen, prior = tokens.chosen[softmax][part], counts.prior(softmax, tokens.chosen[0][part])
+            number = np.arange(len(chosen))
+            others = counts.table[rows[softmax, :, part]]
+            others[:, number, chosen] -= 1
+            values, level = _values(others, prior)
+            logits = np.log(prior) + (weights[softmax][kinds, level].astype(np.float32)[..., None] * values).sum(axis=0)
+            shares = np.exp(logits - logits.max(axis=1, keepdims=True))
+            shares /= shares.sum(axis=1, keepdims=True)
+            expected = (values * shares).sum(axis=2)
+            spread = (values**2 * shares).sum(axis=2) - expected**2
+            for kind in range(KINDS):
+                out[0, softmax, kind] += np.bincount(level[kind], values[kind, number, chosen] - expected[kind], LEVELS)
+                out[1, softmax, kind] += np.bincount(level[kind], spread[kind], LEVELS)
+    return out
+
+
+def fit_weights(texts: DataFrame, counts: Counts) -> np.ndarray:
+    """Weights by softmax, kind and level, from gradient steps that each go over another part of the texts."""
+    weights = np.full((SOFTMAXES, KINDS, LEVELS), 0.3)
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    for step in range(STEPS):
+        def slopes(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((2, *weights.shape))
             for batch in batches:
-                keys = batch["key"].to_numpy()
-                counts[keys // CLASSES, keys % CLASSES] += batch["n"].to_numpy()
-            context = np.flatnonzero(counts.any(axis=1))
-            if len(context):
-                met = counts[context]
-                wanted = np.exp(_log_probabilities(*shared.value, context)) * met.sum(axis=1, keepdims=True)
-                for feature in _features(context):
-                    np.add.at(observed, feature, met)
-                    np.add.at(expected, feature, wanted)
-                yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.float32).tobytes()]) for x in (observed, expected)], ["o", "e"])
-
-        observed, expected = np.zeros(shape), np.zeros(shape)
-        for row in triples.mapInArrow(gradient, "o binary, e binary").collect():
-            observed += np.frombuffer(row.o, np.float32).reshape(shape)
-            expected += np.frombuffer(row.e, np.float32).reshape(shape)
-        # Scaled by how often the feature meets the class; the last term keeps rare features near zero.
-        weights += np.clip((observed - expected - 0.5 * weights) / (0.5 * (observed + expected) + 2), -1, 1) * 0.6
-    return (_log_probabilities(weights, bias, np.arange(CLASSES**2)) / np.log(10)).astype(np.float32)
+                for part in text.slices(batch):
+                    sums += gradient(shared.value, weights, Tokens(part["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(range(sums.size)), pa.array(sums.ravel())], ["place", "amount"])
+
+        found = np.zeros(2 * weights.size)
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(STEPS)) == step)
+        for place, amount in part.mapInArrow(slopes, "place long, amount double").groupBy("place").agg(F.sum("amount")).collect():
+            found[place] = amount
+        slope, curvature = found.reshape(2, *weights.shape)
+        # Features overlap, so a step goes part of the way that each alone would; a few words move a weight little.
+        weights = np.clip(weights + slope / (2 * curvature + 50), 0, 1.5)
+    shared.unpersist()
+    return weights
+
+
+def weighted(counts: Counts, weights: np.ndarray) -> np.ndarray:
+    """What each context adds to the logits of all classes."""
+    table = np.empty_like(counts.table)
+    for rows in np.split(np.arange(len(table)), SOFTMAXES * KINDS * SIDE):
+        softmax, kind = divmod(int(rows[0]) >> counts.bits, KINDS)
+        values, level = _values(counts.table[rows], counts.prior(softmax, rows >> counts.bits - 4 & SIDE - 1))
+        table[rows] = values * weights[softmax, kind][level][:, None]
+    return table
+
+
+def log_classes(tokens: Tokens, table: np.ndarray, counts: list[np.ndarray], bits: int) -> np.ndarray:
+    """Natural logarithm of the probability of each token's class and group; ``counts`` are the overall distributions."""
+    out, rows = np.zeros(len(tokens.hash), np.float32), tokens.table_rows(bits)
+    for low in range(0, len(out), TOGETHER):
+        part = slice(low, low + TOGETHER)
+        for softmax in range(SOFTMAXES):
+            logits = np.log(counts[softmax])[tokens.chosen[0][part] if softmax else np.zeros(len(out[part]), np.int64)]
+            for kind in range(KINDS):
+                logits += table[rows[softmax, kind, part]]
+            highest = logits.max(axis=1)
+            out[part] += logits[np.arange(len(logits)), tokens.chosen[softmax][part]] - highest - np.log(np.exp(logits - highest[:, None]).sum(axis=1))
+    return out
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -142,26 +232,29 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     The model learns from all documents for which ``training`` holds and scores all. Tokens are words (A-Z
     lowered, split at ASCII white space) and one end per text; null is an empty text. ``base_score`` is the
     log10 probability under word frequencies with one added, ``score`` that of the model. A word never
-    seen in training counts as the unknown word of its class. Repeated rows are scored, and learned from, each time.
+    seen in training counts as the unknown word of its group. Repeated rows are scored, and learned from, each time.
     """
     spark = documents.sparkSession
     path = work_path(spark, "language_model")
-    documents.where(training).select("text").mapInArrow(_count, "key long, class int, n long") \
-        .groupBy("key", "class").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counts")
-    counts = spark.read.parquet(f"{path}/counts")
-    words = counts.where("class >= 0")
-    sizes = np.ones(CLASSES)
+    texts = documents.where(training).select("text")
+    texts.mapInArrow(_count_words, "key long, class int, n long") \
+        .groupBy("key", "class").agg(F.sum("n").alias("n")).write.parquet(f"{path}/words")
+    words = spark.read.parquet(f"{path}/words")
+    sizes = np.ones(SIDE**2)
     total = distinct = 0
     for c, n, v in words.groupBy("class").agg(F.sum("n"), F.count("n")).collect():
         sizes[c] += n + v
         total, distinct = total + n, distinct + v
     least = max(total // FREQUENT, 1)
     frequent = words.where(F.col("n") > least).select("key", "n").toArrow().sort_by("key")
-    table = fit_classes(counts.where("class < 0").select("key", "n")) - np.log10(sizes).astype(np.float32)
-    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0), table.ravel()))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = Counts(count_contexts(texts, min(max((size // 512).bit_length(), LEAST_BITS), MOST_BITS)))
+    shared = spark.sparkContext.broadcast((
+        frequent["key"].to_numpy(), np.log10(frequent["n"].to_numpy() + 1.0), weighted(counts, fit_weights(texts, counts)),
+        counts.overall, counts.bits, np.log10(sizes)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, logs, conditional = shared.value
+        keys, logs, table, overall, bits, log_sizes = shared.value
         for batch in batches:
             for part in text.slices(batch):
                 tokens = Tokens(part["text"])
@@ -169,11 +262,12 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
                 at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
                 known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), dtype=bool)
                 rows = part.num_rows
+                conditional = log_classes(tokens, table, overall, bits) / np.log(10) - log_sizes[tokens.word_class]
                 ends = np.concatenate([[0], np.cumsum(np.bincount(tokens.row[~known], minlength=rows))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part["row_id"], part["doc_id"], pa.array(tokens.count), pa.array(np.bincount(tokens.row[known], minlength=rows)),
                     pa.array(np.bincount(tokens.row[known], logs[at[known]], rows) if len(keys) else np.zeros(rows)),
-                    pa.array(np.bincount(tokens.row, conditional[tokens.triple], rows)),
+                    pa.array(np.bincount(tokens.row, conditional, rows)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[~known]))],
                     ["row_id", "doc_id", "n_tokens", "n_known", "logs", "conditional", "rare"])
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from dealscan.llm import language_model
 from dealscan.llm.fingerprints import fingerprints, likeness, sketch
 from dealscan.llm.language_model import score_texts
 from dealscan.llm.licenses import TEMPLATES, find_licenses, licenses
@@ -114,3 +115,29 @@ def test_language_model_on_odd_texts(spark):
     assert sorted(r.n_tokens for r in score_texts(odd, F.lit(True)).collect()) == [1, 1, 1, 3, 3, 4, 60_001]
     assert score_texts(odd, F.lit(False)).where("n_known = 0 and train_tokens = 0").count() == len(ODD)
     assert score_texts(odd.limit(0), F.lit(True)).count() == 0
+
+
+def test_language_model_knows_phrases_of_its_training_texts(spark):
+    random = np.random.default_rng(3)
+    words = [f"w{i}" for i in range(400)]
+    phrase = [words[i] for i in random.permutation(400)[:12]]
+    # Made up for the test: one phrase in many texts of random words, then in texts kept from training, whole and shuffled.
+    rows = [(i, " ".join([*random.choice(words, 30), *phrase, *random.choice(words, 30)])) for i in range(600)]
+    rows += [(1000, " ".join(phrase))] + [(1001 + i, " ".join(random.permutation(phrase))) for i in range(20)]
+    scores = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.expr("doc_id < 1000")).collect()}
+    assert len({round(scores[i].base_score, 6) for i in range(1000, 1021)}) == 1
+    assert scores[1000].score > max(scores[i].score for i in range(1001, 1021)) + 3
+
+
+def test_class_probabilities_add_up():
+    texts = pa.array(["a b c a b d", "b c", None])
+    tokens = language_model.Tokens(texts)
+    table = np.zeros((language_model.SOFTMAXES * language_model.KINDS << 10, language_model.SIDE), np.uint32)
+    np.add.at(table.ravel(), (tokens.table_rows(10) * language_model.SIDE + tokens.chosen[:, None]).ravel(), np.uint32(1))
+    counts = language_model.Counts(table.astype(np.float32))
+    added = language_model.weighted(counts, np.full((language_model.SOFTMAXES, language_model.KINDS, language_model.LEVELS), 0.5))
+    total = np.zeros(len(tokens.hash))
+    for chosen in np.ndindex(language_model.SIDE, language_model.SIDE):
+        tokens.chosen = np.tile(np.array(chosen)[:, None], len(total))
+        total += np.exp(language_model.log_classes(tokens, added, counts.overall, counts.bits))
+    assert np.allclose(total, 1, atol=1e-4)
