@@ -3,8 +3,8 @@
 The ids of all documents follow each other, each document closed by an end id, and are cut into sequences of one
 length. A file is in Arrow's random-access format and has, for every sequence,
 
-* ``ids``: a fixed-size list of unsigned 32-bit ids,
-* ``mask``: a fixed-size list of bytes, 0 where the last sequence of a file is padded and 1 elsewhere,
+* ``ids``: a fixed-size list of unsigned ids, of 16 bits if the whole vocabulary fits and else of 32,
+* ``mask``: a fixed-size list of bits, unset where the last sequence of a file is padded,
 * ``documents``: the documents that begin in the sequence, with the place of their first id.
 
 Values are not compressed, so a reader maps a file into memory and takes any sequence from it without a copy
@@ -104,16 +104,16 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
 class _Writer:
     """Packs the ids of documents into the sequences of one file."""
 
-    def __init__(self, path: str, id_type: pa.DataType, length: int, end_id: int):
-        self.begins = pa.struct([("id", id_type), ("at", pa.int32())])
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)),
+    def __init__(self, path: str, key_type: pa.DataType, token_type: pa.DataType, length: int, end_id: int):
+        self.begins = pa.struct([("id", key_type), ("at", pa.int32())])
+        self.schema = pa.schema([("ids", pa.list_(token_type, length)), ("mask", pa.list_(pa.bool_(), length)),
                                  ("documents", pa.list_(self.begins))])
         system, self.path = _file_system(path)
         system.create_dir(os.path.dirname(self.path))
         self.sink = system.open_output_stream(self.path)
         self.file = pa.ipc.new_file(self.sink, self.schema)
         self.length, self.end_id = length, end_id
-        self.ids, self.firsts, self.keys = np.zeros(0, np.uint32), np.zeros(0, np.int64), pa.array([], id_type)
+        self.ids, self.firsts, self.keys = np.zeros(0, np.uint32), np.zeros(0, np.int64), pa.array([], key_type)
         self.sequences = self.tokens = self.documents = 0
 
     def add(self, keys: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
@@ -130,14 +130,13 @@ class _Writer:
         for low in range(0, sequences, BATCH):
             rows = min(BATCH, sequences - low)
             ids = self.ids[low * self.length:(low + rows) * self.length]
-            mask = np.ones(rows * self.length, np.uint8)
-            mask[len(ids):] = 0
+            mask = np.arange(rows * self.length) < len(ids)
             ids = np.concatenate([ids, np.full(len(mask) - len(ids), self.end_id, np.uint32)])
             cuts = np.searchsorted(self.firsts, (low + np.arange(rows + 1)) * self.length)
             begins = pa.StructArray.from_arrays([
                 self.keys[cuts[0]:cuts[-1]], pa.array((self.firsts[cuts[0]:cuts[-1]] % self.length).astype(np.int32))], fields=list(self.begins))
             self.file.write_batch(pa.RecordBatch.from_arrays([
-                pa.FixedSizeListArray.from_arrays(pa.array(ids), self.length), pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length),
+                pa.FixedSizeListArray.from_arrays(pa.array(ids).cast(self.schema.field("ids").type.value_type), self.length), pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length),
                 pa.ListArray.from_arrays(pa.array((cuts - cuts[0]).astype(np.int32)), begins)], schema=self.schema))
         done = np.searchsorted(self.firsts, sequences * self.length)
         self.ids, self.firsts, self.keys = self.ids[sequences * self.length:], self.firsts[done:] - sequences * self.length, self.keys[done:]
@@ -161,7 +160,9 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     rows = documents.select(F.col(key).alias("key"), F.col(column).cast("string").alias("text"))
-    id_type = to_arrow_type(rows.schema["key"].dataType)
+    key_type = to_arrow_type(rows.schema["key"].dataType)
+    largest = max(end_id, *Tokenizer.from_str(vocabulary).get_vocab().values())
+    token_type = pa.uint16() if largest < 1 << 16 else pa.uint32()
     order, fields = ["key", F.xxhash64("text")], _schema(MANIFEST)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +170,8 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: str, end_id
         path = f"{folder}/sequences/{uuid.uuid4().hex}.arrow"
         for batch in batches:
             for part in text.slices(batch, "text", SLICE_BYTES):
-                writer = writer or _Writer(path, id_type, length, end_id)
-                writer.add(part["key"].cast(id_type), *encode(part["text"]))
+                writer = writer or _Writer(path, key_type, token_type, length, end_id)
+                writer.add(part["key"].cast(key_type), *encode(part["text"]))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{
@@ -195,12 +196,12 @@ class TokenFile:
         batches = self.file.num_record_batches
         return (batches - 1) * BATCH + self.file.get_batch(batches - 1).num_rows
 
-    def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of a sequence."""
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Ids and mask of a sequence, both views of the file."""
         if not 0 <= number < len(self):
             raise IndexError(number)
         batch, row = self.file.get_batch(number // BATCH), number % BATCH
-        return tuple(batch[name][row].values.to_numpy() for name in ("ids", "mask"))
+        return batch["ids"][row].values.to_numpy(), batch["mask"][row].values
 
 
 def _documents(path: str, start: int) -> Iterator[tuple[list, list[int], list[int], list[int]]]:
@@ -211,7 +212,7 @@ def _documents(path: str, start: int) -> Iterator[tuple[list, list[int], list[in
         key, begin, size, crc = None, None, 0, 0
         for number in range(file.num_record_batches):
             batch = file.get_batch(number)
-            ids = batch["ids"].flatten().to_numpy()[:int(batch["mask"].flatten().to_numpy().sum())].astype("<u4", copy=False)
+            ids = batch["ids"].flatten().to_numpy()[:batch["mask"].flatten().true_count].astype("<u4")
             begins = batch["documents"].flatten()
             counts = np.diff(batch["documents"].offsets.to_numpy())
             length = batch["ids"].type.list_size

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -40,17 +41,20 @@ def test_files_hold_the_ids_of_every_text(spark, vocabulary, by_word):
         assert len(file) == row.sequences
         for i in range(len(file)):
             sequence, mask = file[i]
+            mask = mask.to_numpy(zero_copy_only=False)
             assert len(sequence) == len(mask) == 16
             assert mask.all() or i == len(file) - 1
-            stream.append(sequence[mask == 1])
+            stream.append(sequence[mask])
     assert np.array_equal(np.concatenate(stream), np.concatenate(ids))
 
 
 def test_sequences_are_views_of_the_mapped_file(spark, vocabulary):
     frame = spark.createDataFrame([(1, "a b c " * 40 * BATCH)], "doc_id long, text string")
     file = TokenFile(write_token_files(frame, work_path(spark, "test_tokens"), vocabulary, 2, length=32).first().file)
+    before = pa.total_allocated_bytes()
     ids, mask = file[BATCH + 1]
-    assert not ids.flags.owndata and not mask.flags.owndata
+    assert not ids.flags.owndata and ids.dtype == np.uint16 and len(mask) == 32
+    assert pa.total_allocated_bytes() == before
     with pytest.raises(IndexError):
         file[len(file)]
 
