@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,20 +118,32 @@ def count_contexts(texts: DataFrame, bits: int) -> np.ndarray:
                 np.add.at(table, (tokens.table_rows(bits) * SIDE + tokens.chosen[:, None]).ravel(), np.uint32(1))
         for block, counts in enumerate(np.split(table, blocks)):
             if counts.any():
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([counts.tobytes()])], ["block", "counts"])
+                yield rows(TaskContext.get().partitionId(), block, counts)
+
+    def rows(part: int, block: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([block]), pa.array([counts.astype(np.uint32).tobytes()])], ["part", "block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        key, total = None, None
         for batch in batches:
-            for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
-                sums.setdefault(block, np.zeros(shape[0] * SIDE // blocks, np.float32))
-                sums[block] += np.frombuffer(counts.as_buffer(), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([b.tobytes() for b in sums.values()], pa.binary())], ["block", "counts"])
-
-    fields = "block long, counts binary"
+            for part, block, counts in zip(batch["part"].to_pylist(), batch["block"].to_pylist(), batch["counts"]):
+                if key != (part, block):
+                    if key:
+                        yield rows(*key, total)
+                    key, total = (part, block), np.zeros(shape[0] * SIDE // blocks)
+                total += np.frombuffer(counts.as_buffer(), np.uint32)
+        if key:
+            yield rows(*key, total)
+
+    fields = "part long, block long, counts binary"
+    found = texts.mapInArrow(count, fields)
+    for _ in range(3):
+        # At most 64 tasks' tables meet in one group, so no task reads more as the texts grow.
+        group = [(F.col("part") / 64).cast("long").alias("part"), "block"]
+        found = found.select(*group, "counts").repartition("part", "block").sortWithinPartitions("part", "block").mapInArrow(add, fields)
     table = np.zeros((blocks, shape[0] * SIDE // blocks), np.float32)
-    for block, counts in texts.mapInArrow(count, fields).repartition(blocks, "block").mapInArrow(add, fields).toLocalIterator():
-        table[block] = np.frombuffer(counts, np.float32)
+    for _, block, counts in found.toLocalIterator():
+        table[block] += np.frombuffer(counts, np.uint32)
     return table.reshape(shape)
 
 
