@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dealscan import schemas
 from dealscan.functions import columns as C
 from dealscan.plans import catalog as cat
-from dealscan.plans import inventory, leads as lead_plans, listings, market, pricing, scan, valuation
+from dealscan.plans import dossiers, inventory, leads as lead_plans, listings, market, pricing, scan, target_scan as target_scans, valuation
 from dealscan.session import work_path
 from dealscan.sources import guide
 from dealscan.sources import pages as P
@@ -26,6 +26,7 @@ from dealscan.storage import sinks, versioned
 
 CATALOG_MONTH = "2019-06"
 AS_OF_YEAR = 2019
+YEAR_MIN = "2009"
 
 
 def _catalog(t: Tables, month: str = CATALOG_MONTH) -> DataFrame:
@@ -100,32 +101,37 @@ def catalog_raw_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The catalog -----------------------------------------------------------------------------------
 
-def catalog_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Build the month's catalog, publish it as the live catalog, skip an already published month.
+def catalog_refresh(spark: SparkSession, data_dir: str, store: str | None = None, month: str = CATALOG_MONTH,
+                    year_min: str = YEAR_MIN) -> DataFrame:
+    """Build the catalog of ``month`` and publish it as the live catalog; a month already published is read back.
 
     ``store`` names the folder that holds the published catalogs; without it each call has a fresh one.
-    A build that an earlier run finished but did not publish is published now.
+    Requests that no payload answers are written, with the reason, before the month is published, so a
+    published month always has its rejects. Earlier months stay readable.
     """
-    t = Tables(spark, data_dir)
-    base = store or work_path(spark, "catalog")
-    if (versioned.live_version(spark, f"{base}/live") or "").startswith(CATALOG_MONTH):
-        return versioned.read_version(spark, f"{base}/live")
-    catalog, rejects = cat.build_catalog(t.seed, t.price_payloads, "2009", CATALOG_MONTH)
-    months = f"{base}/months"
-    built = sinks.month_once(spark, months, CATALOG_MONTH,
-                             lambda: catalog.select(*cat.CATALOG_COLUMNS, "model_id", "year_code"))
-    if built:
-        rejects.write.parquet(f"{base}/rejects/month={CATALOG_MONTH}/attempt={uuid.uuid4().hex}")
-    versioned.publish(spark, sinks.read_month(spark, months, CATALOG_MONTH), f"{base}/live", f"{CATALOG_MONTH}-{uuid.uuid4().hex[:8]}")
-    return versioned.read_version(spark, f"{base}/live")
-
-
-def catalog_month_once(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Build the month's catalog only when ``store`` has no complete build of it; report the months."""
+    return _published_catalog(spark, data_dir, store or work_path(spark, "catalog"), month, year_min) \
+        .select(*cat.CATALOG_COLUMNS, "model_id", "year_code")
+
+
+def _published_catalog(spark: SparkSession, data_dir: str, store: str, month: str = CATALOG_MONTH, year_min: str = YEAR_MIN) -> DataFrame:
+    """One version of the published catalog, built first if the month has none."""
+    base = f"{store}/live"
+    published = [v for v in versioned.readable_versions(spark, base) if v.startswith(f"{month}-")]
+    if not published:
+        t = Tables(spark, data_dir)
+        catalog, rejects = cat.build_catalog(t.seed, t.price_payloads, year_min, month, read_both=True)
+        attempt = uuid.uuid4().hex[:8]
+        rejects.write.parquet(f"{store}/rejects/month={month}/attempt={attempt}")
+        published = [versioned.publish(spark, catalog, base, f"{month}-{attempt}", keep_old=True)]
+    return versioned.read_version(spark, base, published[0])
+
+
+def catalog_month_once(spark: SparkSession, data_dir: str, store: str | None = None, month: str = CATALOG_MONTH) -> DataFrame:
+    """Build the catalog of ``month`` only when ``store`` has no complete build of it; report the months."""
     t = Tables(spark, data_dir)
     base = store or work_path(spark, "catalog_months")
-    catalog, _ = cat.build_catalog(t.seed, t.price_payloads, "2009", CATALOG_MONTH)
-    built = {CATALOG_MONTH: sinks.month_once(spark, base, CATALOG_MONTH, lambda: catalog.select(*cat.CATALOG_COLUMNS))}
+    catalog, _ = cat.build_catalog(t.seed, t.price_payloads, YEAR_MIN, month)
+    built = {month: sinks.month_once(spark, base, month, lambda: catalog.select(*cat.CATALOG_COLUMNS))}
     frames = [sinks.read_month(spark, base, m).select(F.lit(m).alias("month"))
               for m in sinks.built_months(spark, base)]
     allm = frames[0]
@@ -216,6 +222,11 @@ def first_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.first_page_links(Tables(spark, data_dir).search_pages, 4)
 
 
+def first_year_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First request of every search for each first model year from 2012 to 2019."""
+    return listings.first_year_searches(Tables(spark, data_dir).search_pages)
+
+
 def search_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards seen, recent and undated per searched model."""
     return listings.search_run_counts(Tables(spark, data_dir).search_pages, 30)
@@ -348,6 +359,11 @@ def time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.time_to_sale(Tables(spark, data_dir).ad_history)
 
 
+def price_drop_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the median fall of the asking price of ads that left the scans."""
+    return market.price_drop_to_sale(Tables(spark, data_dir).ad_history)
+
+
 def market_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pricing branches, leads and mean gap per model and year."""
     return market.market_gap_summary(Tables(spark, data_dir).ad_history)
@@ -396,14 +412,25 @@ def dealer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_plans.dealer_inventory(Tables(spark, data_dir).ad_history)
 
 
+def _snapshot_leads(spark: SparkSession, stored: DataFrame, **limits) -> DataFrame:
+    result = lead_plans.leads(stored, **limits)
+    path = sinks.snapshot_csv(result, work_path(spark, "leads"), _last_day(stored, "fetch_datetime"))
+    return sinks.read_csv(spark, path, result.schema).orderBy("price_diff", "ad_id")
+
+
 def leads(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
     """Ranked bargains, also written as a snapshot dated by the last run.
 
     ``limits`` are those of :func:`dealscan.plans.leads.leads`: models, mileage, year and gap.
     """
-    stored = Tables(spark, data_dir).ad_history
-    result = lead_plans.leads(stored, **limits)
-    path = sinks.snapshot_csv(result, work_path(spark, "leads"), _last_day(stored, "fetch_datetime"))
+    return _snapshot_leads(spark, Tables(spark, data_dir).ad_history, **limits)
+
+
+def lead_dossiers(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
+    """Each lead with its captured offer, price history and seller, also written as a snapshot dated by the last run."""
+    t = Tables(spark, data_dir)
+    result = dossiers.dossiers(t.ad_history, t.ad_pages, **limits)
+    path = sinks.snapshot_csv(result, work_path(spark, "dossiers"), _last_day(t.ad_history, "fetch_datetime"))
     return sinks.read_csv(spark, path, result.schema).orderBy("price_diff", "ad_id")
 
 
@@ -439,6 +466,51 @@ def ads_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.select(*schemas.AD_COLUMNS)
 
 
+def target_scan(spark: SparkSession, data_dir: str, start: int = 0, days: int = 30, store: str | None = None) -> DataFrame:
+    """Priced ads of the target models' searches, from the target at position ``start`` on.
+
+    ``store`` is the folder of one scan: a scan that stopped goes on where it stopped, and models already scanned are read
+    back. Targets without a search are written there too, as are cards that cannot become an ad.
+    """
+    t = Tables(spark, data_dir)
+    base = store or work_path(spark, "target_scan")
+    target_scans.targets_without_search(t.targets, t.search_pages, start).write.parquet(f"{base}/without_search/attempt={uuid.uuid4().hex}")
+    target_scans.scan_targets(t.targets, t.search_pages, t.ad_pages, _catalog(t), base, start, days)
+    return target_scans.scanned_ads(spark, base, t.targets, start).drop("run_ts")
+
+
+def scan_to_leads(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """A whole run: scan the targets, merge the ads into the stored ones, drop delisted ads, and rank the leads.
+
+    ``store`` holds the scan and the published stored ads; a second run over the same captures changes neither.
+    """
+    t = Tables(spark, data_dir)
+    base = store or work_path(spark, "scan_to_leads")
+    target_scan(spark, data_dir, store=f"{base}/scan")
+    ads = f"{base}/stored_ads"
+    stored = versioned.read_version(spark, ads) if versioned.live_version(spark, ads) else t.ad_history
+    merged = target_scans.merge_scan(
+        stored, target_scans.scanned_ads(spark, f"{base}/scan", t.targets), listings.active_ad_ids(t.search_pages),
+        listings.scanned_models(target_scans.target_pages(t.search_pages, target_scans.wanted_searches(t.targets))))
+    versioned.publish(spark, merged, ads)
+    return _snapshot_leads(spark, versioned.read_version(spark, ads))
+
+
+def stored_ads_reprice(spark: SparkSession, data_dir: str, store: str | None = None, catalog_store: str | None = None) -> DataFrame:
+    """Current ads priced anew from the published catalog, with the gap before and after.
+
+    The job reads one version of the catalog in ``catalog_store`` throughout (the month is built only if it was never
+    published) and publishes the repriced ads, all columns, in ``store``.
+    """
+    catalog = _published_catalog(spark, data_dir, catalog_store or work_path(spark, "catalog"))
+    base = store or work_path(spark, "repriced_ads")
+    stored = versioned.read_version(spark, base).select(*schemas.STORED_AD_COLUMNS) if versioned.live_version(spark, base) \
+        else Tables(spark, data_dir).ad_history
+    versioned.publish(spark, pricing.reprice(inventory.ad_latest(stored), catalog), base)
+    return versioned.read_version(spark, base).select(
+        "ad_id", "car_price", "fipe_price_exact", "fipe_price_min", "fipe_price_max", "old_price_diff", "price_diff")
+
+
 def inventory_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored ads merged with the latest scan, deduplicated and pruned, published as a new version."""
     t = Tables(spark, data_dir)

@@ -22,6 +22,25 @@ def latest_rows(df: DataFrame, key="ad_id", newest: str = "run_ts", lowest: str
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def exact_medians(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``key`` and the exact median of ``value`` per key as ``name``: the middle value, or the mean of the two middle ones.
+
+    Equal values are counted before the shuffle to the keys, and running
+    counts find the middle, so no task holds a key's values in memory.
+    Null values do not count.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(key)
+    upto = F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counts.withColumn("_upto", upto).withColumn("_all", F.sum("_n").over(group))
+    low, high = (F.col("_all") + 1) / 2, F.col("_all") / 2 + 1
+
+    def holds(place: Column) -> Column:
+        return (F.col("_upto") - F.col("_n") < F.floor(place)) & (F.floor(place) <= F.col("_upto"))
+
+    return placed.where(holds(low) | holds(high)).groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias(name))
+
+
 def global_rank(df: DataFrame, order_cols, name: str = "rank", partitions: int | None = None) -> DataFrame:
     """1-based row number over the whole frame in ``order_cols`` order, without a single-task window.
 

@@ -32,9 +32,12 @@ def catalog_requests(seed: DataFrame, payloads: DataFrame, year_min: str = "2009
 
 
 def build_catalog(seed: DataFrame, payloads: DataFrame, year_min: str = "2009",
-                  month: str = "2019-06") -> tuple[DataFrame, DataFrame]:
+                  month: str = "2019-06", read_both: bool = False) -> tuple[DataFrame, DataFrame]:
     """The month's catalog and the rejected requests.
 
+    With ``read_both`` the requests are kept on shared storage, so that a job
+    that uses both results parses the payloads once.
+
     A request is rejected when its brand id is unknown or when no usable
     payload with a name and a price answers it. Engine and gearbox come from
     the trim name as captured, before it is upper-cased.
@@ -43,6 +46,8 @@ def build_catalog(seed: DataFrame, payloads: DataFrame, year_min: str = "2009",
     reason = (F.when(F.col("marca").isNull(), F.lit("unknown brand"))
               .when(F.col("p_name").isNull() | F.col("p_preco").isNull(), F.lit("no usable payload")))
     req = req.withColumn("reject_reason", reason)
+    if read_both:
+        req = req.checkpoint()
     good = req.where(F.col("reject_reason").isNull())
     catalog = good.select(
         "marca",

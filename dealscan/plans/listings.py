@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealscan.functions import columns as C
@@ -119,10 +119,27 @@ def search_page_plan(pages: DataFrame, per_page: int = 50) -> DataFrame:
     counts = latest.where(F.col("total").isNotNull()).dropDuplicates(["brand", "model_code"])
     counts = counts.withColumn("pages", P.pages_for_total(F.col("total"), per_page))
     planned = counts.select("brand", "model_code", F.explode(F.sequence(F.lit(1), F.col("pages"))).alias("page"))
+    return planned.select("brand", "model_code", F.col("page").cast("int").alias("page"),
+                          search_url(F.col("page"), F.lit(28)).alias("url"))
+
+
+def search_url(page: Column, year_code: Column) -> Column:
+    """Address of a result page of the search for ``brand`` and ``model_code``."""
     site_brand = F.lower(F.regexp_replace(F.col("brand"), r"^(GM-|VW-)", ""))
-    url = F.concat(F.lit(SEARCH_URL_PREFIX), site_brand, F.lit("/"), F.col("model_code"),
-                   F.lit("?o="), F.col("page").cast("string"), F.lit("&re=28"))
-    return planned.select("brand", "model_code", F.col("page").cast("int").alias("page"), url.alias("url"))
+    return F.concat(F.lit(SEARCH_URL_PREFIX), site_brand, F.lit("/"), F.col("model_code"),
+                    F.lit("?o="), page.cast("string"), F.lit("&re="), year_code.cast("string"))
+
+
+def first_year_searches(pages: DataFrame, first: int = 2012, last: int = 2019) -> DataFrame:
+    """The first request of every search for each first model year, so that a scan can skip older cars.
+
+    The site counts years from 30 for 2012. A search whose result count was
+    never read is planned too.
+    """
+    searches = pages.select("brand", "model_code").distinct()
+    years = searches.withColumn("first_year", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    code = F.col("first_year") - F.lit(2012 - 30)
+    return years.select("brand", "model_code", "first_year", code.cast("string").alias("year_code"), search_url(F.lit(1), code).alias("url"))
 
 
 def first_page_links(pages: DataFrame, max_page: int = 4, link_class: str = P.CARD_CLASS) -> DataFrame:
@@ -148,6 +165,13 @@ def search_run_counts(pages: DataFrame, days: int = 30) -> DataFrame:
 
 TARGETS_FROM_POSITION_SQL = "SELECT pos, model_code FROM targets WHERE pos >= 0"
 
+FIRST_YEAR_SEARCHES_SQL = """
+SELECT brand, model_code, CAST(y AS INTEGER) AS first_year, CAST(y - 1982 AS VARCHAR) AS year_code,
+  'https://ads.example.com/autos-e-pecas/carros/' || lower(regexp_replace(brand, '^(GM-|VW-)', '')) || '/' || model_code
+    || '?o=1&re=' || (y - 1982) AS url
+FROM (SELECT DISTINCT brand, model_code FROM search_pages), range(2012, 2020) AS years(y)
+"""
+
 MODEL_CODE_ALIASES_SQL = """
 WITH t AS (SELECT pos, model_code, lower(trim(model_code)) AS code FROM targets), a AS (
   SELECT *, CASE code WHEN 'ka+' THEN 'ka-mais' WHEN 'ka-mais' THEN 'ka+'

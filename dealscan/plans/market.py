@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscan import schemas
-from dealscan.operators.rank import latest_rows
+from dealscan.operators.rank import exact_medians, latest_rows
+from dealscan.operators.sizing import broadcast_if_small
 from dealscan.plans.leads import lead_filter
 from dealscan.plans.pricing import price_gap
 
@@ -208,8 +209,46 @@ def time_to_sale(stored: DataFrame, last_day=None, band_edges=(-6000, 0, 6000),
     )
 
 
+def left_scans(stored: DataFrame) -> DataFrame:
+    """``ad_id`` and newest ``car_model_code`` of ads last seen before the last run of that model."""
+    newest = F.max_by("car_model_code", F.struct(F.col("run_ts"), -F.col("src_ord")))
+    per_ad = stored.groupBy("ad_id").agg(newest.alias("car_model_code"), F.max("fetch_datetime").alias("_seen"))
+    last_run = broadcast_if_small(stored.groupBy("car_model_code").agg(F.max("fetch_datetime").alias("_last")))
+    return per_ad.join(last_run, "car_model_code").where("_seen < _last").select("ad_id", "car_model_code")
+
+
+def price_drop_to_sale(stored: DataFrame) -> DataFrame:
+    """Per model, how far asking prices fell between an ad's first and last run, for ads that left the scans.
+
+    The drop is in percent of the first price, negative if the price rose. The
+    medians are exact; the second one covers only ads whose price was cut.
+    """
+    history = price_history(stored).where(F.col("first_price") > 0)
+    first, last = F.col("first_price").cast("double"), F.col("last_price").cast("double")
+    drops = left_scans(stored).join(history, "ad_id").select("car_model_code", (100 * (first - last) / first).alias("drop")).checkpoint()
+    counts = drops.groupBy("car_model_code").agg(F.count(F.lit(1)).alias("ads"), F.count_if(F.col("drop") > 0).alias("cut_ads"))
+    return counts.join(exact_medians(drops, "car_model_code", "drop", "median_drop_pct"), "car_model_code") \
+        .join(exact_medians(drops.where("drop > 0"), "car_model_code", "drop", "median_cut_pct"), "car_model_code", "left")
+
+
 # Reference answers in plain SQL over a table ``ad_history`` (default parameters).
 
+PRICE_DROP_TO_SALE_SQL = """
+WITH h AS (SELECT DISTINCT * FROM ad_history),
+newest AS (SELECT ad_id, arg_max(car_model_code, (run_ts, -src_ord)) AS car_model_code, max(fetch_datetime) AS seen FROM h GROUP BY ad_id),
+runs AS (SELECT car_model_code, max(fetch_datetime) AS last_run FROM h GROUP BY car_model_code),
+prices AS (
+  SELECT ad_id, CAST(arg_min(car_price, (run_ts, src_ord)) AS DOUBLE) AS first_price, CAST(arg_max(car_price, (run_ts, src_ord)) AS DOUBLE) AS last_price
+  FROM h WHERE car_price IS NOT NULL GROUP BY ad_id
+), drops AS (
+  SELECT car_model_code, 100 * (first_price - last_price) / first_price AS fall
+  FROM newest JOIN runs USING (car_model_code) JOIN prices USING (ad_id) WHERE seen < last_run AND first_price > 0
+)
+SELECT car_model_code, count(*) AS ads, count(*) FILTER (fall > 0) AS cut_ads, median(fall) AS median_drop_pct,
+  median(fall) FILTER (fall > 0) AS median_cut_pct
+FROM drops GROUP BY car_model_code
+"""
+
 AD_AGES_SQL = """
 SELECT src_ord, ad_id, car_year, CAST(2019 - car_year AS INTEGER) AS idade FROM ad_history
 """

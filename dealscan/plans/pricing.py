@@ -70,6 +70,17 @@ def band_prices(ads: DataFrame, catalog: DataFrame) -> DataFrame:
     return a.join(bands, cond, "left").drop("_m", "_c", "_a", "_p", "_t", "_price_code", "_ano")
 
 
+def reprice(current: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Current ads with guide prices from ``catalog`` in place of their old ones, and the gap under both.
+
+    An ad that the catalog does not price has no guide prices afterwards.
+    """
+    old = price_gap(current).withColumnRenamed("price_diff", "old_price_diff").drop("priced_by")
+    priced = band_prices(exact_prices(old, catalog).drop("best_name"), catalog)
+    guides = {name: F.col(f"{name}_new") for name in ("fipe_price_exact", "fipe_price_min", "fipe_price_max")}
+    return price_gap(priced.withColumns(guides).drop(*[f"{name}_new" for name in guides])).drop("priced_by")
+
+
 def price_gap(df: DataFrame, price: str = "car_price", exact: str = "fipe_price_exact",
               band_min: str = "fipe_price_min") -> DataFrame:
     """Adds ``price_diff`` and ``priced_by``.

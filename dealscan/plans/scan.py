@@ -82,12 +82,21 @@ def ads_from_pages(search_pages: DataFrame, ad_pages: DataFrame, catalog: DataFr
                    days: int = 30) -> tuple[DataFrame, DataFrame]:
     """The 16 ad columns for each recent card whose latest ad page yields an offer and a price.
 
+    Returns the ads and the rejected cards with their reason (see :func:`ads_from_cards`).
+    """
+    return ads_from_cards(recent_scan_cards(search_pages, days), ad_pages, catalog)
+
+
+def ads_from_cards(cards: DataFrame, ad_pages: DataFrame, catalog: DataFrame,
+                   keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """The 16 ad columns, the run time and the card columns ``keep`` for each card that can become an ad.
+
     Brand and model come from the search, not from the ad; the run day is
-    the search page's capture day. Returns the ads and the rejected cards
-    with their reason.
+    the search page's capture day. A card whose ad was not captured, or whose
+    page has no offer or no price, comes back as a reject with its reason.
     """
     # The cards feed the page filter, the join and the rejects: compute them once.
-    cards = listings.card_captures(recent_scan_cards(search_pages, days), ad_pages).checkpoint()
+    cards = listings.card_captures(cards, ad_pages).checkpoint()
     details = pages_for_captures(ad_pages, cards.where(F.col("capture_id").isNotNull()))
     d = details.select("capture_id", *[c for c in P.OFFER_FIELDS if c != "brand"],
                        F.col("brand").alias("offer_brand"), F.col("reject_reason").alias("page_reject"),
@@ -114,6 +123,7 @@ def ads_from_pages(search_pages: DataFrame, ad_pages: DataFrame, catalog: DataFr
         "ad_link",
         F.to_date("captured_at").alias("fetch_datetime"),
         F.col("captured_at").alias("run_ts"),
+        *keep,
     )
     priced = pricing.exact_prices(ads.checkpoint(), catalog)
     priced = pricing.band_prices(priced, catalog)
@@ -124,9 +134,10 @@ def ads_from_pages(search_pages: DataFrame, ad_pages: DataFrame, catalog: DataFr
         F.col("fipe_price_max_new").alias("fipe_price_max"),
         *[F.col(c) for c in schemas.AD_COLUMNS[11:]],
         "run_ts",
+        *keep,
     )
     rejects = joined.where(F.col("reject").isNotNull()).select(
-        "url", "captured_at", "pos", "ad_id", "ad_link", "capture_id", F.col("reject").alias("reject_reason"))
+        "url", "captured_at", "pos", "ad_id", "ad_link", "capture_id", F.col("reject").alias("reject_reason"), *keep)
     return out, rejects
 
 

@@ -48,6 +48,12 @@ def live_version(spark: SparkSession, base: str) -> str | None:
     return state["live"] if state else None
 
 
+def readable_versions(spark: SparkSession, base: str) -> list[str]:
+    """Labels of the versions that can be read, the live one first."""
+    state = current_pointer(spark, base)
+    return [state["live"], *reversed(state.get("kept", []))] if state else []
+
+
 def publish(spark: SparkSession, df: DataFrame, base: str, label: str | None = None,
             keep_old: bool = False) -> str:
     """Write ``df`` as a new version and make it the live one; returns its label."""

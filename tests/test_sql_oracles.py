@@ -26,6 +26,8 @@ CASES = {
     "dealer_inventory": (jobs.dealer_inventory, leads.DEALER_INVENTORY_SQL),
     "seller_price_cuts": (jobs.seller_price_cuts, market.SELLER_PRICE_CUTS_SQL),
     "model_depreciation": (jobs.model_depreciation, market.MODEL_DEPRECIATION_SQL),
+    "price_drop_to_sale": (jobs.price_drop_to_sale, market.PRICE_DROP_TO_SALE_SQL),
+    "first_year_searches": (jobs.first_year_searches, listings.FIRST_YEAR_SEARCHES_SQL),
     "time_to_sale": (jobs.time_to_sale, market.TIME_TO_SALE_SQL),
 }
 
