@@ -430,8 +430,10 @@ def lead_dossiers(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
     """Each lead with its captured offer, price history and seller, also written as a snapshot dated by the last run."""
     t = Tables(spark, data_dir)
     result = dossiers.dossiers(t.ad_history, t.ad_pages, **limits)
-    path = sinks.snapshot_csv(result, work_path(spark, "dossiers"), _last_day(t.ad_history, "fetch_datetime"))
-    return sinks.read_csv(spark, path, result.schema).orderBy("price_diff", "ad_id")
+    # Parquet, as a text file cannot tell an empty description from none.
+    path = f"{work_path(spark, 'dossiers')}/{_last_day(t.ad_history, 'fetch_datetime')}"
+    result.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).orderBy("price_diff", "ad_id")
 
 
 # Pricing against the catalog -------------------------------------------------------------------

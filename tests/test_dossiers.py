@@ -34,9 +34,9 @@ def test_dossiers(spark, data_root, table):
     assert [(r.price_diff, r.ad_id) for r in rows] == [(e["price_diff"], e["ad_id"]) for e in expected]
 
 
-def test_snapshots_keep_text_as_it_was(spark, tmp_path):
+def test_text_snapshots_keep_text_but_for_empty_text(spark, tmp_path):
     # Made up for the test: what sellers type into descriptions.
     texts = ["two\nlines", "carriage\r\nreturn", "👍🏽 único dono", 'said "ok", twice', " blanks ", "", None, "back\\slash", "\n"]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     path = sinks.snapshot_csv(rows, str(tmp_path), "2019-06-30")
-    assert {r.id: r.text for r in sinks.read_csv(spark, path, rows.schema).collect()} == dict(enumerate(texts))
+    assert {r.id: r.text for r in sinks.read_csv(spark, path, rows.schema).collect()} == {i: t or None for i, t in enumerate(texts)}
