@@ -5,44 +5,32 @@ standard library's ``difflib`` (``a`` the catalog name, ``b`` the ad name,
 no junk heuristic). Every catalog name is a candidate for every ad name, and
 the best one scoring at least ``cutoff`` wins, ties to the greatest string.
 
-Scoring every pair would grow with the product of the two vocabularies, so
-candidate pairs come from an exact *prefix filter* instead:
-
-* ``M`` never exceeds the size ``o`` of the multiset intersection of the two
-  names' characters. With ``s`` the shorter and ``l`` the longer length,
-  ``M >= cutoff / 2 * (s + l)`` gives ``o >= cutoff * s`` for the shorter
-  name and, with ``o <= s``, ``o >= cutoff / (2 - cutoff) * l`` for the
-  longer one (and the length filter ``s >= cutoff / (2 - cutoff) * l``).
-* Characters become tokens ``(char, occurrence)``, so multisets become
-  sets. With all tokens in one global order (rarest first), two sets that
-  share at least ``t`` tokens share a token within their first
-  ``len - t + 1`` tokens; each name therefore gets a short prefix for the
-  role of the shorter name and a longer one for the role of the longer.
-
-Joining the names' prefix tokens on equality therefore yields every pair
-that can reach the cutoff, and usually only a small fraction of all pairs.
-Those pairs are hash-partitioned and sorted by ad name and scored by
-``difflib`` over Arrow batches (``mapInPandas``), one ad name at a time,
-best candidates first, stopping at the first bound that cannot beat the
-best score found.
-
-When the score of names below the cutoff is wanted too, the names left
-unmatched are searched again with lower thresholds, down to 0; each pass
-only handles the names still open, and each is exact for its threshold.
+No pair of names ever becomes a row. Both vocabularies are packed into
+blocks, and a task compares a block of ad names with a block of catalog
+names. ``M`` cannot exceed the number of characters that two names have in
+common, counted with repeats, so a table of character counts bounds the
+scores of an ad name against a whole block at once. ``difflib`` then scores
+candidates from the highest bound down and stops at the first bound that
+cannot beat the best score found. One row per ad name and block is left to
+aggregate.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealscan.operators.rank import global_rank
 from dealscan.operators.sizing import broadcast_if_small
 
 DEFAULT_CUTOFF = 0.6
+#: Catalog names, and ad names, in a block.
+CANDIDATES_TOGETHER, NAMES_TOGETHER = 2048, 128
 
 
 def ratio(a: str, b: str) -> float:
@@ -50,127 +38,51 @@ def ratio(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-BEST_SCHEMA = "b string, a string, score double"
-
-
-def _best_per_name(threshold: float):
-    """Scores partitions of candidate pairs sorted by ad name: one output row per ad name.
-
-    An ad name's pairs are contiguous in the sorted partition but may span
-    Arrow batches, so the open name and its candidates carry over from one
-    batch to the next. Everything the tasks run is defined inside this
-    closure, so it ships to the Python workers by value.
-    """
-    def best_candidate(sm, b, candidates):
-        # difflib's quick_ratio never undercuts ratio (same formula, more matched characters):
-        # try candidates in falling quick_ratio order and stop once that bound drops below the
-        # best exact score found. Ties in score go to the greatest candidate.
-        sm.set_seq2(b)
-        bounds = []
-        for a in candidates:
-            sm.set_seq1(a)
-            if sm.real_quick_ratio() >= threshold:
-                q = sm.quick_ratio()
-                if q >= threshold:
-                    bounds.append((q, a))
-        bounds.sort(reverse=True)
-        top = None
-        for q, a in bounds:
-            if top is not None and q < top[0]:
+class Block:
+    """Catalog names with their character counts."""
+
+    def __init__(self, names: list[str]):
+        self.names = sorted(names, reverse=True)
+        self.lengths = np.array([len(n) for n in self.names])
+        characters = {c: i for i, c in enumerate(sorted(set("".join(names))))}
+        self.rows = characters
+        self.counts = np.zeros((len(characters), len(names)), np.int32)
+        for place, name in enumerate(self.names):
+            for c, n in Counter(name).items():
+                self.counts[characters[c], place] = n
+
+    def bounds(self, name: str) -> np.ndarray:
+        """What no score of ``name`` against each catalog name can exceed."""
+        met = [(self.rows[c], n) for c, n in Counter(name).items() if c in self.rows]
+        common = np.zeros(len(self.names), np.int64)
+        for row, n in met:
+            common += np.minimum(self.counts[row], n)
+        total = self.lengths + len(name)
+        return np.where(total > 0, 2.0 * common / np.maximum(total, 1), 1.0)
+
+    def best(self, name: str, least: float) -> tuple[float, str] | None:
+        """The best score of at least ``least`` and the greatest name that has it."""
+        bounds = self.bounds(name)
+        matcher, top = SequenceMatcher(None, "", name, autojunk=False), None
+        # Names are in falling order, and a stable sort keeps them so within equal bounds.
+        for place in np.argsort(-bounds, kind="stable").tolist():
+            if bounds[place] < (top[0] if top else least):
                 break
-            sm.set_seq1(a)
-            r = sm.ratio()
-            if r >= threshold and (top is None or (r, a) > top):
-                top = (r, a)
+            matcher.set_seq1(self.names[place])
+            found = matcher.ratio(), self.names[place]
+            if found[0] >= least and (top is None or found > top):
+                top = found
         return top
 
-    def run(batches):
-        sm = SequenceMatcher(None, autojunk=False)
-        out_b, out_a, out_s = [], [], []
-        current, cands = None, []
-
-        def close():
-            top = best_candidate(sm, current, cands)
-            if top is not None:
-                out_b.append(current)
-                out_a.append(top[1])
-                out_s.append(top[0])
-
-        for pdf in batches:
-            for a, b in zip(pdf["a"], pdf["b"]):
-                if b != current:
-                    if current is not None:
-                        close()
-                    current, cands = b, []
-                cands.append(a)
-            if out_b:
-                yield pd.DataFrame({"b": out_b, "a": out_a, "score": pd.Series(out_s, dtype="float64")})
-                out_b, out_a, out_s = [], [], []
-        if current is not None:
-            close()
-        if out_b:
-            yield pd.DataFrame({"b": out_b, "a": out_a, "score": pd.Series(out_s, dtype="float64")})
-    return run
-
-
-def _min_overlap_fraction(cutoff: float) -> float:
-    return cutoff / (2.0 - cutoff)
-
-
-def _prefix_length(length, frac: float):
-    """``l - floor(frac * l) + 1`` tokens, capped at ``l``; a lower bound only widens the prefix."""
-    t = F.floor(length * F.lit(frac) - F.lit(1e-9))
-    return F.least(length, length - t + 1).cast("int")
-
-
-def _tokens(names: DataFrame, side: str) -> DataFrame:
-    """Each name with its ``(char, occurrence)`` tokens."""
-    with_chars = names.select("s", F.regexp_extract_all(F.col("s"), F.lit("(?s)."), 0).alias("chars"))
-    chars = F.col("chars")
-    toks = F.transform(chars, lambda c, i: F.concat(
-        c, F.lit("\u0001"),
-        F.size(F.filter(F.slice(chars, 1, i + 1), lambda y: y == c)).cast("string")))
-    return with_chars.select(F.lit(side).alias("side"), "s", F.size(chars).alias("len"),
-                             F.explode(toks).alias("tok"))
-
-
-def _ordered_tokens(names: DataFrame, side: str, ranks: DataFrame) -> DataFrame:
-    """Each name with its tokens as one ascending array of global ranks (rarest first)."""
-    toks = _tokens(names, side)
-    return toks.join(ranks, "tok").groupBy("side", "s", "len").agg(
-        F.array_sort(F.collect_list("r")).alias("ts"))
-
-
-def _prefixed(ordered: DataFrame, role_frac: float, name: str, length: str, pref: str) -> DataFrame:
-    """One row per prefix token of each name, carrying the whole prefix for one-time emission."""
-    p = F.slice(F.col("ts"), 1, _prefix_length(F.col("len"), role_frac))
-    return ordered.select(F.col("s").alias(name), F.col("len").alias(length), p.alias(pref)) \
-        .select(name, length, pref, F.explode(pref).alias("tok"))
-
-
-def _candidate_pairs(b_ord: DataFrame, a_ord: DataFrame, threshold: float) -> DataFrame:
-    """Every (candidate, ad name) pair that can score at least ``threshold``, each exactly once.
-
-    A pair sharing several prefix tokens meets once per shared token in the
-    token join; it is kept only at the first token its two prefixes share
-    (both prefixes follow the same global order), so no dedupe shuffle is
-    needed.
-    """
-    frac = _min_overlap_fraction(threshold)
-    length_ok = F.least("la", "lb") >= F.lit(frac) * F.greatest("la", "lb") - F.lit(1e-9)
-    first_shared = F.array_min(F.array_intersect(F.col("pb"), F.col("pa"))) == F.col("tok")
-    # Ad name as the shorter one (short prefix) against candidates as the longer, and the reverse.
-    b_short = _prefixed(b_ord, threshold, "b", "lb", "pb").join(_prefixed(a_ord, frac, "a", "la", "pa"), "tok") \
-        .where(F.col("lb") <= F.col("la"))
-    a_short = _prefixed(b_ord, frac, "b", "lb", "pb").join(_prefixed(a_ord, threshold, "a", "la", "pa"), "tok") \
-        .where(F.col("la") < F.col("lb"))
-    return b_short.unionByName(a_short).where(length_ok & first_shared & (F.col("a") != F.col("b"))) \
-        .select("a", "b")
+
+def _blocks(names: DataFrame, size: int, key: str, column: str) -> tuple[DataFrame, int]:
+    """Names dealt by hash to blocks of about ``size``, and how many blocks there are."""
+    count = -(-names.count() // size)
+    return names.groupBy(F.pmod(F.xxhash64("s"), F.lit(max(count, 1))).alias(key)).agg(F.collect_list("s").alias(column)), count
 
 
 def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEFAULT_CUTOFF,
-                 partitions: int | None = None, full_scores: bool = False,
-                 floors: tuple = (0.0,)) -> DataFrame:
+                 full_scores: bool = False) -> DataFrame:
     """For each distinct ad name, the best candidate name and its score.
 
     ``ad_names`` has a column ``name`` (null is treated as the empty name);
@@ -178,54 +90,33 @@ def best_matches(ad_names: DataFrame, candidates: DataFrame, cutoff: float = DEF
     ``best_name`` is null when the best score is below ``cutoff``.
 
     Without ``full_scores`` only pairs that can reach ``cutoff`` are scored,
-    and the score of a name with no such pair is null. With it, names left
-    without a match are searched again at each lower threshold of
-    ``floors`` (ending at 0, where every pair sharing a character is a
-    candidate), so every name gets its exact best score: at threshold ``t``
-    all pairs scoring ``t`` or more are found, hence a best found score of
-    at least ``t`` is the best overall. A name sharing no character with any
-    candidate scores 0.
+    and the score of a name with no such pair is null. With it every name
+    gets its exact best score; it is null only if there are no candidates.
     """
-    spark = ad_names.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Both vocabularies are read several times below; checkpointing them once (to the
-    # shared checkpoint folder) keeps their upstream scans from running again each time.
+    # Both vocabularies are counted and then packed; keeping them saves their scans from running twice.
     b_names = ad_names.select(F.coalesce(F.col("name"), F.lit("")).alias("s")).distinct().checkpoint()
-    a_names = candidates.where(F.col("name").isNotNull()).select(F.col("name").alias("s")) \
-        .distinct().checkpoint()
-
-    # Identical names score 1, the highest possible score.
-    exact = b_names.join(a_names, "s").select(F.col("s").alias("b"), F.struct(
-        F.lit(1.0).alias("score"), F.col("s").alias("a")).alias("m"))
-
-    toks = _tokens(b_names, "b").unionByName(_tokens(a_names, "a"))
-    # Tokens ranked once in the global order (rarest first, ties by text): prefixes become
-    # sorted integer arrays and the token join an integer equi-join.
-    freq = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
-    ranks = broadcast_if_small(global_rank(freq, ["f", "tok"], "r").select("tok", "r").checkpoint())
-    a_ord = _ordered_tokens(a_names, "a", ranks).checkpoint()
-    pending = b_names.join(exact.select(F.col("b").alias("s")), "s", "left_anti").checkpoint()
-
-    found = [exact]
-    # The last threshold is always 0, so no name is left open when full scores are wanted.
-    lower = sorted({t for t in floors if 0.0 < t < cutoff} | {0.0}, reverse=True) if full_scores else []
-    for threshold in [cutoff] + lower:
-        # The token join multiplies rows (every pair once per shared prefix token), so the ad
-        # names are spread over all partitions first; AQE would otherwise coalesce this small
-        # input into one or two tasks.
-        b_ord = _ordered_tokens(pending, "b", ranks).repartition(n, "s")
-        pairs = _candidate_pairs(b_ord, a_ord, threshold).repartition(n, "b").sortWithinPartitions("b")
-        best = pairs.mapInPandas(_best_per_name(threshold), BEST_SCHEMA) \
-            .select("b", F.struct("score", "a").alias("m")).checkpoint()
-        found.append(best)
-        pending = pending.join(best.select(F.col("b").alias("s")), "s", "left_anti").checkpoint()
-
-    best = found[0]
-    for f in found[1:]:
-        best = best.unionByName(f)
+    a_names = candidates.where(F.col("name").isNotNull()).select(F.col("name").alias("s")).distinct().checkpoint()
+    blocks, count = _blocks(a_names, CANDIDATES_TOGETHER, "block", "candidates")
+    names, groups = _blocks(b_names, NAMES_TOGETHER, "group", "names")
+    least = 0.0 if full_scores else cutoff
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, block = None, None
+        for batch in batches:
+            for number, wanted, packed in zip(*(batch[c] for c in ("block", "names", "candidates"))):
+                if number != last:
+                    last, block = number, Block(packed.as_py())
+                found = [(name, *(block.best(name, least) or (None, None))) for name in wanted.as_py()]
+                b, scores, a = zip(*[f for f in found if f[1] is not None] or [(None, None, None)])
+                if b[0] is not None:
+                    yield pa.RecordBatch.from_arrays([pa.array(b), pa.array(a), pa.array(scores)], ["b", "a", "score"])
+
+    # A few rows with much work each: they are dealt evenly, and by number, so that none are merged into one task.
+    work = names.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(count, 1) - 1)))) \
+        .repartition(max(min(groups * count, 10 * ad_names.sparkSession.sparkContext.defaultParallelism), 1))
+    best = work.join(broadcast_if_small(blocks), "block").select("block", "names", "candidates") \
+        .mapInArrow(score, "b string, a string, score double") \
+        .groupBy("b").agg(F.max(F.struct("score", "a")).alias("m")).checkpoint()
     out = b_names.join(best, b_names.s == best.b, "left")
-    score = F.col("m.score")
-    if full_scores and a_names.limit(1).count() > 0:
-        score = F.coalesce(score, F.lit(0.0))
     best_name = F.when(F.col("m.score") >= F.lit(cutoff), F.col("m.a"))
-    return out.select(F.col("s").alias("name"), best_name.alias("best_name"), score.alias("score"))
+    return out.select(F.col("s").alias("name"), best_name.alias("best_name"), F.col("m.score").alias("score"))
