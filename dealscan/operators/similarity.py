@@ -30,7 +30,7 @@ from dealscan.operators.sizing import broadcast_if_small
 
 DEFAULT_CUTOFF = 0.6
 #: Catalog names, and ad names, in a block.
-CANDIDATES_TOGETHER, NAMES_TOGETHER = 2048, 128
+CANDIDATES_TOGETHER, NAMES_TOGETHER = 2048, 32
 
 
 def ratio(a: str, b: str) -> float:
