@@ -560,4 +560,10 @@ def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ads that offer one car again under a new id, among scanned pages and pages captured later."""
     t = Tables(spark, data_dir)
-    return valuation.reposts(P.ad_offers(t.ad_pages.unionByName(t.repost_pages)))
+    return valuation.reposts(valuation.captured_offers(t.ad_pages, t.repost_pages))
+
+
+def reposted_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars followed through their reposts: days for sale and price change over all their ads."""
+    t = Tables(spark, data_dir)
+    return valuation.reposted_cars(t.ad_pages, t.repost_pages)

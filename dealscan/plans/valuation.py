@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscan import schemas
-from dealscan.functions.columns import digits_number
+from dealscan.functions.columns import ad_id_from_link, digits_number
+from dealscan.operators.components import components
 from dealscan.operators.rank import global_rank, latest_rows
+from dealscan.operators.sizing import broadcast_if_small
 from dealscan.session import ensure_checkpoint_dir
+from dealscan.sources.pages import ad_offers
 
 FEATURES_CAT = ["car_model_code", "car_power", "car_transmission"]
 FEATURES_NUM = ["car_year", "car_km"]
@@ -82,14 +85,20 @@ WHERE 5 * len(list_intersect(a.words, b.words)) >= 4 * len(list_distinct(a.words
 """
 
 
+def captured_offers(ad_pages: DataFrame, repost_pages: DataFrame) -> DataFrame:
+    """Offer fields of both tables of captures; ``later`` is 0 for the first and 1 for the second."""
+    pages = ad_pages.withColumn("later", F.lit(0)).unionByName(repost_pages.withColumn("later", F.lit(1)))
+    return ad_offers(pages, extra=(F.col("later").alias("later"),))
+
+
 def _described_ads(offers: DataFrame) -> DataFrame:
     """The latest page with a description of each ad whose car is fully known."""
     words = F.array_distinct(F.filter(F.split(F.lower("description"), r"[ \t\r\n]+"), lambda w: w != ""))
     car = [F.lower("brand"), F.lower("model_date"), F.lower("engine_name"), F.regexp_replace("mileage", "[^0-9]", "")]
     pages = offers.select(
-        F.substring_index("url", "-", -1).alias("id"), "capture_id", "captured_at", F.array(*car).alias("car"),
+        F.substring_index("url", "-", -1).alias("id"), "capture_id", "captured_at", F.array(*car).alias("car"), "later",
         digits_number("price", schemas.MONEY.simpleString()).alias("price"), words.alias("words")).where(F.size("words") > 0)
-    newest = Window.partitionBy("id").orderBy(F.desc("captured_at"), F.desc("capture_id"))
+    newest = Window.partitionBy("id").orderBy(F.desc("captured_at"), F.desc("capture_id"), "later")
     return pages.withColumn("n", F.row_number().over(newest)).where("n = 1 and forall(car, c -> coalesce(c, '') <> '')") \
         .select("id", "captured_at", "car", "price", "words")
 
@@ -97,7 +106,7 @@ def _described_ads(offers: DataFrame) -> DataFrame:
 def reposts(offers: DataFrame) -> DataFrame:
     """Pairs of ads for one car: ``ad_id`` (captured first), ``repost_id``, ``similarity``, ``price_change``.
 
-    ``offers`` holds offer fields of ad pages. Two ads are one car if brand, model year, engine and
+    ``offers`` holds offer fields of captures (see :func:`captured_offers`). Two ads are one car if brand, model year, engine and
     mileage agree, all known, and their descriptions share at least 80% of their distinct words, whatever the
     case and spacing. Sorted by hash, such word sets share one of their first n - 0.8 n + 1 words; only ads that do
     are compared. Pages without a description do not count; the price change is null where a price is no number.
@@ -117,3 +126,27 @@ def reposts(offers: DataFrame) -> DataFrame:
         .withColumn("either", F.size("words_a") + F.size("words_b") - F.col("both")).where("5 * both >= 4 * either") \
         .select(F.col("id_a").alias("ad_id"), F.col("id_b").alias("repost_id"), (F.col("both") / F.col("either")).alias("similarity"),
                 (F.col("price_b") - F.col("price_a")).cast(schemas.GAP).alias("price_change"))
+
+
+def reposted_cars(ad_pages: DataFrame, repost_pages: DataFrame) -> DataFrame:
+    """Each car that was put up again under new ad ids: its ads, how long it has been for sale, and how its price moved.
+
+    A car is a chain of reposts, however long. All captures of its ads count, also those without a description; the
+    first and last price come from the captures that have one. Only pages of such ads are parsed for that.
+    """
+    pairs = reposts(captured_offers(ad_pages, repost_pages)).select(F.col("ad_id").alias("a"), F.col("repost_id").alias("b"))
+    cars = components(pairs).toDF("ad_id", "car_id").checkpoint()
+    wanted = broadcast_if_small(cars)
+
+    def pages(table: DataFrame) -> DataFrame:
+        return table.join(wanted.select("ad_id"), ad_id_from_link("url") == F.col("ad_id"), "left_semi")
+
+    captures = captured_offers(pages(ad_pages), pages(repost_pages)).select(
+        ad_id_from_link("url").alias("ad_id"), "captured_at", F.struct("captured_at", "capture_id", "later").alias("order"),
+        digits_number("price", schemas.MONEY.simpleString()).alias("price")).join(wanted, "ad_id")
+    priced = F.when(F.col("price").isNotNull(), F.col("order"))
+    return captures.groupBy("car_id").agg(
+        F.array_sort(F.collect_set("ad_id")).alias("ad_ids"), F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"),
+        F.min_by("price", priced).alias("first_price"), F.max_by("price", priced).alias("last_price")).select(
+            "car_id", "ad_ids", "first_seen", "last_seen", F.datediff("last_seen", "first_seen").alias("days_seen"), "first_price", "last_price",
+            (F.col("last_price") - F.col("first_price")).cast(schemas.GAP).alias("price_change"))

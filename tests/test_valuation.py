@@ -1,14 +1,15 @@
 """The learned fair price (held-out accuracy) and reposted cars (made-up pages, and all pairs in SQL)."""
 
+import json
 from decimal import Decimal
 
 import duckdb
+import pyoracle
 import pytest
 from pyspark.sql import functions as F
 
 from dealscan import jobs
 from dealscan.plans import valuation
-from dealscan.sources.pages import ad_offers
 from dealscan.sources.tables import Tables
 
 
@@ -44,16 +45,45 @@ def test_reposts_pair_one_car_and_not_one_text(spark):
     ]
     offers = spark.createDataFrame(rows, "capture_id long, url string, description string, brand string, model_date string, "
                                          "engine_name string, mileage string, price string") \
-        .withColumn("captured_at", F.timestamp_seconds("capture_id"))
+        .withColumn("captured_at", F.timestamp_seconds("capture_id")).withColumn("later", F.lit(0))
     assert [tuple(r) for r in valuation.reposts(offers).collect()] == [("601", "602", 200 / 201, Decimal("-1000.00"))]
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_reposts_equal_a_comparison_of_all_pairs(spark, data_root, folder, tmp_path):
     t = Tables(spark, f"{data_root}/{folder}")
-    ad_offers(t.ad_pages.unionByName(t.repost_pages)).write.parquet(f"{tmp_path}/offers")
+    valuation.captured_offers(t.ad_pages, t.repost_pages).write.parquet(f"{tmp_path}/offers")
     con = duckdb.connect()
     con.execute(f"CREATE VIEW offers AS SELECT * FROM read_parquet('{tmp_path}/offers/*.parquet')")
     want = con.execute(valuation.REPOSTS_SQL).fetchall()
     got = [tuple(r) for r in jobs.near_duplicate_ads(spark, f"{data_root}/{folder}").collect()]
     assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_cars_are_followed_through_their_reposts(spark, data_root, folder):
+    folder = f"{data_root}/{folder}"
+    cars = {}
+    for pair in jobs.near_duplicate_ads(spark, folder).collect():
+        ids = cars.get(pair.ad_id, {pair.ad_id}) | cars.get(pair.repost_id, {pair.repost_id})
+        cars.update(dict.fromkeys(ids, ids))
+    captures = {}
+    for later, table in enumerate(("ad_pages", "repost_pages")):
+        for r in pyoracle.rows(folder, table):
+            page = pyoracle.Page()
+            page.feed(r["html"])
+            try:
+                price = json.loads(page.script)["makesOffer"]["priceSpecification"]["price"]
+            except (TypeError, KeyError, ValueError):
+                price = None
+            price = str(price).replace(".", "")
+            captures.setdefault(r["url"].split("-")[-1], []).append(
+                (r["captured_at"], r["capture_id"], later, Decimal(price) if price.isdigit() else None))
+    want = {}
+    for ids in cars.values():
+        seen = sorted((c for i in ids for c in captures[i]), key=lambda c: c[:3])
+        prices = [c[3] for c in seen if c[3] is not None] or [None]
+        change = None if prices[0] is None else prices[-1] - prices[0]
+        want[min(ids)] = (sorted(ids), seen[0][0], seen[-1][0], (seen[-1][0].date() - seen[0][0].date()).days, prices[0], prices[-1], change)
+    got = jobs.reposted_cars(spark, folder).collect()
+    assert want and {r.car_id: tuple(r)[1:] for r in got} == want and len(got) == len(want)
