@@ -31,6 +31,11 @@ ASIDE = frozenset("nav footer aside menu dialog".split())
 BOILERPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav\w*"
     r"|newsletter|notices?|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Words that only say how an element is laid out, so that ``ad-slot`` or ``related-posts`` names nothing but boilerplate.
+LAYOUT_WORDS = frozenset("area articles bar block body bottom box button buttons container content form group inner item items left link links list main "
+                         "news page posts right row section signup site slot stories text thread top unit wrapper".split())
+#: Parts of an article that are boilerplate elsewhere: its own header, and figures with their captions.
+OWN_PARTS = frozenset("header figure".split())
 CONTENT_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 NEXT, SIBLING = 0.4, 0.6
 
@@ -51,11 +56,21 @@ class Block:
         return self.bias + prose - 2.5 * share - 0.3
 
 
-def _bias(name: str, attributes: str, layout: bool) -> float:
-    """Evidence of an element itself; names on ``layout`` elements tell what the page has, not what they hold."""
+def _bias(name: str, attributes: str, layout: bool, inherited: float) -> float:
+    """Evidence of an element itself; names on ``layout`` elements tell what the page has, not what they hold.
+
+    Inside an article, a name that holds other words too (``related-work``) only weighs against the evidence of the text.
+    """
+    inside = inherited > 0
     named = " ".join("".join(m) for m in ATTRIBUTE.findall(attributes))
-    if name in BOILERPLATE and not (layout and name == "form") or not layout and BOILERPLATE_NAME.search(named):
+    if name in BOILERPLATE and not (layout and name == "form" or inside and name in OWN_PARTS):
         return -8.0
+    suspects = [] if layout else [set(re.split("[_-]+", n.lower())) for n in named.split() if BOILERPLATE_NAME.search(n)]
+    if inside:
+        suspects = [words for words in suspects if "header" not in words]
+    if suspects:
+        plain = any(all(w in LAYOUT_WORDS or BOILERPLATE_NAME.search(w) for w in words if w) for words in suspects)
+        return inherited - 4 if inside and not plain else -8.0
     return 3.0 if name in CONTENT or CONTENT_NAME.search(named) else 0.0
 
 
@@ -69,7 +84,8 @@ def _biases(elements: list[tuple[str, str, int]]) -> list[float]:
         holds[i] = holds[i] and elements[i][0] != "article" or elements[i][0] in ("html", "body")
     out, aside = [0.0], [False]
     for (name, attributes, parent), layout in zip(elements[1:], holds[1:]):
-        own, inherited = _bias(name, attributes, layout), out[parent]
+        inherited = out[parent]
+        own = _bias(name, attributes, layout, inherited)
         aside.append(name != "main" and (aside[parent] or name in ASIDE))
         lifts = name in CONTENT and not aside[-1] or name == "body"
         out.append(own if own < 0 or lifts or inherited >= 0 and own else inherited)
@@ -127,35 +143,47 @@ def source_side(supply: list[float], edges: dict[tuple[int, int], float]) -> lis
     """The side of each node in a minimum cut.
 
     A node's positive ``supply`` is its capacity from the source, a negative one that to the sink; ``edges``
-    are undirected. Flow goes along shortest paths from nodes with supply left to nodes with demand left.
+    are undirected. Each round finds how far nodes are from those with supply left, and then sends all the flow
+    that shortest paths to nodes with demand can take, so there are few rounds however many nodes there are.
     """
     left, near = list(supply), [{} for _ in supply]
     for (a, b), capacity in edges.items():
         near[a][b] = near[a].get(b, 0) + capacity
         near[b][a] = near[b].get(a, 0) + capacity
     while True:
-        before = {i: i for i, s in enumerate(left) if s > 1e-9}
-        queue, goal = deque(before), None
-        while queue and goal is None:
+        sources = [i for i, s in enumerate(left) if s > 1e-9]
+        distance, queue, reached = dict.fromkeys(sources, 0), deque(sources), False
+        while queue:
             a = queue.popleft()
             for b, capacity in near[a].items():
-                if b not in before and capacity > 1e-9:
-                    before[b] = a
-                    if left[b] < -1e-9:
-                        goal = b
-                        break
+                if capacity > 1e-9 and b not in distance:
+                    distance[b] = distance[a] + 1
+                    reached |= left[b] < -1e-9
                     queue.append(b)
-        if goal is None:
-            return [i in before for i in range(len(left))]
-        path = [goal]
-        while before[path[-1]] != path[-1]:
-            path.append(before[path[-1]])
-        flow = min(-left[goal], left[path[-1]], *(near[a][b] for b, a in zip(path, path[1:])))
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
-        left[goal] += flow
-        left[path[-1]] -= flow
+        if not reached:
+            return [i in distance for i in range(len(left))]
+        # The neighbours of each node still to be tried in this round, the next one last.
+        untried = {i: list(near[i]) for i in distance}
+        for source in sources:
+            path = [source]
+            while path and left[source] > 1e-9:
+                a = path[-1]
+                if left[a] < -1e-9:
+                    flow = min(left[source], -left[a], *(near[x][y] for x, y in zip(path, path[1:])))
+                    for x, y in zip(path, path[1:]):
+                        near[x][y] -= flow
+                        near[y][x] += flow
+                    left[source] -= flow
+                    left[a] += flow
+                    path = [source]
+                elif not untried[a]:
+                    path.pop()
+                    if path:
+                        untried[path[-1]].pop()
+                elif near[a][untried[a][-1]] > 1e-9 and distance.get(untried[a][-1]) == distance[a] + 1:
+                    path.append(untried[a][-1])
+                else:
+                    untried[a].pop()
 
 
 def extract(html: str) -> str:

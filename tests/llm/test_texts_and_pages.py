@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -84,6 +85,27 @@ def test_names_on_elements_around_an_article_do_not_hide_it():
     assert extract(f'<body><form id="search">{article.replace("article", "main")}</form>') == text
 
 
+def test_parts_of_an_article_stay_whatever_their_names():
+    paragraph = "A paragraph of the article, with enough words to be read: and some commas, too."
+    # Made up for the test: parts with names that mark boilerplate elsewhere, then real boilerplate among them.
+    page = f"""<body><header><h1>Site</h1></header><article><header><h1>The title</h1></header><p>{paragraph}</p>
+      <h2 class="section-header">A heading</h2><div class="related-work"><p>{paragraph}</p></div>
+      <figure><img src=x><figcaption>What the picture shows.</figcaption></figure><p class="market-share">{paragraph}</p>
+      <div class="ad-slot"><p>Buy this now, it is cheap, and it is good for you.</p></div>
+      <div class="related-posts"><p>Other posts: read them all, they are good.</p></div>
+      <section id="comments"><div class="comment-body"><p>Nice article, thank you very much, I liked it.</p></div></section></article></body>"""
+    assert extract(page).split("\n") == ["The title", paragraph, "A heading", paragraph, "What the picture shows.", paragraph]
+
+
+def test_long_pages_take_time_in_proportion():
+    random = np.random.default_rng(4)
+    kinds = ["<p>Some words, and a few more: enough.</p>", "<p><a href=x>Link</a></p>", "<div><p>Short</p></div>", "<p>x</p>"]
+    page = "<body>" + "".join(kinds[i] for i in random.integers(0, 4, 16_000)) + "</body>"
+    began = time.process_time()
+    assert extract(page)
+    assert time.process_time() - began < 10
+
+
 def test_cut_is_the_cheapest_labelling():
     random = np.random.default_rng(1)
     for _ in range(40):
