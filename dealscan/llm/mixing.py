@@ -50,12 +50,14 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed
 
     ``size`` counts words. Sources take ``weights`` in turn, by name, null last. ``copies`` (0 to 3) is how
     often the mix takes the document; a source's copies hold about ``target`` words. ``priority`` names a
-    column of positive numbers that multiply the odds of a document. The draw depends on ids,
+    column of positive numbers that multiply the odds of a document; without one, texts of fewer than 200 words
+    have lower odds the shorter they are, down to a tenth. The draw depends on ids,
     texts and ``seed`` alone, so it can be repeated. Documents without words are taken as often as is certain.
     """
     rows = documents.select(
         "doc_id", "source", F.xxhash64("doc_id", "text").alias("row_key"), word_count().alias("size"),
-        (F.col(priority) if priority else F.lit(1.0)).cast("double").alias("priority")).checkpoint()
+        (F.col(priority) if priority else F.lit(None)).cast("double").alias("given")) \
+        .withColumn("priority", F.coalesce("given", F.least(F.greatest(F.col("size") / 200, F.lit(0.1)), F.lit(1.0)))).drop("given").checkpoint()
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int"))

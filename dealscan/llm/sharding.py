@@ -88,3 +88,16 @@ def shards(documents: DataFrame, count: int = 16) -> DataFrame:
     shard = F.size(F.filter(begins, lambda b: b <= F.col("position"))) - 1
     return numbered.withColumn("shard", shard).select(
         "doc_id", "size", "text_crc32", "shard", (F.col("position") - F.element_at(begins, F.col("shard") + 1)).alias("slot"))
+
+
+def with_shards(documents: DataFrame, count: int = 16) -> DataFrame:
+    """``documents`` with the ``shard`` that :func:`shards` puts each in, without moving any text.
+
+    Shards are ranges of the text's hash, so the hash alone tells a row's shard. An existing ``shard`` column is replaced.
+    """
+    content = F.coalesce(F.col("text"), F.lit(""))
+    group = F.shiftrightunsigned(F.xxhash64(content), 48).cast("int")
+    totals = sorted(map(tuple, documents.groupBy(group.alias("group")).agg(F.sum(F.octet_length(content) + 1)).collect()))
+    cuts = cut_groups(np.array([size for _, size in totals], dtype=np.int64), count)
+    begins = [0, *(totals[c][0] if c < len(totals) else GROUPS for c in cuts[:-1])]
+    return documents.withColumn("shard", F.size(F.filter(F.array(*map(F.lit, begins)), lambda b: b <= group)) - 1)
