@@ -137,8 +137,10 @@ def count_contexts(texts: DataFrame, bits: int) -> np.ndarray:
 
     fields = "part long, block long, counts binary"
     found = texts.mapInArrow(count, fields)
-    for _ in range(3):
+    tasks = texts.rdd.getNumPartitions()
+    while tasks:
         # At most 64 tasks' tables meet in one group, so no task reads more as the texts grow.
+        tasks = (tasks - 1) // 64
         group = [(F.col("part") / 64).cast("long").alias("part"), "block"]
         found = found.select(*group, "counts").repartition("part", "block").sortWithinPartitions("part", "block").mapInArrow(add, fields)
     table = np.zeros((blocks, shape[0] * SIDE // blocks), np.float32)
@@ -147,28 +149,37 @@ def count_contexts(texts: DataFrame, bits: int) -> np.ndarray:
     return table.reshape(shape)
 
 
+def _level(met: np.ndarray) -> np.ndarray:
+    """The level of how often contexts were met."""
+    return np.minimum(np.log2(np.maximum(met, 0) + 1), LEVELS - 1).astype(np.int64)
+
+
 class Counts:
-    """What followed each hashed context, and the overall distributions of classes and of the groups in each class."""
+    """What followed each hashed context, from a table of counts: features of all classes, and how often it was met.
+
+    ``overall`` are the distributions of classes, and of the groups in each class, over all contexts.
+    """
 
     def __init__(self, table: np.ndarray):
-        self.table = table
         self.bits = (len(table) // (SOFTMAXES * KINDS)).bit_length() - 1
         size = 1 << self.bits
         classes = table[:size].sum(axis=0, dtype=np.float64)[None]
         groups = table[KINDS * size:(KINDS + 1) * size].reshape(SIDE, -1, SIDE).sum(axis=1, dtype=np.float64)
         self.overall = [((n + 0.5) / (n + 0.5).sum(axis=1, keepdims=True)).astype(np.float32) for n in (classes, groups)]
+        self.met, self.values = table.sum(axis=1), np.empty(table.shape, np.float32)
+        for rows in self.same_prior():
+            prior = self.prior(int(rows.start) >> self.bits >= KINDS, np.array([rows.start >> self.bits - 4 & SIDE - 1]))
+            self.values[rows] = np.log((table[rows] / prior + PRIOR) / (self.met[rows] + PRIOR)[:, None])
+
+    def same_prior(self) -> list[slice]:
+        """Ranges of rows whose contexts share kind, softmax and, for groups, the class."""
+        step = 1 << self.bits - 4
+        return [slice(low, low + step) for low in range(0, len(self.values), step)]
 
     def prior(self, softmax: int, classes: np.ndarray) -> np.ndarray:
         return self.overall[softmax][classes if softmax else np.zeros_like(classes)]
 
 
-def _values(counts: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of each context for all classes, and the level of how often the context was met."""
-    met = counts.sum(axis=-1)
-    level = np.minimum(np.log2(met + 1), LEVELS - 1).astype(np.int64)
-    return np.log((counts / prior + PRIOR) / (met + PRIOR)[..., None]), level
-
-
 def gradient(counts: Counts, weights: np.ndarray, tokens: Tokens) -> np.ndarray:
     """Slope and curvature of the log-probability by weight, each word judged without its own counts."""
     out = np.zeros((2, *weights.shape))
@@ -178,16 +189,20 @@ def gradient(counts: Counts, weights: np.ndarray, tokens: Tokens) -> np.ndarray:
         for softmax in range(SOFTMAXES):
             chosen, prior = tokens.chosen[softmax][part], counts.prior(softmax, tokens.chosen[0][part])
             number = np.arange(len(chosen))
-            others = counts.table[rows[softmax, :, part]]
-            others[:, number, chosen] -= 1
-            values, level = _values(others, prior)
-            logits = np.log(prior) + (weights[softmax][kinds, level].astype(np.float32)[..., None] * values).sum(axis=0)
-            shares = np.exp(logits - logits.max(axis=1, keepdims=True))
+            values, met = counts.values[rows[softmax, :, part]], counts.met[rows[softmax, :, part]]
+            # Without the word itself only the feature of its class changes, but for what all classes have in common.
+            own = np.exp(values[:, number, chosen]) - 1 / (prior[number, chosen] * (met + PRIOR))
+            own = np.log(np.maximum(own, PRIOR / (met + PRIOR)))
+            values[:, number, chosen] = own
+            level = _level(met - 1)
+            factors = weights[softmax][kinds, level].astype(np.float32)
+            shares = np.log(prior) + np.einsum("kn,knc->nc", factors, values)
+            shares = np.exp(shares - shares.max(axis=1, keepdims=True))
             shares /= shares.sum(axis=1, keepdims=True)
-            expected = (values * shares).sum(axis=2)
-            spread = (values**2 * shares).sum(axis=2) - expected**2
+            expected = np.einsum("knc,nc->kn", values, shares)
+            spread = np.einsum("knc,nc->kn", np.square(values, out=values), shares) - expected**2
             for kind in range(KINDS):
-                out[0, softmax, kind] += np.bincount(level[kind], values[kind, number, chosen] - expected[kind], LEVELS)
+                out[0, softmax, kind] += np.bincount(level[kind], own[kind] - expected[kind], LEVELS)
                 out[1, softmax, kind] += np.bincount(level[kind], spread[kind], LEVELS)
     return out
 
@@ -217,11 +232,10 @@ def fit_weights(texts: DataFrame, counts: Counts) -> np.ndarray:
 
 def weighted(counts: Counts, weights: np.ndarray) -> np.ndarray:
     """What each context adds to the logits of all classes."""
-    table = np.empty_like(counts.table)
-    for rows in np.split(np.arange(len(table)), SOFTMAXES * KINDS * SIDE):
-        softmax, kind = divmod(int(rows[0]) >> counts.bits, KINDS)
-        values, level = _values(counts.table[rows], counts.prior(softmax, rows >> counts.bits - 4 & SIDE - 1))
-        table[rows] = values * weights[softmax, kind][level][:, None]
+    table = np.empty_like(counts.values)
+    for rows in counts.same_prior():
+        softmax, kind = divmod(rows.start >> counts.bits, KINDS)
+        table[rows] = counts.values[rows] * weights[softmax, kind][_level(counts.met[rows])][:, None]
     return table
 
 
