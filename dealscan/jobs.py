@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dealscan import schemas
 from dealscan.functions import columns as C
 from dealscan.plans import catalog as cat
-from dealscan.plans import dossiers, inventory, leads as lead_plans, listings, market, pricing, scan, target_scan as target_scans, valuation
+from dealscan.plans import dossiers, inventory, leads as lead_plans, listings, market, pricing, resale, scan, target_scan as target_scans, valuation
 from dealscan.session import work_path
 from dealscan.sources import guide
 from dealscan.sources import pages as P
@@ -426,6 +426,11 @@ def leads(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
     return _snapshot_leads(spark, Tables(spark, data_dir).ad_history, **limits)
 
 
+def lead_resale_estimates(spark: SparkSession, data_dir: str, km_range: int = resale.KM_RANGE, **limits) -> DataFrame:
+    """Each lead with the price and time at which comparable cars left the scans, most profitable first."""
+    return resale.resale_estimates(Tables(spark, data_dir).ad_history, km_range, **limits)
+
+
 def lead_dossiers(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
     """Each lead with its captured offer, price history and seller, also written as a snapshot dated by the last run."""
     t = Tables(spark, data_dir)

@@ -41,6 +41,22 @@ def exact_medians(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return placed.where(holds(low) | holds(high)).groupBy(key).agg(((F.min(value) + F.max(value)) / 2).alias(name))
 
 
+def middle_values(counts: DataFrame, keys, value: str, count: str) -> DataFrame:
+    """``keys``, the number ``n`` of values per key, and ``middle``: the values at places n // 2, n // 2 + 1 and n // 2 + 2.
+
+    ``counts`` says how often a key has a value; it may do so in several rows. Places begin at 1, and a place that
+    does not exist is null. These three settle the median, also after one value is added or removed.
+    """
+    keys = _cols(keys)
+    group = Window.partitionBy(*keys)
+    placed = counts.groupBy(*keys, value).agg(F.sum(count).alias("_n")) \
+        .withColumn("_upto", F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
+        .withColumn("n", F.sum("_n").over(group))
+    places = [F.floor(F.col("n") / 2) + i for i in range(3)]
+    return placed.groupBy(*keys, "n").agg(F.array(*(
+        F.max(F.when((F.col("_upto") - F.col("_n") < p) & (p <= F.col("_upto")), F.col(value))) for p in places)).alias("middle"))
+
+
 def global_rank(df: DataFrame, order_cols, name: str = "rank", partitions: int | None = None) -> DataFrame:
     """1-based row number over the whole frame in ``order_cols`` order, without a single-task window.
 
