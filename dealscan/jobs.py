@@ -18,7 +18,7 @@ from dealscan import schemas
 from dealscan.functions import columns as C
 from dealscan.plans import catalog as cat
 from dealscan.plans import dossiers, inventory, leads as lead_plans, listings, market, pricing, resale, scan, target_scan as target_scans, valuation
-from dealscan.session import work_path
+from dealscan.session import ensure_checkpoint_dir, work_path
 from dealscan.sources import guide
 from dealscan.sources import pages as P
 from dealscan.sources.tables import Tables
@@ -31,6 +31,7 @@ YEAR_MIN = "2009"
 
 def _catalog(t: Tables, month: str = CATALOG_MONTH) -> DataFrame:
     """The month's catalog, checkpointed: the pricing joins read it several times."""
+    ensure_checkpoint_dir(t.spark)
     catalog, _ = cat.build_catalog(t.seed, t.price_payloads, "2009", month)
     return catalog.checkpoint()
 
@@ -553,8 +554,13 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent cards of the latest scan that could not become a stored ad, with the reason."""
     t = Tables(spark, data_dir)
-    _, rejects = scan.ads_from_pages(t.search_pages, t.ad_pages, _catalog(t))
-    return rejects
+    return scan.rejected_cards(scan.card_offers(scan.recent_scan_cards(t.search_pages), t.ad_pages))
+
+
+def scan_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per searched model, how many recent cards could not become a stored ad and why, to spot a changed page layout early."""
+    t = Tables(spark, data_dir)
+    return scan.reject_report(scan.card_offers(scan.recent_scan_cards(t.search_pages), t.ad_pages))
 
 
 def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

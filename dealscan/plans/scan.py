@@ -8,7 +8,7 @@ is the older wide report priced by pattern against raw payloads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscan import schemas
@@ -16,6 +16,7 @@ from dealscan.functions import columns as C
 from dealscan.operators.rank import global_rank, latest_rows
 from dealscan.operators.sizing import broadcast_if_small, is_small
 from dealscan.plans import inventory, listings, pricing
+from dealscan.session import ensure_checkpoint_dir
 from dealscan.sources import guide
 from dealscan.sources import pages as P
 
@@ -87,26 +88,45 @@ def ads_from_pages(search_pages: DataFrame, ad_pages: DataFrame, catalog: DataFr
     return ads_from_cards(recent_scan_cards(search_pages, days), ad_pages, catalog)
 
 
-def ads_from_cards(cards: DataFrame, ad_pages: DataFrame, catalog: DataFrame,
-                   keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """The 16 ad columns, the run time and the card columns ``keep`` for each card that can become an ad.
+def card_offers(cards: DataFrame, ad_pages: DataFrame) -> DataFrame:
+    """Cards with what the latest capture of their ad says, and as ``reject`` the reason why one cannot become an ad.
 
-    Brand and model come from the search, not from the ad; the run day is
-    the search page's capture day. A card whose ad was not captured, or whose
-    page has no offer or no price, comes back as a reject with its reason.
+    That is an ad that was not captured, or a page without an offer or a price.
     """
-    # The cards feed the page filter, the join and the rejects: compute them once.
+    ensure_checkpoint_dir(cards.sparkSession)
+    # The cards feed both the page filter and the join: compute them once.
     cards = listings.card_captures(cards, ad_pages).checkpoint()
     details = pages_for_captures(ad_pages, cards.where(F.col("capture_id").isNotNull()))
     d = details.select("capture_id", *[c for c in P.OFFER_FIELDS if c != "brand"],
                        F.col("brand").alias("offer_brand"), F.col("reject_reason").alias("page_reject"),
                        "phone", F.col("posted_at").alias("page_posted_at"))
-    joined = cards.join(d, "capture_id", "left")
-    price = C.digits_number(F.col("price"), schemas.MONEY)
-    reason = (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
-              .when(F.col("page_reject").isNotNull(), F.col("page_reject"))
-              .when(price.isNull(), F.lit("no price")))
-    joined = joined.withColumn("reject", reason)
+    no_price = F.when(C.digits_number(F.col("price"), schemas.MONEY).isNull(), F.lit("no price"))
+    return cards.join(d, "capture_id", "left").withColumn("reject", F.coalesce("reject_reason", "page_reject", no_price))
+
+
+def rejected_cards(offers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Those of ``card_offers`` that cannot become an ad, with the reason and the columns ``keep``."""
+    return offers.where(F.col("reject").isNotNull()).select(
+        "url", "captured_at", "pos", "ad_id", "ad_link", "capture_id", F.col("reject").alias("reject_reason"), *keep)
+
+
+def reject_report(offers: DataFrame) -> DataFrame:
+    """Per searched model and reason: number of rejected cards, and their share of all cards of the model in percent."""
+    counts = offers.groupBy(F.upper("model_code").alias("car_model_code"), F.col("reject").alias("reject_reason")).agg(F.count(F.lit(1)).alias("cards"))
+    # A model has one row per reason here.
+    share = 100 * F.col("cards") / F.sum("cards").over(Window.partitionBy("car_model_code"))
+    return counts.withColumn("share_pct", share).where(F.col("reject_reason").isNotNull())
+
+
+def ads_from_cards(cards: DataFrame, ad_pages: DataFrame, catalog: DataFrame,
+                   keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """The 16 ad columns, the run time and the card columns ``keep`` for each card that can become an ad.
+
+    Brand and model come from the search, not from the ad; the run day is
+    the search page's capture day. The other cards come back as rejects with
+    their reason (see :func:`card_offers`).
+    """
+    joined = card_offers(cards, ad_pages)
     good = joined.where(F.col("reject").isNull())
     ads = good.select(
         F.upper("brand").alias("car_brand"),
@@ -116,7 +136,7 @@ def ads_from_cards(cards: DataFrame, ad_pages: DataFrame, catalog: DataFrame,
         C.mileage_thousands(F.col("mileage")).alias("car_km"),
         C.engine_size(F.col("engine_name")).alias("car_power"),
         C.transmission(F.col("engine_name")).alias("car_transmission"),
-        price.alias("car_price"),
+        C.digits_number(F.col("price"), schemas.MONEY).alias("car_price"),
         F.col("phone").alias("phone_number"),
         F.to_date("posted_at").alias("ad_date"),
         F.col("ad_id").cast("string").alias("ad_id"),
@@ -136,9 +156,7 @@ def ads_from_cards(cards: DataFrame, ad_pages: DataFrame, catalog: DataFrame,
         "run_ts",
         *keep,
     )
-    rejects = joined.where(F.col("reject").isNotNull()).select(
-        "url", "captured_at", "pos", "ad_id", "ad_link", "capture_id", F.col("reject").alias("reject_reason"), *keep)
-    return out, rejects
+    return out, rejected_cards(joined, keep)
 
 
 def inventory_refresh(stored: DataFrame, search_pages: DataFrame, ad_pages: DataFrame,

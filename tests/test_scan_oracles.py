@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from collections import Counter
 
 import pyoracle
 import pytest
@@ -153,3 +154,28 @@ def test_pattern_prices(spark, folder):
         exp.append(dict(capture_id=r["capture_id"], engine=eng, fipe=best[1] if best else None))
     cols = ["capture_id", "engine", "fipe"]
     assert as_bag(jobs.ad_pattern_prices(spark, folder).collect(), cols) == as_bag(exp, cols)
+
+
+def test_rejected_cards_and_their_report(spark, folder):
+    chosen = {}
+    for c in latest_cards(folder):
+        key, order = (c["model_code"], c["ad_id"]), (c["page"], c["pos"])
+        if is_recent(c) and (key not in chosen or order < chosen[key][0]):
+            chosen[key] = order, c
+    captured, latest = {r["capture_id"]: r["captured_at"] for r in pyoracle.rows(folder, "ad_pages")}, {}
+    for page in pyoracle.ad_details(folder):
+        order = captured[page["capture_id"]], page["capture_id"]
+        if page["url"] not in latest or order > latest[page["url"]][0]:
+            latest[page["url"]] = order, page
+    rejects, cards = [], Counter()
+    for _, c in chosen.values():
+        page = latest.get(c["ad_link"], (None, None))[1]
+        price = (page["price"] or "").replace(".", "") if page else ""
+        reason = "not captured" if not page else page["reject_reason"] or (None if re.fullmatch(r"\d{1,10}", price) else "no price")
+        cards[c["model_code"].upper()] += 1
+        if reason:
+            rejects.append((c["model_code"].upper(), c["ad_id"], reason))
+    found = jobs.card_rejects(spark, folder).select("ad_id", "reject_reason").collect()
+    assert Counter(tuple(r) for r in found) == Counter(r[1:] for r in rejects) and rejects
+    report = {(r.car_model_code, r.reject_reason): (r.cards, round(r.share_pct, 9)) for r in jobs.scan_reject_report(spark, folder).collect()}
+    assert report == {k: (n, round(100 * n / cards[k[0]], 9)) for k, n in Counter((m, reason) for m, _, reason in rejects).items()}
