@@ -88,9 +88,13 @@ def find_secrets(string: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(string) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(string) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(string)]
-    known = list(found)
+    known, at, reach = sorted(found), 0, 0
     for m in CANDIDATE.finditer(string):
-        if not any(start < m.end() and m.start() < end for start, _, end in known):
+        # Both are in text order: of the matches that begin before the candidate ends, the furthest end decides.
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach <= m.start():
             found += [(m.start() + a, 3, m.start() + b) for a, b in random_parts(m[0])]
     return sorted(found)
 

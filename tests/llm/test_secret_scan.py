@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 from math import log2
 
@@ -42,6 +43,13 @@ def test_placeholder_words_in_a_name_or_path_do_not_hide_the_key():
     assert find_secrets(f"db_key=example{RANDOM_KEY}") == []
 
 
+def test_many_keys_take_time_in_proportion():
+    line = f"token=abcdef {RANDOM_KEY} token={RANDOM_KEY}\n"
+    started = time.process_time()
+    found = find_secrets(line * 20_000)
+    assert [k for _, k, _ in found[:3]] == [0, 3, 0] and len(found) == 60_000 and time.process_time() - started < 20
+
+
 def test_nulls_empty_and_very_long_texts(spark):
     frame = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "word " * 200_000 + "token=abcdef", 0)], "doc_id long, text string, secrets int")
     got = {r.row.doc_id: [tuple(s) for s in r.secrets] for r in secrets(frame).collect()}
