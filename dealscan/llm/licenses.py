@@ -52,13 +52,25 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
 
+_UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or
+non-commercial, and by any means."""
+
+
 def _gnu(kind: str, version: str) -> tuple[str, ...]:
-    name = f"GNU {kind}General Public License"
-    return (f"This work is licensed under the {name}, version {version}.", f"under the terms of version {version} of the {name}",
+    name, short = f"GNU {kind}General Public License", f"{kind[:1]}GPL"
+    return (f"Licensed under {short}v{version}.", f"License: {short}v{version}", f"Licensed under the {short}, version {version}.",
+            f"This work is licensed under the {name}, version {version}.", f"under the terms of version {version} of the {name}",
             f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by "
             f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
 
 
+def _creative_commons(terms: str) -> tuple[str, ...]:
+    names = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    return (f"Licensed under CC {terms} 4.0.", f"Licensed under CC-{terms}-4.0.",
+            f"Creative Commons {'-'.join(names[t] for t in terms.split('-'))} 4.0 License")
+
+
 #: SPDX identifiers and the wordings of their usual notices, headers and full texts.
 TEMPLATES = {
     "MIT": ("Released under the MIT License.", "License: MIT", "Licensed under MIT.", _MIT),
@@ -73,10 +85,16 @@ TEMPLATES = {
     "BSD-3-Clause": ("Released under the BSD 3-Clause License.", f"{_BSD_GRANT} {_BSD_NAMES} {_BSD_END}"),
     "MPL-2.0": ("Subject to the terms of the Mozilla Public License, version 2.0.",),
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-ND-4.0": ("Licensed under CC BY-ND 4.0.",),
+    "CC-BY-4.0": _creative_commons("BY"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND"),
+    "Unlicense": (_UNLICENSE, "This is free and unencumbered software released into the public domain."),
+    "BSL-1.0": ("Boost Software License, Version 1.0.",),
+    "EPL-1.0": ("Eclipse Public License, version 1.0.",),
+    "EPL-2.0": ("Eclipse Public License, version 2.0.",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
     "LicenseRef-Copyright": ("Copyright (c) 2000", "Copyright 2000", "(c) 2000"),
 }
@@ -84,10 +102,13 @@ CUE = re.compile(r"licen[sc]|public\s+domain|copyright|\(c\)\s*[12][0-9]{3}|©|r
                  r"|general\W+public", re.I)
 WORD = re.compile(r"©|[a-z0-9]+(?:[.-][a-z0-9]+)*", re.I | re.A)
 YEAR = re.compile(r"(?:19|20)[0-9]{2}(?:-[0-9]{2,4})?")
+VERSION = re.compile(r"v[0-9]+(?:\.[0-9]+)*")
 #: Words that notices share or leave out; all others tell one licence from another.
 COMMON = frozenset("a and are in is of released software subject terms the this to under work licensed license version dedicated".split())
 #: Words that make another licence of a notice when they are added to it.
-KINDS = frozenset(("lesser", "library", "affero"))
+KINDS = frozenset(("lesser", "library", "affero", "noncommercial", "sharealike", "noderivatives"))
+#: Plain words that name a licence only where that is called one.
+PLAIN = frozenset(("boost", "eclipse"))
 #: Wordings of more words than this are told by most of their words, shorter ones by all that distinguish them.
 SHORT = 20
 #: Words that may be missing from or added to a short notice.
@@ -98,7 +119,13 @@ RUNNERS = 4
 
 def _plain(word: str) -> str:
     word = word.lower().replace("licence", "license")
-    return "c" if word == "©" else "<year>" if YEAR.fullmatch(word) else word
+    return "c" if word == "©" else "<year>" if YEAR.fullmatch(word) else word[1:] if VERSION.fullmatch(word) else word
+
+
+def _tags(name: str) -> list[str]:
+    """Lines that give a licence by its identifier alone."""
+    endings = ("", "-only", "-or-later") if "GPL" in name else ("",)
+    return [] if name.startswith("LicenseRef") else [f"{label}: {name}{e}" for e in endings for label in ("SPDX-License-Identifier", "License")]
 
 
 @dataclass(frozen=True)
@@ -116,12 +143,12 @@ class Wording:
 def wordings() -> tuple[Wording, ...]:
     out = []
     for name, contents in TEMPLATES.items():
-        for content in contents:
+        for content in dict.fromkeys((*contents, *_tags(name))):
             words = tuple(_plain(w) for w in WORD.findall(content))
             own = frozenset(words) - COMMON
             if len(words) > SHORT:
-                own &= KINDS | {"gnu", "general", "public", "2", "2.1", "3", "granted"} if "gnu" in own else {"permission", "granted", "redistribution"}
-            elif len(own) < 2:
+                own &= KINDS | {"gnu", "general", "public", "2", "2.1", "3", "granted"} if "gnu" in own else {"permission", "granted", "redistribution", "unencumbered"}
+            elif len(own) < 2 or own & PLAIN:
                 own |= {w for w in words if w.startswith("licens")}
             out.append(Wording(name, content.lower(), words, own, max(SLACK, len(words) * 3 // 5)))
     return tuple(out)
