@@ -1,7 +1,8 @@
 """Document fingerprints that notice edits and changed order: Order MinHash.
 
 A text is the sequence of its pairs of neighbouring words, each numbered by how often it occurred before,
-so that repetitions count. Every sketch orders these by its own hash, takes the two smallest, keeps them
+so that repetitions count. Very long words, such as sentences of scripts that write no blanks, are read
+character by character. Every sketch orders these by its own hash, takes the two smallest, keeps them
 in the order in which they stand in the text, and hashes that tuple. The share of equal sketches of two
 texts falls with their edit distance, also when words are only moved.
 """
@@ -19,6 +20,8 @@ from dealscan.llm import text
 
 WORDS = 2
 SKETCHES = 64
+#: Words of more bytes than this are read character by character.
+LONG = 48
 
 _FACTORS = np.random.default_rng(13).integers(0, 2**31, SKETCHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _NONE = np.uint64(2**64 - 1)
@@ -38,7 +41,7 @@ def _numbered(runs: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 def sketch(texts: pa.Array) -> np.ndarray:
     """A row of 16-bit sketches for each text; zeros for a text without words."""
-    words = text.find_words(texts)
+    words = text.split_long(text.find_words(texts), LONG)
     runs, begins = text.windows(text.hash_words(words), words.first, WORDS)
     hashes = _numbered(runs, begins)
     short, place = (hashes >> np.uint64(32)).astype(np.uint32), np.arange(len(hashes), dtype=np.uint64)

@@ -93,6 +93,22 @@ def find_words(texts: pa.Array, inside: np.ndarray = NOT_SPACE) -> Words:
     return Words(data, start, np.flatnonzero(mask & after) + 1, np.searchsorted(start, offsets))
 
 
+def split_long(words: Words, limit: int) -> Words:
+    """``words`` with each character of a word of more than ``limit`` bytes as a word of its own."""
+    long = words.end - words.start > limit
+    if not long.any():
+        return words
+    begins = np.flatnonzero((words.data & 0xC0) != 0x80)
+    owner = np.maximum(np.searchsorted(words.start, begins, side="right") - 1, 0)
+    inside = long[owner] & (words.start[owner] <= begins) & (begins < words.end[owner])
+    parts = np.where(long, np.bincount(owner[inside], minlength=len(long)), 1)
+    start = np.sort(np.concatenate([words.start[~long], begins[inside]]))
+    upto = np.concatenate([[0], np.cumsum(parts)])
+    end = np.append(start[1:], 0)
+    end[upto[1:] - 1] = words.end
+    return Words(words.data, start, end, upto[words.first])
+
+
 @cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(base: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from dealscan.llm import language_model
+from dealscan.llm import language_model, text
 from dealscan.llm.fingerprints import fingerprints, likeness, sketch
 from dealscan.llm.language_model import score_texts
 from dealscan.llm.licenses import TEMPLATES, find_licenses, licenses
@@ -29,6 +29,21 @@ def test_fingerprints_fall_with_edits_and_moved_words(spark):
     assert len({r.text for r in rows}) == 4 and {r.own for r in rows} == {1.0}
 
 
+def test_fingerprints_of_texts_without_blanks():
+    draw = np.random.default_rng(5)
+    signs = "".join(chr(0x4E00 + c) for c in draw.integers(0, 2000, 200))
+    texts = [signs, signs[:180] + signs[:20], signs[::-1], f"a {signs} b", "a b"]
+    same, slight, other, framed, short = ((row == sketch(pa.array(texts))[0]).mean() for row in sketch(pa.array(texts)))
+    assert same == 1 > slight > 0.4 > 0.1 > other and framed > 0.8 and short < 0.1
+
+
+def test_long_words_are_split_into_characters():
+    texts = ["ab " + "é" * 4 + " c", "", None, "x" * 9, " d"]
+    words = text.split_long(text.find_words(pa.array(texts)), 5)
+    found = [bytes(words.data[a:b]).decode() for a, b in zip(words.start, words.end)]
+    assert found == ["ab", *"éééé", "c", *"x" * 9, "d"] and words.count.tolist() == [6, 0, 0, 9, 1]
+
+
 def test_quality_is_learned_and_told_on_other_documents(spark, data_root):
     documents, labels = (spark.read.parquet(str(data_root / "sf0.01" / f"{t}.parquet")) for t in ("documents", "labels"))
     network = learn_quality(documents, labels.where("doc_id % 5 <> 0"))
@@ -65,6 +80,26 @@ def test_licences_in_wrapped_notices_full_texts_and_single_lines():
     assert names("The licence fee rose. Copyright law is old, and the general public has rights.") == []
 
 
+def test_licences_by_identifier_and_short_name():
+    for notice, license in {
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        '"license": "MPL-2.0",': "MPL-2.0",
+        "The code is licensed under GPLv3": "GPL-3.0",
+        "licensed under the GPL v2": "GPL-2.0",
+        "Licensed under the Apache License v2.0": "Apache-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "made available under the terms of the Eclipse Public License v2.0": "EPL-2.0",
+    }.items():
+        assert names(f"Some words.\n{notice}\nOther words.") == [license], notice
+    assert names(TEMPLATES["Unlicense"][0]) == ["Unlicense"]
+    assert names("A boost for public software: version 1.0 needs no license.") == []
+
+
 def test_page_text_without_boilerplate(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header><nav><ul><li><a>Menu</a></ul></nav>
       <div class="cookie-notice">We use cookies, accept them.</div><article><h1>A &amp; B</h1><p>First   line,<br>same <b>block</b>.<p>Second paragraph: more text.
