@@ -98,11 +98,14 @@ def split_long(words: Words, limit: int) -> Words:
     long = words.end - words.start > limit
     if not long.any():
         return words
-    begins = np.flatnonzero((words.data & 0xC0) != 0x80)
-    owner = np.maximum(np.searchsorted(words.start, begins, side="right") - 1, 0)
-    inside = long[owner] & (words.start[owner] <= begins) & (begins < words.end[owner])
-    parts = np.where(long, np.bincount(owner[inside], minlength=len(long)), 1)
-    start = np.sort(np.concatenate([words.start[~long], begins[inside]]))
+    inside = np.zeros(len(words.data) + 1, dtype=np.int8)
+    inside[words.start[long]] += 1
+    inside[words.end[long]] -= 1
+    inside = np.cumsum(inside, dtype=np.int8)[:-1].view(bool)
+    begins = np.flatnonzero(inside & ((words.data & 0xC0) != 0x80))
+    owner = np.searchsorted(words.start, begins, side="right") - 1
+    parts = np.where(long, np.bincount(owner, minlength=len(long)), 1)
+    start = np.sort(np.concatenate([words.start[~long], begins]))
     upto = np.concatenate([[0], np.cumsum(parts)])
     end = np.append(start[1:], 0)
     end[upto[1:] - 1] = words.end
