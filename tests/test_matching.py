@@ -80,3 +80,33 @@ def test_stored_names_agree_with_difflib(spark, odd):
     exp = pyoracle.best_names(ads, cands, full_scores=True)
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in exp.items()}
     assert all(abs(got[k][1] - v[1]) < 1e-12 for k, v in exp.items())
+
+
+def test_few_names_are_compared_character_by_character(monkeypatch):
+    rng, compared = random.Random(3), []
+
+    class Counted(similarity.SequenceMatcher):
+        def ratio(self):
+            compared.append(self.a)
+            return super().ratio()
+
+    # Many names of the same characters in another order, which character counts cannot tell apart.
+    words = ["GOL", "1.0", "FLEX", "MEC.", "LT", "4P", "16V"]
+    cands = list({" ".join(rng.sample(words, len(words))) for _ in range(2000)})
+    ads = [" ".join(rng.sample(words, len(words))) + " 2P" for _ in range(20)]
+    block = similarity.Block(cands)
+    monkeypatch.setattr(similarity, "SequenceMatcher", Counted)
+    found = [block.best(name, 0.0) for name in ads]
+    monkeypatch.undo()
+    assert found == [max((similarity.ratio(c, name), c) for c in cands) for name in ads]
+    assert len(compared) < len(ads) * len(cands) / 20
+
+
+def test_long_and_accented_names_agree_with_difflib():
+    rng = random.Random(5)
+    names = ["".join(rng.choice("aéÿĀŁ中𝄞 b") for _ in range(rng.choice([3, 60, 70, 300]))) for _ in range(60)]
+    block = similarity.Block(names[20:])
+    for name in [*names[:20], ""]:
+        best = max((similarity.ratio(c, name), c) for c in names[20:])
+        assert block.best(name, 0.0) == best
+        assert block.best(name, 0.6) == (best if best[0] >= 0.6 else None)
