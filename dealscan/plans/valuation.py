near_duplicate_ads: choose the ads to compare without their descriptions

Symptom: near_duplicate_ads shuffled several times what it read and did not finish on 55 thousand pages (0.10 GB) within 0.71 GB of disk.
Evidence: the word lists of all ads, about 8 KB each, were shuffled to find the latest page of each ad and again to compare pairs, though most cars are offered by one ad only.
Fix: the latest page of each ad, and the ads that share their car with another, are found from the small columns; descriptions are then looked up by page and split into words only for those ads.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1367 -> 752 s, shuffle 6.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 6794 -> 2712 s, shuffle 41.81 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.19 GB, longest task 55 -> 27 s, peak JVM execution memory of a task 571 -> 306 MB; with hot keys, at 1 GB of input CPU 1325 -> 663 s, shuffle 6.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 303 -> 235 MB.

@@ -91,16 +91,26 @@ def captured_offers(ad_pages: DataFrame, repost_pages: DataFrame) -> DataFrame:
     return ad_offers(pages, extra=(F.col("later").alias("later"),))
 
 
-def _described_ads(offers: DataFrame) -> DataFrame:
-    """The latest page with a description of each ad whose car is fully known."""
-    words = F.array_distinct(F.filter(F.split(F.lower("description"), r"[ \t\r\n]+"), lambda w: w != ""))
+def _described_pages(offers: DataFrame) -> DataFrame:
+    """Pages with a description that is not blank, each with a number of its own (``page``)."""
     car = [F.lower("brand"), F.lower("model_date"), F.lower("engine_name"), F.regexp_replace("mileage", "[^0-9]", "")]
-    pages = offers.select(
-        F.substring_index("url", "-", -1).alias("id"), "capture_id", "captured_at", F.array(*car).alias("car"), "later",
-        digits_number("price", schemas.MONEY.simpleString()).alias("price"), words.alias("words")).where(F.size("words") > 0)
-    newest = Window.partitionBy("id").orderBy(F.desc("captured_at"), F.desc("capture_id"), "later")
-    return pages.withColumn("n", F.row_number().over(newest)).where("n = 1 and forall(car, c -> coalesce(c, '') <> '')") \
-        .select("id", "captured_at", "car", "price", "words")
+    return offers.where(F.col("description").rlike(r"[^ \t\r\n]")).select(
+        F.monotonically_increasing_id().alias("page"), F.substring_index("url", "-", -1).alias("id"), "capture_id", "captured_at",
+        F.array(*car).alias("car"), "later", digits_number("price", schemas.MONEY.simpleString()).alias("price"), "description")
+
+
+def _comparable_ads(pages: DataFrame) -> DataFrame:
+    """The latest page of each ad whose car is fully known and offered by another ad too.
+
+    Descriptions are by far the largest column, so ads are chosen without them and only then looked up by page.
+    """
+    newest = Window.partitionBy("id").orderBy(F.desc("captured_at"), F.desc("capture_id"), "later", "page")
+    latest = pages.select("page", "id", "capture_id", "captured_at", "later", "car").withColumn("n", F.row_number().over(newest)) \
+        .where("n = 1 and forall(car, c -> coalesce(c, '') <> '')").select("page", "car")
+    alone = latest.groupBy("car").agg(F.min("page").alias("page"), F.count(F.lit(1)).alias("ads")).where("ads = 1")
+    words = F.array_distinct(F.filter(F.split(F.lower("description"), r"[ \t\r\n]+"), lambda w: w != ""))
+    return pages.join(latest.join(alone, "page", "left_anti"), "page", "left_semi") \
+        .select("id", "captured_at", "car", "price", words.alias("words"))
 
 
 def reposts(offers: DataFrame) -> DataFrame:
@@ -112,7 +122,7 @@ def reposts(offers: DataFrame) -> DataFrame:
     are compared. Pages without a description do not count; the price change is null where a price is no number.
     """
     ensure_checkpoint_dir(offers.sparkSession)
-    ads = _described_ads(offers).checkpoint()
+    ads = _comparable_ads(_described_pages(offers).checkpoint()).checkpoint()
     hashes = F.array_sort(F.transform("words", lambda w: F.xxhash64(w)))
     front = F.slice(hashes, 1, F.expr("cast(size(words) - (4 * size(words) + 4) div 5 + 1 as int)"))
     keys = ads.select("id", "captured_at", "car", F.size("words").alias("n"), F.explode(front).alias("word"))

@@ -49,6 +49,25 @@ def test_reposts_pair_one_car_and_not_one_text(spark):
     assert [tuple(r) for r in valuation.reposts(offers).collect()] == [("601", "602", 200 / 201, Decimal("-1000.00"))]
 
 
+def test_only_ads_that_share_their_car_are_compared(spark):
+    # Made-up offers: 701 was captured twice at once and is put up again as 702; 703 is the only one of its car, and so is 704 since its
+    # mileage was corrected; 705 has no description, and one page has no address.
+    text = "carro muito bom e completo"
+    rows = [
+        (1, "https://ads.example.com/x-701", text, "35.000"), (1, "https://ads.example.com/x-701", text, "35.000"),
+        (2, "https://ads.example.com/x-702", text, "35.000"), (3, "https://ads.example.com/x-703", text, "90.000"),
+        (4, "https://ads.example.com/x-704", text, "35.000"), (5, "https://ads.example.com/x-704", text, "36.000"),
+        (6, "https://ads.example.com/x-705", None, "35.000"), (7, None, text, "35.000"),
+    ]
+    offers = spark.createDataFrame(rows, "capture_id long, url string, description string, mileage string").select(
+        "*", F.timestamp_seconds("capture_id").alias("captured_at"), F.lit(0).alias("later"), F.lit("20000").alias("price"),
+        F.lit("Ford").alias("brand"), F.lit("2016").alias("model_date"), F.lit("KA 1.0").alias("engine_name"))
+    ads = valuation._comparable_ads(valuation._described_pages(offers).checkpoint())
+    assert sorted(str(r.id) for r in ads.collect()) == ["701", "702", "None"]
+    assert [tuple(r) for r in valuation.reposts(offers).collect()] == [("701", "702", 1.0, Decimal("0.00"))]
+    assert valuation.reposts(offers.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_reposts_equal_a_comparison_of_all_pairs(spark, data_root, folder, tmp_path):
     t = Tables(spark, f"{data_root}/{folder}")
