near_duplicate_ads: find the ads to compare by one number

Symptom: near_duplicate_ads shuffled the four fields of a car once for every word by which its ads are found, and took 4.06 times its input on disk when projected to 30 GB.
Evidence: the join of these words read 55.5 MB and took 5.0 task seconds on 55 thousand pages (0.10 GB), mostly to sort by car.
Fix: each word is hashed together with its car and joined by that number; whether both ads offer one car is checked again when their descriptions are compared.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1367 -> 752 s, shuffle 6.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 6794 -> 2712 s, shuffle 41.81 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.19 GB, longest task 55 -> 27 s, peak JVM execution memory of a task 571 -> 306 MB; with hot keys, at 1 GB of input CPU 1325 -> 663 s, shuffle 6.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 303 -> 235 MB.

@@ -119,20 +119,21 @@ def reposts(offers: DataFrame) -> DataFrame:
     ``offers`` holds offer fields of captures (see :func:`captured_offers`). Two ads are one car if brand, model year, engine and
     mileage agree, all known, and their descriptions share at least 80% of their distinct words, whatever the
     case and spacing. Sorted by hash, such word sets share one of their first n - 0.8 n + 1 words; only ads that do
-    are compared. Pages without a description do not count; the price change is null where a price is no number.
+    are compared. Each word is hashed together with the car, so that one number finds them. Pages without a
+    description do not count; the price change is null where a price is no number.
     """
     ensure_checkpoint_dir(offers.sparkSession)
     ads = _comparable_ads(_described_pages(offers).checkpoint()).checkpoint()
-    hashes = F.array_sort(F.transform("words", lambda w: F.xxhash64(w)))
+    hashes = F.array_sort(F.transform("words", lambda w: F.xxhash64("car", w)))
     front = F.slice(hashes, 1, F.expr("cast(size(words) - (4 * size(words) + 4) div 5 + 1 as int)"))
-    keys = ads.select("id", "captured_at", "car", F.size("words").alias("n"), F.explode(front).alias("word"))
-    left, right = (keys.select("car", "word", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "captured_at", "n"))) for side in "ab")
-    pairs = left.join(right, ["car", "word"]) \
+    keys = ads.select("id", "captured_at", F.size("words").alias("n"), F.explode(front).alias("word"))
+    left, right = (keys.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "captured_at", "n"))) for side in "ab")
+    pairs = left.join(right, "word") \
         .where("struct(captured_at_a, id_a) < struct(captured_at_b, id_b) and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)") \
         .select("id_a", "id_b").distinct()
     for side in "ab":
-        pairs = pairs.join(ads.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "words", "price"))), f"id_{side}")
-    return pairs.withColumn("both", F.size(F.array_intersect("words_a", "words_b"))) \
+        pairs = pairs.join(ads.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "car", "words", "price"))), f"id_{side}")
+    return pairs.withColumn("both", F.when(F.col("car_a") == F.col("car_b"), F.size(F.array_intersect("words_a", "words_b")))) \
         .withColumn("either", F.size("words_a") + F.size("words_b") - F.col("both")).where("5 * both >= 4 * either") \
         .select(F.col("id_a").alias("ad_id"), F.col("id_b").alias("repost_id"), (F.col("both") / F.col("either")).alias("similarity"),
                 (F.col("price_b") - F.col("price_a")).cast(schemas.GAP).alias("price_change"))

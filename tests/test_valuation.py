@@ -68,6 +68,17 @@ def test_only_ads_that_share_their_car_are_compared(spark):
     assert valuation.reposts(offers.limit(0)).collect() == []
 
 
+def test_ads_to_compare_are_found_by_one_number(spark):
+    # Made-up offers: one text on two cars, each offered twice.
+    rows = [(i, f"https://ads.example.com/x-80{i}", "carro muito bom e completo", f"{i % 2 + 1}0.000") for i in range(4)]
+    offers = spark.createDataFrame(rows, "capture_id long, url string, description string, mileage string").select(
+        "*", F.timestamp_seconds("capture_id").alias("captured_at"), F.lit(0).alias("later"), F.lit("20000").alias("price"),
+        F.lit("Ford").alias("brand"), F.lit("2016").alias("model_date"), F.lit("KA 1.0").alias("engine_name"))
+    found = valuation.reposts(offers)
+    assert sorted((r.ad_id, r.repost_id) for r in found.collect()) == [("800", "802"), ("801", "803")]
+    assert "hashpartitioning(car" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_reposts_equal_a_comparison_of_all_pairs(spark, data_root, folder, tmp_path):
     t = Tables(spark, f"{data_root}/{folder}")
