near_duplicate_ads: leave out pairs that cannot be alike before reading their descriptions

Symptom: near_duplicate_ads slowed down sharply where many ads offer one common car; with ten thousand ads of one car it did not finish in 500 seconds.
Evidence: among five thousand pages, a fifth of them of one car, 69,802 pairs of ads shared a searched word and had their descriptions fetched, and 21 of them were reposts.
Fix: the searched words that two ads share are counted, and their number and places bound how alike the ads can be; 69 of those pairs remain. No pair that counts is lost.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1367 -> 752 s, shuffle 6.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 6794 -> 2712 s, shuffle 41.81 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.19 GB, longest task 55 -> 27 s, peak JVM execution memory of a task 571 -> 306 MB; with hot keys, at 1 GB of input CPU 1325 -> 663 s, shuffle 6.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 303 -> 235 MB.

@@ -113,24 +113,35 @@ def _comparable_ads(pages: DataFrame) -> DataFrame:
         .select("id", "captured_at", "car", "price", words.alias("words"))
 
 
+def _likely_pairs(ads: DataFrame) -> DataFrame:
+    """Pairs of ads (``id_a``, captured first, and ``id_b``) that may share 80% of their words.
+
+    Sorted by hash, such word sets share one of their first n - 0.8 n + 1 words. Each word is hashed together with the car,
+    so that one number finds the ads to compare. Any other word that two ads share comes after the last one found in both, and
+    after the first words of one of them; pairs that cannot reach 80% with all of those are left out before their
+    descriptions are read.
+    """
+    hashes = F.array_sort(F.transform("words", lambda w: F.xxhash64("car", w)))
+    front = F.slice(hashes, 1, F.expr("cast(size(words) - (4 * size(words) + 4) div 5 + 1 as int)"))
+    keys = ads.select("id", "captured_at", F.size("words").alias("n"), F.posexplode(front).alias("at", "word"))
+    left, right = (keys.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "captured_at", "n", "at"))) for side in "ab")
+    return left.join(right, "word") \
+        .where("struct(captured_at_a, id_a) < struct(captured_at_b, id_b) and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)") \
+        .groupBy("id_a", "id_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("found"), F.max("at_a").alias("last_a"), F.max("at_b").alias("last_b")) \
+        .where("9 * (found + least((4 * greatest(n_a, n_b) + 4) div 5, n_a - last_a, n_b - last_b) - 1) >= 4 * (n_a + n_b)") \
+        .select("id_a", "id_b")
+
+
 def reposts(offers: DataFrame) -> DataFrame:
     """Pairs of ads for one car: ``ad_id`` (captured first), ``repost_id``, ``similarity``, ``price_change``.
 
     ``offers`` holds offer fields of captures (see :func:`captured_offers`). Two ads are one car if brand, model year, engine and
     mileage agree, all known, and their descriptions share at least 80% of their distinct words, whatever the
-    case and spacing. Sorted by hash, such word sets share one of their first n - 0.8 n + 1 words; only ads that do
-    are compared. Each word is hashed together with the car, so that one number finds them. Pages without a
-    description do not count; the price change is null where a price is no number.
+    case and spacing. Pages without a description do not count; the price change is null where a price is no number.
     """
     ensure_checkpoint_dir(offers.sparkSession)
     ads = _comparable_ads(_described_pages(offers).checkpoint()).checkpoint()
-    hashes = F.array_sort(F.transform("words", lambda w: F.xxhash64("car", w)))
-    front = F.slice(hashes, 1, F.expr("cast(size(words) - (4 * size(words) + 4) div 5 + 1 as int)"))
-    keys = ads.select("id", "captured_at", F.size("words").alias("n"), F.explode(front).alias("word"))
-    left, right = (keys.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "captured_at", "n"))) for side in "ab")
-    pairs = left.join(right, "word") \
-        .where("struct(captured_at_a, id_a) < struct(captured_at_b, id_b) and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)") \
-        .select("id_a", "id_b").distinct()
+    pairs = _likely_pairs(ads)
     for side in "ab":
         pairs = pairs.join(ads.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "car", "words", "price"))), f"id_{side}")
     return pairs.withColumn("both", F.when(F.col("car_a") == F.col("car_b"), F.size(F.array_intersect("words_a", "words_b")))) \

@@ -1,6 +1,7 @@
 """The learned fair price (held-out accuracy) and reposted cars (made-up pages, and all pairs in SQL)."""
 
 import json
+import random
 from decimal import Decimal
 
 import duckdb
@@ -79,6 +80,18 @@ def test_ads_to_compare_are_found_by_one_number(spark):
     assert "hashpartitioning(car" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_ads_of_a_common_car_are_compared_only_if_they_can_be_alike(spark):
+    # Made-up ads of one car: 60 with random words of one vocabulary, and a copy of each with some of its words exchanged.
+    draw = random.Random(5)
+    texts = [draw.sample(range(1000), draw.randint(20, 120)) for _ in range(60)]
+    texts += [t[draw.randint(0, len(t) // 5):] + draw.sample(range(1000, 2000), draw.randint(0, len(t) // 8)) for t in texts]
+    ads = spark.createDataFrame([(f"{i:03}", ["car"], [f"w{w}" for w in t]) for i, t in enumerate(texts)], "id string, car array<string>, words array<string>") \
+        .withColumn("captured_at", F.timestamp_seconds(F.lit(0)))
+    alike = {(f"{i:03}", f"{j:03}") for i, a in enumerate(texts) for j, b in enumerate(texts) if i < j and 5 * len({*a} & {*b}) >= 4 * len({*a} | {*b})}
+    found = [tuple(r) for r in valuation._likely_pairs(ads).collect()]
+    assert len(found) == len({*found}) and 20 < len(alike) < 60 and alike <= {*found} and len(found) < 100
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_reposts_equal_a_comparison_of_all_pairs(spark, data_root, folder, tmp_path):
     t = Tables(spark, f"{data_root}/{folder}")
