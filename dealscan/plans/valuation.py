near_duplicate_ads: move descriptions as text instead of word lists

Symptom: near_duplicate_ads took 4.02 times its input on disk when projected to 30 GB.
Evidence: the descriptions of ads to compare were stored and shuffled as lists of words, more than twice the size of the text.
Fix: they stay text until two ads meet, and only then are split into words.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1367 -> 752 s, shuffle 6.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 303 -> 235 MB; at 6 GB of input CPU 6794 -> 2712 s, shuffle 41.81 -> 13.40 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.19 GB, longest task 55 -> 27 s, peak JVM execution memory of a task 571 -> 306 MB; with hot keys, at 1 GB of input CPU 1325 -> 663 s, shuffle 6.93 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 40 -> 20 s, peak JVM execution memory of a task 303 -> 235 MB.

@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscan import schemas
-from dealscan.functions.columns import ad_id_from_link, digits_number
+from dealscan.functions.columns import ad_id_from_link, digits_number, evaluated_once
 from dealscan.operators.components import components
 from dealscan.operators.rank import global_rank, latest_rows
 from dealscan.operators.sizing import broadcast_if_small
@@ -99,6 +99,11 @@ def _described_pages(offers: DataFrame) -> DataFrame:
         F.array(*car).alias("car"), "later", digits_number("price", schemas.MONEY.simpleString()).alias("price"), "description")
 
 
+def _words(text: str) -> Column:
+    """The distinct words of a text column, whatever their case and spacing."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[ \t\r\n]+"), lambda w: w != ""))
+
+
 def _comparable_ads(pages: DataFrame) -> DataFrame:
     """The latest page of each ad whose car is fully known and offered by another ad too.
 
@@ -108,9 +113,8 @@ def _comparable_ads(pages: DataFrame) -> DataFrame:
     latest = pages.select("page", "id", "capture_id", "captured_at", "later", "car").withColumn("n", F.row_number().over(newest)) \
         .where("n = 1 and forall(car, c -> coalesce(c, '') <> '')").select("page", "car")
     alone = latest.groupBy("car").agg(F.min("page").alias("page"), F.count(F.lit(1)).alias("ads")).where("ads = 1")
-    words = F.array_distinct(F.filter(F.split(F.lower("description"), r"[ \t\r\n]+"), lambda w: w != ""))
     return pages.join(latest.join(alone, "page", "left_anti"), "page", "left_semi") \
-        .select("id", "captured_at", "car", "price", words.alias("words"))
+        .select("id", "captured_at", "car", "price", "description")
 
 
 def _likely_pairs(ads: DataFrame) -> DataFrame:
@@ -141,10 +145,13 @@ def reposts(offers: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(offers.sparkSession)
     ads = _comparable_ads(_described_pages(offers).checkpoint()).checkpoint()
-    pairs = _likely_pairs(ads)
+    pairs = _likely_pairs(ads.select("id", "captured_at", "car", evaluated_once(_words("description").alias("words"))))
     for side in "ab":
-        pairs = pairs.join(ads.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "car", "words", "price"))), f"id_{side}")
-    return pairs.withColumn("both", F.when(F.col("car_a") == F.col("car_b"), F.size(F.array_intersect("words_a", "words_b")))) \
+        pairs = pairs.join(ads.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "car", "description", "price"))), f"id_{side}")
+    # Texts are less than half the size of their word lists, so they are split where they meet.
+    words = evaluated_once(*(_words(f"description_{side}").alias(f"words_{side}") for side in "ab"))
+    return pairs.select("id_a", "id_b", "car_a", "car_b", "price_a", "price_b", words) \
+        .withColumn("both", F.when(F.col("car_a") == F.col("car_b"), F.size(F.array_intersect("words_a", "words_b")))) \
         .withColumn("either", F.size("words_a") + F.size("words_b") - F.col("both")).where("5 * both >= 4 * either") \
         .select(F.col("id_a").alias("ad_id"), F.col("id_b").alias("repost_id"), (F.col("both") / F.col("either")).alias("similarity"),
                 (F.col("price_b") - F.col("price_a")).cast(schemas.GAP).alias("price_change"))

@@ -65,6 +65,7 @@ def test_only_ads_that_share_their_car_are_compared(spark):
         F.lit("Ford").alias("brand"), F.lit("2016").alias("model_date"), F.lit("KA 1.0").alias("engine_name"))
     ads = valuation._comparable_ads(valuation._described_pages(offers).checkpoint())
     assert sorted(str(r.id) for r in ads.collect()) == ["701", "702", "None"]
+    assert dict(ads.dtypes)["description"] == "string" and "words" not in ads.columns  # word lists are twice as large
     assert [tuple(r) for r in valuation.reposts(offers).collect()] == [("701", "702", 1.0, Decimal("0.00"))]
     assert valuation.reposts(offers.limit(0)).collect() == []
 
